@@ -23,7 +23,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _is_null(v) -> bool:
-    return v is None or v is pd.NaT or (isinstance(v, float) and math.isnan(v))
+    return (v is None or v is pd.NaT or v is pd.NA
+            or (isinstance(v, float) and math.isnan(v)))
 
 
 def _canon(v):
