@@ -37,18 +37,26 @@ def parse_number(c: Column | str) -> Column:
     return F.when(text.rlike(NUMERAL) & (F.abs(value) < F.lit(_INFINITY)), value)
 
 
+# Shapes of the date layouts above. A layout is only tried on text of its
+# shape: a failed parse is far costlier than a regular-expression test.
+_SHORT_SHAPE = r"^[0-9]{1,2}-[A-Za-z]{3}-[0-9]{2}$"
+_LONG_SHAPE = r"^[A-Za-z]+ [0-9]{1,2}, [0-9]{4}$"
+_ISO_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+
+
 def parse_log_date(c: Column | str) -> Column:
     """Text -> date using the daily log layouts; unreadable text is NULL."""
     text = F.trim(_col(c))
-    attempts = [F.try_to_date(text, fmt) for fmt in LOG_DATE_FORMATS]
-    iso_day = F.when(F.length(text) > 10,
-                     F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"))
-    return F.coalesce(*attempts, iso_day)
+    return (F.when(text.rlike(_SHORT_SHAPE), F.try_to_date(text, LOG_DATE_FORMATS[0]))
+            .when(text.rlike(_LONG_SHAPE), F.try_to_date(text, LOG_DATE_FORMATS[1]))
+            .when(text.rlike(_ISO_SHAPE),
+                  F.try_to_date(F.substring(text, 1, 10), LOG_DATE_FORMATS[2])))
 
 
 def parse_long_date(c: Column | str) -> Column:
     """Text like 'March 3, 2026' (trimmed) -> date, else NULL."""
-    return F.try_to_date(F.trim(_col(c)), LONG_DATE_FORMAT)
+    text = F.trim(_col(c))
+    return F.when(text.rlike(_LONG_SHAPE), F.try_to_date(text, LONG_DATE_FORMAT))
 
 
 def parse_yes_no(c: Column | str) -> Column:

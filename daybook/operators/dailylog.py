@@ -72,11 +72,9 @@ def attach_person(lines: DataFrame, exports: DataFrame) -> DataFrame:
     return lines.join(meta, "export_id", "left")
 
 
-def typed_columns() -> dict[str, F.Column]:
-    """The dashboard typing of the six cells."""
-    date = parse_log_date("date")
+def value_columns() -> dict[str, F.Column]:
+    """The dashboard typing of the five value cells (all but the date)."""
     return {
-        "date": date,
         "title": normalise_title("Title"),
         "rating": parse_number("rating"),
         "workout_bool": F.coalesce(parse_number("workout_bool"), F.lit(0.0)),
@@ -85,6 +83,11 @@ def typed_columns() -> dict[str, F.Column]:
     }
 
 
+def typed_columns() -> dict[str, F.Column]:
+    """The dashboard typing of the six cells."""
+    return {"date": parse_log_date("date"), **value_columns()}
+
+
 def type_lines(lines: DataFrame) -> DataFrame:
     """Typed data lines: one row per data line occurrence, bad dates NULL.
 
@@ -140,20 +143,28 @@ def newest_wins(typed: DataFrame, keys: list[str], payload: list[str],
             .select(*keys, *[F.col("_best")[c].alias(c) for c in payload]))
 
 
-def merge_typed_lines(typed: DataFrame) -> DataFrame:
-    """One row per person and non-null date from the newest export holding it
-    (latest exported_at, then larger export_id), smallest line_no within it."""
-    payload = [c for c in MERGED_COLUMNS if c not in ("person_id", "date")]
+def merge_raw_lines(lines: DataFrame) -> DataFrame:
+    """Merge data lines (raw cells, person_id and exported_at attached) into
+    one typed row per person and day.
+
+    Only the date is parsed before the shuffle, since it is part of the key;
+    the other cells travel raw and are typed after the merge, on the winning
+    rows only and spread over all reduce tasks.
+    """
+    raw_payload = ["export_id", "line_no", *[c for c in LOG_CELLS if c != "date"]]
     order = [F.col("exported_at"), F.col("export_id"), -F.col("line_no")]
-    dated = typed.where(F.col("date").isNotNull())
-    return newest_wins(dated, ["person_id", "date"], payload, order) \
-        .select(*MERGED_COLUMNS)
+    # Undated lines form their own group per person, dropped after the
+    # aggregation, so the date is parsed once instead of again for a filter.
+    keyed = lines.withColumn("_day", parse_log_date("date"))
+    winners = (newest_wins(keyed, ["person_id", "_day"], raw_payload, order)
+               .where(F.col("_day").isNotNull()))
+    return (winners.withColumns(value_columns())
+            .withColumnRenamed("_day", "date").select(*MERGED_COLUMNS))
 
 
 def merged_log(rows: DataFrame, exports: DataFrame) -> DataFrame:
     """The current daily log: repaired, typed, normalised and merged."""
-    lines = attach_person(data_lines(rows), exports)
-    return merge_typed_lines(type_lines(lines))
+    return merge_raw_lines(attach_person(data_lines(rows), exports))
 
 
 def repaired_file_rows(rows: DataFrame) -> DataFrame:

@@ -49,14 +49,14 @@ def type_versions(flat: DataFrame) -> DataFrame:
     })
 
 
-VERSION_ORDER = (F.col("last_edited_time"), F.col("fetched_at"), F.col("response_id"))
+VERSION_ORDER = ("last_edited_time", "fetched_at", "response_id")
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
     """One row per page id: its highest-ranked version (fetched_at and
     response_id are kept for later upserts)."""
     payload = [c for c in PAGE_COLUMNS if c != "page_id"] + ["fetched_at", "response_id"]
-    return newest_wins(versions, ["page_id"], payload, list(VERSION_ORDER))
+    return newest_wins(versions, ["page_id"], payload, [F.col(c) for c in VERSION_ORDER])
 
 
 def page_log(responses: DataFrame) -> DataFrame:
@@ -67,8 +67,7 @@ def page_log(responses: DataFrame) -> DataFrame:
 def edit_history(flat: DataFrame) -> DataFrame:
     """Per page: fetches, distinct versions, first and last edit times and
     ratings, and whether the rating changed."""
-    first = F.min_by("rating", F.struct(F.col("last_edited_time"), F.col("fetched_at"),
-                                        F.col("response_id")))
+    first = F.min_by("rating", F.struct(*VERSION_ORDER))
     last = F.max_by("rating", F.struct(*VERSION_ORDER))
     return (flat.groupBy("page_id")
             .agg(F.max("person_id").alias("person_id"),

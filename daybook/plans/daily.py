@@ -43,13 +43,11 @@ def daily_log_ingest(spark: SparkSession, data_dir: str,
     run_id = new_run_id()
     rows = read_table(spark, data_dir, "log_rows")
     exports = read_table(spark, data_dir, "log_exports")
-    lines = dailylog.type_lines(
-        dailylog.attach_person(dailylog.data_lines(rows), exports))
-    quarantine = (lines.where(F.col("date").isNull())
-                  .select("export_id", "line_no", "person_id",
-                          F.col("title"), F.col("rating"), F.col("weather")))
+    lines = dailylog.attach_person(dailylog.data_lines(rows), exports)
+    quarantine = (lines.where(dailylog.parse_log_date("date").isNull())
+                  .select("export_id", "line_no", "person_id", *dailylog.LOG_CELLS))
     publish(quarantine, out_root, "log_quarantine", run_id)
-    path = publish(dailylog.merge_typed_lines(lines), out_root, "daily_log", run_id)
+    path = publish(dailylog.merge_raw_lines(lines), out_root, "daily_log", run_id)
     return spark.read.parquet(path)
 
 

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.operators import dailylog, pages, sheets, totals
-from daybook.operators.dailylog import newest_wins
+from daybook.operators import pages, sheets, totals
 from daybook.plans.daily import merged
 from daybook.plans.logsql import (
     MERGED_LOG_CTES,
@@ -118,16 +117,12 @@ SOURCE_RANK = {"page": 3, "sheet": 2, "csv": 1}
 def unified_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per person and day over CSV, worksheet and page rows; the most
     recently updated source wins."""
-    rows = read_table(spark, data_dir, "log_rows")
-    exports = read_table(spark, data_dir, "log_exports")
-    lines = dailylog.type_lines(dailylog.attach_person(dailylog.data_lines(rows), exports))
     payload = ["rating", "workout_bool", "hrs_outside", "weather"]
-    csv = (newest_wins(lines.where(F.col("date").isNotNull()), ["person_id", "date"],
-                       payload + ["exported_at"],
-                       [F.col("exported_at"), F.col("export_id"), -F.col("line_no")])
+    stamps = read_table(spark, data_dir, "log_exports").select("export_id", "exported_at")
+    csv = (merged(spark, data_dir).join(stamps, "export_id", "left")
            .select("person_id", "date", F.lit("csv").alias("source"),
-                   F.col("exported_at").alias("stamp"), F.lit(None).cast("string").alias("page_id"),
-                   *payload))
+                   F.col("exported_at").alias("stamp"),
+                   F.lit(None).cast("string").alias("page_id"), *payload))
     sheet = (_sheet_days(spark, data_dir)
              .select("person_id", "date", F.lit("sheet").alias("source"),
                      F.col("fetched_at").alias("stamp"),
