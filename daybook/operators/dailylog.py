@@ -143,23 +143,35 @@ def newest_wins(typed: DataFrame, keys: list[str], payload: list[str],
             .select(*keys, *[F.col("_best")[c].alias(c) for c in payload]))
 
 
-def merge_raw_lines(lines: DataFrame) -> DataFrame:
+def merge_raw_lines(lines: DataFrame, keep_stamp: bool = False) -> DataFrame:
     """Merge data lines (raw cells, person_id and exported_at attached) into
-    one typed row per person and day.
+    one typed row per person and day (with exported_at if ``keep_stamp``).
 
     Only the date is parsed before the shuffle, since it is part of the key;
     the other cells travel raw and are typed after the merge, on the winning
     rows only and spread over all reduce tasks.
     """
     raw_payload = ["export_id", "line_no", *[c for c in LOG_CELLS if c != "date"]]
+    if keep_stamp:
+        raw_payload.append("exported_at")
     order = [F.col("exported_at"), F.col("export_id"), -F.col("line_no")]
     # Undated lines form their own group per person, dropped after the
     # aggregation, so the date is parsed once instead of again for a filter.
     keyed = lines.withColumn("_day", parse_log_date("date"))
     winners = (newest_wins(keyed, ["person_id", "_day"], raw_payload, order)
                .where(F.col("_day").isNotNull()))
+    out = list(MERGED_COLUMNS) + (["exported_at"] if keep_stamp else [])
     return (winners.withColumns(value_columns())
-            .withColumnRenamed("_day", "date").select(*MERGED_COLUMNS))
+            .withColumnRenamed("_day", "date").select(*out))
+
+
+def remerge(merged: DataFrame) -> DataFrame:
+    """Merge already merged logs again (e.g. a stored log and the merge of
+    new exports); both carry exported_at. Same winner rule as the first
+    merge, so merging in parts equals merging everything at once."""
+    payload = [c for c in merged.columns if c not in ("person_id", "date")]
+    order = [F.col("exported_at"), F.col("export_id"), -F.col("line_no")]
+    return newest_wins(merged, ["person_id", "date"], payload, order).select(*merged.columns)
 
 
 def merged_log(rows: DataFrame, exports: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.operators import dailylog, kpi, totals
-from daybook.plans.logsql import with_merged
+from daybook.plans.logsql import date_sql, number_sql, with_merged
 from daybook.session import new_run_id, work_dir
 from daybook.sources import publish, read_table
 
@@ -294,3 +294,109 @@ DAILY_ACTIVITY_TOTALS_SQL = with_merged("""
 SELECT date, count(DISTINCT person_id) AS loggers, avg(rating) AS mean_rating,
     sum(workout_bool) AS workouts, sum(hrs_outside) AS hrs_outside
 FROM merged GROUP BY date""")
+
+TYPED_LOG_SQL = with_merged("""
+SELECT export_id, line_no, person_id, date, dayname(date) AS day_of_week, title, rating,
+    workout_bool, hrs_outside, weather FROM typed""")
+
+LOG_ROW_REJECTS_SQL = with_merged(f"""
+, d AS (
+    SELECT k.export_id, k.line_no, e.person_id, k.date AS raw_date, k.rating AS raw_rating,
+        k.workout_bool AS raw_workout, k.hrs_outside AS raw_hours
+    FROM kinds k LEFT JOIN log_exports e USING (export_id) WHERE k.line_kind = 'data'
+)
+SELECT export_id, line_no, person_id, 'bad_date' AS reason, raw_date AS raw_value FROM d
+WHERE {date_sql('raw_date')} IS NULL
+UNION ALL
+SELECT export_id, line_no, person_id, 'bad_rating', raw_rating FROM d
+WHERE coalesce(trim(raw_rating), '') <> '' AND {number_sql('raw_rating')} IS NULL
+UNION ALL
+SELECT export_id, line_no, person_id, 'bad_workout', raw_workout FROM d
+WHERE coalesce(trim(raw_workout), '') <> '' AND {number_sql('raw_workout')} IS NULL
+UNION ALL
+SELECT export_id, line_no, person_id, 'bad_hours', raw_hours FROM d
+WHERE coalesce(trim(raw_hours), '') <> '' AND {number_sql('raw_hours')} IS NULL""")
+
+_AGED = """
+, aged AS (
+    SELECT m.*, a.anchor_date, a.anchor_date - m.date AS age
+    FROM merged m JOIN (SELECT person_id, max(date) AS anchor_date FROM merged
+                        GROUP BY person_id) a USING (person_id)
+)"""
+
+# Card means are exact: values summed as decimals, then divided, so the
+# two-decimal text does not depend on the order rows are added in.
+_EXACT_MEAN = ("CAST(sum(CAST({v} AS DECIMAL(18, 6))) FILTER (WHERE {w}) AS DOUBLE)"
+               " / nullif(count({v}) FILTER (WHERE {w}), 0)")
+
+KPI_CARDS_SQL = with_merged(_AGED + f"""
+, means AS (
+    SELECT person_id, 'rating' AS metric, '7-Day Average Rating' AS label,
+        {_EXACT_MEAN.format(v='rating', w='age BETWEEN 0 AND 7')} AS cur_avg,
+        {_EXACT_MEAN.format(v='rating', w='age BETWEEN 7 AND 14')} AS prev_avg
+    FROM aged GROUP BY person_id
+    UNION ALL
+    SELECT person_id, 'hrs_outside', '7-Day Avg Hrs Outside',
+        {_EXACT_MEAN.format(v='hrs_outside', w='age BETWEEN 0 AND 7')},
+        {_EXACT_MEAN.format(v='hrs_outside', w='age BETWEEN 7 AND 14')}
+    FROM aged GROUP BY person_id
+), cards AS (
+    SELECT *, (cur_avg - prev_avg) / nullif(prev_avg, 0) * 100 AS pct_change FROM means
+)
+SELECT person_id, metric, label, cur_avg, pct_change, printf('%.2f', cur_avg) AS value,
+    printf('%.2f', pct_change) || '%' AS delta
+FROM cards""")
+
+TRAILING_MEAN_SQL = with_merged(_AGED + """
+, m AS (SELECT person_id, anchor_date, age, 'rating' AS metric, rating AS v FROM aged
+        UNION ALL
+        SELECT person_id, anchor_date, age, 'hrs_outside', hrs_outside FROM aged),
+o AS (SELECT unnest([0, 7]) AS offset_days)
+SELECT person_id, metric, CAST(offset_days AS INTEGER) AS offset_days, anchor_date,
+    avg(v) FILTER (WHERE age BETWEEN offset_days AND offset_days + 7) AS mean_value,
+    count(v) FILTER (WHERE age BETWEEN offset_days AND offset_days + 7) AS n_rows
+FROM m CROSS JOIN o GROUP BY person_id, metric, offset_days, anchor_date""")
+
+KPI_HISTORY_SQL = with_merged("""
+, h AS (
+    SELECT person_id, date,
+        avg(rating) OVER (PARTITION BY person_id ORDER BY date
+            RANGE BETWEEN INTERVAL 7 DAYS PRECEDING AND CURRENT ROW) AS cur_avg,
+        avg(rating) OVER (PARTITION BY person_id ORDER BY date
+            RANGE BETWEEN INTERVAL 14 DAYS PRECEDING AND INTERVAL 7 DAYS PRECEDING) AS prev_avg
+    FROM merged
+)
+SELECT person_id, date, cur_avg, prev_avg,
+    (cur_avg - prev_avg) / nullif(prev_avg, 0) * 100 AS pct_change FROM h""")
+
+ROW_SLICE_SQL = with_merged("""
+, firsts AS (
+    SELECT export_id, min(line_no) AS line_no, Title, date, rating, workout_bool,
+        hrs_outside, weather
+    FROM kinds WHERE line_kind = 'data'
+    GROUP BY export_id, Title, date, rating, workout_bool, hrs_outside, weather
+)
+SELECT export_id, row_label, line_no, Title, date, rating, workout_bool, hrs_outside, weather
+FROM (SELECT *, CAST(row_number() OVER (PARTITION BY export_id ORDER BY line_no) - 1 AS INTEGER)
+          AS row_label FROM firsts)
+WHERE row_label BETWEEN 0 AND 5""")
+
+OUTDOOR_RATING_CORRELATION_SQL = with_merged("""
+SELECT person_id, count(*) AS n_pairs,
+    CASE WHEN count(*) >= 2 AND var_pop(hrs_outside) > 0 AND var_pop(rating) > 0
+         THEN corr(hrs_outside, rating) END AS correlation
+FROM merged WHERE rating IS NOT NULL AND hrs_outside IS NOT NULL GROUP BY person_id""")
+
+KPI_TOP_MOVERS_SQL = WEEK_OVER_WEEK_SQL.replace(
+    "SELECT person_id, anchor_date, cur_avg, prev_avg,\n"
+    "    (cur_avg - prev_avg) / nullif(prev_avg, 0) * 100 AS pct_change\nFROM means", """
+, w AS (SELECT person_id, cur_avg, prev_avg,
+               (cur_avg - prev_avg) / nullif(prev_avg, 0) * 100 AS pct_change FROM means)
+SELECT * FROM (
+    SELECT 'up' AS direction,
+        CAST(row_number() OVER (ORDER BY pct_change DESC, person_id) AS INTEGER) AS rank,
+        person_id, cur_avg, prev_avg, pct_change FROM w WHERE pct_change IS NOT NULL
+    UNION ALL
+    SELECT 'down', CAST(row_number() OVER (ORDER BY pct_change ASC, person_id) AS INTEGER),
+        person_id, cur_avg, prev_avg, pct_change FROM w WHERE pct_change IS NOT NULL)
+WHERE rank <= 10""")

@@ -9,7 +9,15 @@ from daybook.functions import normalise_title
 from daybook.operators import dailylog, history, identity, quality
 from daybook.plans.activities import habit_log, shot_log
 from daybook.plans.daily import merged, typed
-from daybook.plans.logsql import MERGED_LOG_CTES, LINE_KIND_SQL, date_sql, number_sql, title_sql, weather_sql
+from daybook.plans.logsql import (
+    LINE_KIND_SQL,
+    MERGED_LOG_CTES,
+    date_sql,
+    long_date_sql,
+    number_sql,
+    title_sql,
+    weather_sql,
+)
 from daybook.session import work_dir
 from daybook.sources import read_table
 
@@ -228,3 +236,22 @@ SELECT person_id, count(*) AS n_days,
     CASE WHEN var_samp(x) > 0 THEN regr_intercept(y, x) END AS intercept
 FROM r GROUP BY person_id"""
 
+
+PERSON_ACTIVITY_SUMMARY_SQL = f"""WITH {MERGED_LOG_CTES},
+ex AS (SELECT person_id, count(*) FILTER (WHERE kind = 'daily_log') AS daily_exports,
+              count(*) FILTER (WHERE kind = 'habit_log') AS habit_exports,
+              count(*) FILTER (WHERE kind = 'shot_log') AS shot_sessions
+       FROM log_exports GROUP BY person_id),
+d AS (SELECT person_id, min(date) AS first_date, max(date) AS last_date, count(*) AS logged_days
+      FROM merged GROUP BY person_id),
+hb AS (SELECT e.person_id, count(DISTINCT {long_date_sql('h.date')}) AS habit_days
+       FROM habit_rows h JOIN log_exports e USING (export_id)
+       WHERE {long_date_sql('h.date')} IS NOT NULL GROUP BY e.person_id),
+sh AS (SELECT e.person_id, count(*) AS shots FROM shot_rows s JOIN log_exports e USING (export_id)
+       GROUP BY e.person_id)
+SELECT p.person_id, coalesce(daily_exports, 0) AS daily_exports,
+    coalesce(habit_exports, 0) AS habit_exports, coalesce(shot_sessions, 0) AS shot_sessions,
+    first_date, last_date, coalesce(logged_days, 0) AS logged_days,
+    coalesce(habit_days, 0) AS habit_days, coalesce(shots, 0) AS shots
+FROM people p LEFT JOIN ex USING (person_id) LEFT JOIN d USING (person_id)
+LEFT JOIN hb USING (person_id) LEFT JOIN sh USING (person_id)"""

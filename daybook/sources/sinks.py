@@ -19,6 +19,11 @@ def publish(df: DataFrame, root: str, table: str, run_id: str) -> str:
     """Write ``df`` as run ``run_id`` of ``table`` under ``root``; return the
     folder written. The folder must not exist yet."""
     path = os.path.join(root, table, f"run_id={run_id}")
+    return write_new(df, path)
+
+
+def write_new(df: DataFrame, path: str) -> str:
+    """Write ``df`` as Parquet into a folder that must not exist yet."""
     df.write.mode("errorifexists").parquet(path)
     return path
 

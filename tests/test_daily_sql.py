@@ -22,6 +22,14 @@ CASES = [
     (daily.weather_rating_means, daily.WEATHER_RATING_MEANS_SQL),
     (daily.weekday_rating_means, daily.WEEKDAY_RATING_MEANS_SQL),
     (daily.daily_activity_totals, daily.DAILY_ACTIVITY_TOTALS_SQL),
+    (daily.typed_log, daily.TYPED_LOG_SQL),
+    (daily.log_row_rejects, daily.LOG_ROW_REJECTS_SQL),
+    (daily.kpi_cards, daily.KPI_CARDS_SQL),
+    (daily.trailing_mean, daily.TRAILING_MEAN_SQL),
+    (daily.kpi_history, daily.KPI_HISTORY_SQL),
+    (daily.row_slice, daily.ROW_SLICE_SQL),
+    (daily.outdoor_rating_correlation, daily.OUTDOOR_RATING_CORRELATION_SQL),
+    (daily.kpi_top_movers, daily.KPI_TOP_MOVERS_SQL),
 ]
 
 

@@ -19,6 +19,7 @@ CASES = [
     (h.signup_cohort_activity, h.SIGNUP_COHORT_ACTIVITY_SQL),
     (h.rating_anomalies, h.RATING_ANOMALIES_SQL),
     (h.rating_trend_fit, h.RATING_TREND_FIT_SQL),
+    (h.person_activity_summary, h.PERSON_ACTIVITY_SUMMARY_SQL),
 ]
 
 
