@@ -43,13 +43,14 @@ def refresh_log(spark: SparkSession, data_dir: str, store: str,
     if exported_before is not None:
         exports = exports.where(F.col("exported_at") < F.lit(exported_before))
 
-    def merge(state: DataFrame, batch: DataFrame) -> DataFrame:
+    def merge(states: dict[str, DataFrame], batch: DataFrame) -> dict[str, DataFrame]:
         meta = batch.select("export_id", "person_id", "exported_at")
         lines = dailylog.data_lines(rows).join(meta, "export_id")
         fresh = dailylog.merge_raw_lines(lines, keep_stamp=True)
-        return dailylog.remerge(state.unionByName(fresh))
+        return {upsert.STATE: dailylog.remerge(states[upsert.STATE].unionByName(fresh))}
 
-    return upsert.apply_batch(spark, store, LOG_STATE, exports, "export_id", merge)
+    return upsert.apply_batch(spark, store, {upsert.STATE: LOG_STATE}, exports,
+                              "export_id", merge)
 
 
 def _cutoffs(df: DataFrame, column: str, parts: int) -> list:
@@ -77,12 +78,13 @@ def incremental_log_refresh(spark: SparkSession, data_dir: str, store: str | Non
 
 def upsert_pages(spark: SparkSession, responses: DataFrame, store: str) -> bool:
     """Merge not-yet-applied saved responses into the stored page table."""
-    def merge(state: DataFrame, batch: DataFrame) -> DataFrame:
+    def merge(states: dict[str, DataFrame], batch: DataFrame) -> dict[str, DataFrame]:
         versions = pages.type_versions(pages.flatten(batch))
-        return pages.latest_versions(
-            state.unionByName(versions.select(*PAGE_STATE.fieldNames())))
+        return {upsert.STATE: pages.latest_versions(
+            states[upsert.STATE].unionByName(versions.select(*PAGE_STATE.fieldNames())))}
 
-    return upsert.apply_batch(spark, store, PAGE_STATE, responses, "response_id", merge)
+    return upsert.apply_batch(spark, store, {upsert.STATE: PAGE_STATE}, responses,
+                              "response_id", merge)
 
 
 def page_upsert_merge(spark: SparkSession, data_dir: str, store: str | None = None,

@@ -33,7 +33,7 @@ def test_interrupted_run_is_ignored_and_redone(spark, sf_small, scratch):
     refresh.refresh_log(spark, sf_small, scratch, exported_before=first_half)
     # A run that wrote its state but stopped before its ledger entry: its
     # state holds garbage and must never be read.
-    state, _, _ = upsert.committed(spark, scratch, refresh.LOG_STATE)
+    state = upsert.read_state(spark, scratch, refresh.LOG_STATE)
     publish(state.withColumn("rating", F.lit(-1.0)), scratch, upsert.STATE, "r99999999")
     refresh.refresh_log(spark, sf_small, scratch)
     out = upsert.read_state(spark, scratch, refresh.LOG_STATE).drop("exported_at")
