@@ -15,16 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def publish(df: DataFrame, root: str, table: str, run_id: str) -> str:
+def publish(df: DataFrame, root: str, table: str, run_id: str,
+            partition_by: tuple[str, ...] = ()) -> str:
     """Write ``df`` as run ``run_id`` of ``table`` under ``root``; return the
     folder written. The folder must not exist yet."""
     path = os.path.join(root, table, f"run_id={run_id}")
-    return write_new(df, path)
+    return write_new(df, path, partition_by)
 
 
-def write_new(df: DataFrame, path: str) -> str:
+def write_new(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str:
     """Write ``df`` as Parquet into a folder that must not exist yet."""
-    df.write.mode("errorifexists").parquet(path)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return path
 
 
