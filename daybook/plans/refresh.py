@@ -10,47 +10,32 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daybook.functions import weekday_name
-from daybook.operators import dailylog, kpi, pages, totals, upsert
+from daybook.operators import changelog, dailylog, kpi, pages, totals, upsert
 from daybook.session import new_run_id, run_dir, work_dir
 from daybook.plans.daily import KPI_CARDS_SQL
 from daybook.sources import publish, read_table
 
-LOG_STATE = T.StructType([
-    T.StructField("person_id", T.LongType()), T.StructField("date", T.DateType()),
-    T.StructField("title", T.StringType()), T.StructField("rating", T.DoubleType()),
-    T.StructField("workout_bool", T.DoubleType()), T.StructField("hrs_outside", T.DoubleType()),
-    T.StructField("weather", T.StringType()), T.StructField("export_id", T.LongType()),
-    T.StructField("line_no", T.LongType()), T.StructField("exported_at", T.TimestampType()),
-])
-
-PAGE_STATE = T.StructType([
-    T.StructField("page_id", T.StringType()), T.StructField("person_id", T.LongType()),
-    T.StructField("name", T.StringType()), T.StructField("date", T.DateType()),
-    T.StructField("rating", T.DoubleType()), T.StructField("workout_bool", T.DoubleType()),
-    T.StructField("hrs_outside", T.DoubleType()), T.StructField("weather", T.StringType()),
-    T.StructField("last_edited_time", T.StringType()),
-    T.StructField("fetched_at", T.TimestampType()), T.StructField("response_id", T.LongType()),
-])
-
-
 def refresh_log(spark: SparkSession, data_dir: str, store: str,
                 exported_before=None) -> bool:
-    """One run of the incremental refresh: merge every daily log export not
-    applied yet (optionally only those exported before a time) into the
-    stored log. Returns False when there was nothing new."""
+    """One run of the incremental refresh: merge the daily log exports not
+    applied yet (optionally only those exported before a time) and append
+    the resulting day rows to the stored log's change log. Returns False
+    when there was nothing new. A run reads and writes only new exports."""
     rows = read_table(spark, data_dir, "log_rows")
     exports = read_table(spark, data_dir, "log_exports").where(F.col("kind") == "daily_log")
     if exported_before is not None:
         exports = exports.where(F.col("exported_at") < F.lit(exported_before))
 
-    def merge(states: dict[str, DataFrame], batch: DataFrame) -> dict[str, DataFrame]:
-        meta = batch.select("export_id", "person_id", "exported_at")
+    def changes(run_id: str, new_ids: DataFrame) -> DataFrame:
+        meta = (exports.join(new_ids.withColumnRenamed("id", "export_id"), "export_id",
+                             "left_semi")
+                .select("export_id", "person_id", "exported_at"))
         lines = dailylog.data_lines(rows).join(meta, "export_id")
-        fresh = dailylog.merge_raw_lines(lines, keep_stamp=True)
-        return {upsert.STATE: dailylog.remerge(states[upsert.STATE].unionByName(fresh))}
+        return changelog.log_change_rows(dailylog.merge_raw_lines(lines, keep_stamp=True))
 
-    return upsert.apply_batch(spark, store, {upsert.STATE: LOG_STATE}, exports,
-                              "export_id", merge)
+    ids = exports.select(F.col("export_id").alias("id"))
+    return upsert.commit_run(spark, store, ids,
+                             [(changelog.LOG_CHANGES, changes, ("bucket",))])
 
 
 def _cutoffs(df: DataFrame, column: str, parts: int) -> list:
@@ -73,18 +58,20 @@ def incremental_log_refresh(spark: SparkSession, data_dir: str, store: str | Non
         refresh_log(spark, data_dir, store, exported_before=cut)
     refresh_log(spark, data_dir, store)
     refresh_log(spark, data_dir, store)
-    return upsert.read_state(spark, store, LOG_STATE).drop("exported_at")
+    return changelog.current_log(spark, store).drop("exported_at")
 
 
 def upsert_pages(spark: SparkSession, responses: DataFrame, store: str) -> bool:
-    """Merge not-yet-applied saved responses into the stored page table."""
-    def merge(states: dict[str, DataFrame], batch: DataFrame) -> dict[str, DataFrame]:
+    """Append the latest versions found in not-yet-applied saved responses
+    to the page change log."""
+    def changes(run_id: str, new_ids: DataFrame) -> DataFrame:
+        batch = responses.join(new_ids.withColumnRenamed("id", "response_id"), "response_id",
+                               "left_semi")
         versions = pages.type_versions(pages.flatten(batch))
-        return {upsert.STATE: pages.latest_versions(
-            states[upsert.STATE].unionByName(versions.select(*PAGE_STATE.fieldNames())))}
+        return pages.latest_versions(versions).select(*changelog.PAGE_ROW.fieldNames())
 
-    return upsert.apply_batch(spark, store, {upsert.STATE: PAGE_STATE}, responses,
-                              "response_id", merge)
+    ids = responses.select(F.col("response_id").alias("id"))
+    return upsert.commit_run(spark, store, ids, [(changelog.PAGE_CHANGES, changes, ())])
 
 
 def page_upsert_merge(spark: SparkSession, data_dir: str, store: str | None = None,
@@ -96,7 +83,7 @@ def page_upsert_merge(spark: SparkSession, data_dir: str, store: str | None = No
     for cut in _cutoffs(responses, "fetched_at", batches):
         upsert_pages(spark, responses.where(F.col("fetched_at") < cut), store)
     upsert_pages(spark, responses, store)
-    return upsert.read_state(spark, store, PAGE_STATE).select(*pages.PAGE_COLUMNS)
+    return changelog.current_pages(spark, store)
 
 
 def top_weekday(log: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from daybook.operators import upsert
+from daybook.operators import changelog, upsert
 from daybook.plans import daily, refresh, sources
 from daybook.sources import read_table
 from daybook.sources.sinks import publish
@@ -31,12 +31,15 @@ def test_interrupted_run_is_ignored_and_redone(spark, sf_small, scratch):
     cut = exports.agg(F.percentile_approx(F.unix_micros("exported_at"), 0.5)).first()[0]
     first_half = F.timestamp_micros(F.lit(cut))
     refresh.refresh_log(spark, sf_small, scratch, exported_before=first_half)
-    # A run that wrote its state but stopped before its ledger entry: its
-    # state holds garbage and must never be read.
-    state = upsert.read_state(spark, scratch, refresh.LOG_STATE)
-    publish(state.withColumn("rating", F.lit(-1.0)), scratch, upsert.STATE, "r99999999")
+    # A run that wrote its changes but stopped before its ledger entry: its
+    # rows (made-up garbage with a far-future stamp) must never be read.
+    done = changelog.current_log(spark, scratch)
+    garbage = (done.withColumn("rating", F.lit(-1.0))
+               .withColumn("exported_at", F.lit("2999-01-01").cast("timestamp")))
+    publish(changelog.log_change_rows(garbage), scratch, changelog.LOG_CHANGES,
+            "r99999999", ("bucket",))
     refresh.refresh_log(spark, sf_small, scratch)
-    out = upsert.read_state(spark, scratch, refresh.LOG_STATE).drop("exported_at")
+    out = changelog.current_log(spark, scratch).drop("exported_at")
     assert_matches(out, duck(sf_small), daily.DAILY_LOG_INGEST_SQL)
 
 
@@ -49,9 +52,7 @@ def test_page_batch_applied_twice_changes_nothing(spark, sf_small, scratch):
     responses = read_table(spark, sf_small, "page_responses")
     assert refresh.upsert_pages(spark, responses, scratch)
     assert not refresh.upsert_pages(spark, responses, scratch)
-    out = upsert.read_state(spark, scratch, refresh.PAGE_STATE).select(
-        "page_id", "person_id", "name", "date", "rating", "workout_bool", "hrs_outside",
-        "weather", "last_edited_time")
+    out = changelog.current_pages(spark, scratch)
     assert_matches(out, duck(sf_small), sources.PAGE_RESPONSE_INGEST_SQL)
 
 
