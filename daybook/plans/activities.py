@@ -105,7 +105,7 @@ def shot_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# DuckDB restatements of the same results (tests).
 
 def _yes_no(x: str) -> str:
     return (f"(CASE lower(trim({x})) WHEN 'yes' THEN TRUE WHEN 'no' THEN FALSE END)")

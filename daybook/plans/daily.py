@@ -211,7 +211,7 @@ def kpi_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) restating the same results over the raw tables.
+# DuckDB restatements of the same results over the raw tables (tests).
 
 DAILY_LOG_INGEST_SQL = with_merged("SELECT * FROM merged")
 

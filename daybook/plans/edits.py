@@ -48,7 +48,7 @@ def edit_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# DuckDB restatements of the same results (tests).
 
 _LIVE_CTES = """
 resets AS (

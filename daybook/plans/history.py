@@ -122,7 +122,7 @@ def person_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# DuckDB restatements of the same results (tests).
 
 _RUNS = """
 runs AS (

@@ -1,5 +1,5 @@
 """DuckDB SQL fragments that restate the daily log rules, used by the
-reference SQL of the jobs (independent re-statements for testing)."""
+DuckDB restatements of the jobs, used by the tests."""
 
 BOM = "﻿"
 
@@ -78,5 +78,5 @@ merged AS (
 
 
 def with_merged(select: str) -> str:
-    """Reference SQL over the merged-log CTEs."""
+    """A DuckDB statement over the merged-log CTEs."""
     return f"WITH {MERGED_LOG_CTES}\n{select}"

@@ -138,7 +138,7 @@ def dashboard_report_publish(spark: SparkSession, data_dir: str,
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# DuckDB restatements of the same results (tests).
 
 DASHBOARD_REPORT_PUBLISH_SQL = KPI_CARDS_SQL.replace(
     "SELECT person_id, metric, label, cur_avg, pct_change, printf('%.2f', cur_avg) AS value,\n"

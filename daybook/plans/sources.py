@@ -153,7 +153,7 @@ def multi_source_log_merge(spark: SparkSession, data_dir: str,
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# DuckDB restatements of the same results (tests).
 
 def _weekday_case(x: str) -> str:
     days = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
