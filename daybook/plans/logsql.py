@@ -1,5 +1,5 @@
-"""DuckDB SQL fragments that restate the daily log rules, used by the
-DuckDB restatements of the jobs, used by the tests."""
+"""DuckDB SQL fragments that restate the daily log rules; the jobs' DuckDB
+statements (used by the tests) are built from them."""
 
 BOM = "﻿"
 
