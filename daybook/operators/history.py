@@ -53,19 +53,23 @@ def late_entries(typed: DataFrame, exports: DataFrame) -> DataFrame:
     For each person and date D, first_seen is the earliest export holding D.
     Exports of that person taken before first_seen but on or after D (UTC
     day) missed it. They are counted with running counts over one timeline
-    per person (exports and the two bounds of each day), so no export is
-    paired with every day.
+    per person (the person's exports and, per day, the instants D 00:00 and
+    first_seen), so no export is paired with every day, and the lines are
+    scanned once.
     """
     first = (typed.where(F.col("date").isNotNull()).groupBy(PERSON, "date")
              .agg(F.min("exported_at").alias("first_seen")))
-    daily_exports = exports.where(F.col("kind") == "daily_log").select(
-        PERSON, F.col("exported_at").alias("t"), F.lit(1).alias("is_export"),
-        F.lit(None).cast("date").alias("date"), F.lit(None).cast("string").alias("bound"))
     day_start = F.timestamp_seconds(F.unix_date("date").cast("long") * 86400)
-    bounds = first.select(PERSON, F.col("first_seen").alias("t"), F.lit(0).alias("is_export"),
-                          "date", F.lit("seen").alias("bound")).unionByName(
-        first.select(PERSON, day_start.alias("t"), F.lit(0).alias("is_export"),
-                     "date", F.lit("start").alias("bound")))
+    bound = lambda name, t: F.struct(F.lit(name).alias("bound"), t.alias("t"))
+    bounds = (first.select(PERSON, "date", "first_seen",
+                           F.inline(F.array(bound("seen", F.col("first_seen")),
+                                            bound("start", day_start))))
+              .withColumn("is_export", F.lit(0)))
+    daily_exports = exports.where(F.col("kind") == "daily_log").select(
+        PERSON, F.lit(None).cast("date").alias("date"),
+        F.lit(None).cast("timestamp").alias("first_seen"),
+        F.lit(None).cast("string").alias("bound"), F.col("exported_at").alias("t"),
+        F.lit(1).alias("is_export"))
     # Bounds sort before exports at the same instant: counts are "strictly
     # earlier than the bound".
     order = (Window.partitionBy(PERSON).orderBy("t", "is_export")
@@ -74,11 +78,11 @@ def late_entries(typed: DataFrame, exports: DataFrame) -> DataFrame:
                 .withColumn("_before", F.sum("is_export").over(order))
                 .where(F.col("is_export") == 0))
     counts = (timeline.groupBy(PERSON, "date")
-              .agg(F.max(F.when(F.col("bound") == "seen", F.col("_before"))).alias("_seen"),
+              .agg(F.max("first_seen").alias("first_seen"),
+                   F.max(F.when(F.col("bound") == "seen", F.col("_before"))).alias("_seen"),
                    F.max(F.when(F.col("bound") == "start", F.col("_before"))).alias("_start")))
     missed = F.greatest(F.col("_seen") - F.col("_start"), F.lit(0)).cast("long")
-    return (counts.join(first, [PERSON, "date"])
-            .withColumn("missed_exports", missed)
+    return (counts.withColumn("missed_exports", missed)
             .where(F.col("missed_exports") > 0)
             .select(PERSON, "date", "first_seen", "missed_exports",
                     F.datediff(utc_day("first_seen"), F.col("date")).alias("lag_days")))

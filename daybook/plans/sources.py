@@ -138,8 +138,12 @@ def unified_log(spark: SparkSession, data_dir: str) -> DataFrame:
     newest_first = F.coalesce(-F.unix_micros("stamp"), F.lit(2**63 - 1))
     best = F.min_by(F.struct("source", *payload),
                     F.struct(newest_first, -rank, F.col("page_id")))
+    # One bit per source: OR-ing them counts distinct sources without a
+    # separate distinct aggregation (and its extra shuffle).
+    source_bit = (F.when(F.col("source") == "page", 4)
+                  .when(F.col("source") == "sheet", 2).otherwise(1))
     return (allrows.groupBy("person_id", "date")
-            .agg(best.alias("_b"), F.count_distinct("source").cast("int").alias("n_sources"))
+            .agg(best.alias("_b"), F.bit_count(F.bit_or(source_bit)).cast("int").alias("n_sources"))
             .select("person_id", "date", "_b.source", *[F.col(f"_b.{c}") for c in payload],
                     "n_sources"))
 
