@@ -93,25 +93,28 @@ def utc_day(ts) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
 
 
-def export_conflicts(typed: DataFrame, log: DataFrame) -> DataFrame:
-    """Person-days whose values differ between the exports holding them.
-
-    Versions are first reduced to distinct (person, day, version, export)
-    rows with a partial aggregation, so repeated copies of a heavy
-    exporter's history collapse before the shuffle.
+def export_conflicts(typed: DataFrame) -> DataFrame:
+    """Person-days whose values differ between the exports holding them,
+    with the final (merged) rating.
+
+    Lines are first reduced to distinct (person, day, version, export) rows
+    with their first line number, in one partial aggregation, so a heavy
+    exporter's repeated copies collapse before the shuffle. The final rating
+    is the version of the newest export's first line for the day, which is
+    exactly the merged log's choice, so the lines are scanned once.
     """
     version = F.struct("rating", "workout_bool", "hrs_outside", "weather")
     slim = (typed.where(F.col("date").isNotNull())
-            .groupBy(PERSON, "date", version.alias("version"), "export_id")
-            .agg(F.lit(1).alias("_one")))
+            .groupBy(PERSON, "date", version.alias("version"), "export_id", "exported_at")
+            .agg(F.min("line_no").alias("line_no")))
+    newest = F.struct(F.col("exported_at"), F.col("export_id"), -F.col("line_no"))
     per_day = (slim.groupBy(PERSON, "date")
                .agg(F.count_distinct("export_id").alias("n_exports"),
                     F.count_distinct("version").alias("n_versions"),
                     F.min("version.rating").alias("min_rating"),
-                    F.max("version.rating").alias("max_rating"))
-               .where(F.col("n_versions") >= 2))
-    return (per_day.join(log.select(PERSON, "date", F.col("rating").alias("final_rating")),
-                         [PERSON, "date"], "left"))
+                    F.max("version.rating").alias("max_rating"),
+                    F.max_by("version.rating", newest).alias("final_rating")))
+    return per_day.where(F.col("n_versions") >= 2)
 
 
 def cohort_activity(log: DataFrame, people: DataFrame, weeks: int = 52) -> DataFrame:

@@ -207,6 +207,7 @@ def outdoor_rating_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest weekly rating rises and the ten largest falls."""
+    work_dir(spark)
     return kpi.top_movers(week_over_week(spark, data_dir), 10)
 
 

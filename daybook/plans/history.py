@@ -47,7 +47,7 @@ def late_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Person-days whose values differ between exports, with the final one."""
-    return history.export_conflicts(_typed_lines(spark, data_dir), merged(spark, data_dir))
+    return history.export_conflicts(_typed_lines(spark, data_dir))
 
 
 def export_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
