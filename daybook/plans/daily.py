@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.operators import dailylog, kpi, totals
+from daybook.operators import basic, dailylog, kpi, totals
 from daybook.plans.logsql import date_sql, number_sql, with_merged
 from daybook.session import new_run_id, work_dir
 from daybook.sources import publish, read_table
@@ -125,16 +125,13 @@ DATE_RANGE = ("2026-03-01", "2026-03-31")
 def date_slice(spark: SparkSession, data_dir: str,
                min_date: str = DATE_SLICE_FROM) -> DataFrame:
     """The merged log from ``min_date`` onwards."""
-    return (merged(spark, data_dir).where(F.col("date") >= F.lit(min_date).cast("date"))
-            .select(*LOG_COLUMNS))
+    return basic.date_slice(merged(spark, data_dir), min_date).select(*LOG_COLUMNS)
 
 
 def date_between(spark: SparkSession, data_dir: str,
                  lo: str = DATE_RANGE[0], hi: str = DATE_RANGE[1]) -> DataFrame:
     """The merged log within [lo, hi], both ends inclusive."""
-    return (merged(spark, data_dir)
-            .where(F.col("date").between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
-            .select(*LOG_COLUMNS))
+    return basic.date_between(merged(spark, data_dir), lo, hi).select(*LOG_COLUMNS)
 
 
 KEYED_UPDATE = ("date", "2026-01-01", "hrs_outside", 0.0)
@@ -145,10 +142,7 @@ def keyed_update(spark: SparkSession, data_dir: str, key: str = KEYED_UPDATE[0],
                  value: float = KEYED_UPDATE[3]) -> DataFrame:
     """Set one column on every merged-log row whose key equals a value."""
     log = merged(spark, data_dir).select(*LOG_COLUMNS)
-    key_type = dict(log.dtypes)[key]
-    match = F.col(key) == F.lit(key_value).cast(key_type)
-    new = F.lit(value).cast(dict(log.dtypes)[column])
-    return log.withColumn(column, F.when(match, new).otherwise(F.col(column)))
+    return basic.keyed_update(log, key, key_value, column, value)
 
 
 KEY_LOOKUP_TEXT = "March 3, 2026"
@@ -176,8 +170,8 @@ def row_slice(spark: SparkSession, data_dir: str, first: int = 0,
 
 def monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per person and month: days, mean rating and hours, workouts."""
-    return totals.period_means(merged(spark, data_dir),
-                               F.trunc("date", "month"), "month_start")
+    return totals.period_means(merged(spark, data_dir), basic.month_floor("date"),
+                               "month_start")
 
 
 def workout_weekly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
