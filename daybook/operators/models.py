@@ -80,12 +80,20 @@ def rating_regression(log: DataFrame) -> DataFrame:
     """Unregularised least-squares fit of rating on the design features."""
     rows, names = design(log.where(F.col("rating").isNotNull()), with_workout=True)
     cols = [f"_f{i}" for i in range(len(names))]
-    data = VectorAssembler(inputCols=cols, outputCol="features").transform(rows)
-    model = LinearRegression(featuresCol="features", labelCol="rating", solver="normal",
-                             regParam=0.0, fitIntercept=True, standardization=False).fit(data)
-    n_rows = model.summary.numInstances
-    return _coefficient_table(log.sparkSession, names, model.intercept,
-                              model.coefficients.toArray(), n_rows)
+    # The training rows are used twice (count and fit): computed once, kept
+    # in memory and disk while fitting.
+    data = VectorAssembler(inputCols=cols, outputCol="features").transform(rows).select(
+        "features", "rating").persist()
+    try:
+        n_rows = data.count()
+        model = LinearRegression(featuresCol="features", labelCol="rating", solver="normal",
+                                 regParam=0.0, fitIntercept=True,
+                                 standardization=False).fit(data)
+        coefs = model.coefficients.toArray()
+        intercept = model.intercept
+    finally:
+        data.unpersist()
+    return _coefficient_table(log.sparkSession, names, intercept, coefs, n_rows)
 
 
 def workout_propensity(log: DataFrame, reg: float = 0.001) -> DataFrame:
@@ -173,7 +181,10 @@ def routine_features(log: DataFrame) -> tuple[DataFrame, list[str]]:
 def routine_clusters(log: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """K-means clusters of people by weekly routine (Spark ML, k-means||)."""
     feats, names = routine_features(log)
-    data = VectorAssembler(inputCols=names, outputCol="features").transform(feats)
+    # Features are read by every k-means pass; they are written to the
+    # checkpoint folder once (one row per person) instead of being
+    # recomputed from the log each time.
+    data = VectorAssembler(inputCols=names, outputCol="features").transform(feats).checkpoint()
     model = KMeans(k=k, seed=seed, maxIter=50, tol=1e-6, featuresCol="features",
                    predictionCol="cluster").fit(data)
     return model.transform(data).select("person_id", F.col("cluster").cast("int"),

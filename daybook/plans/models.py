@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from daybook.operators import models
 from daybook.plans.activities import shot_log
 from daybook.plans.daily import merged, typed, week_over_week
+from daybook.session import work_dir
 
 
 def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,4 +50,5 @@ def rating_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def routine_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """People clustered by weekday workout and time-outside routine."""
+    work_dir(spark)
     return models.routine_clusters(merged(spark, data_dir))
