@@ -83,28 +83,29 @@ def streaks(log: DataFrame) -> DataFrame:
     latest on ties) and the run ending on the person's latest date.
 
     Runs are found by the gaps-and-islands rule (date minus its rank among
-    done days is constant within a run); each person's rows are bounded by
-    the calendar, so the per-person window stays small.
+    done days is constant within a run). One lineage: the person's latest
+    date is a window over the same rows, and not-done cells form a group of
+    their own so every person and habit keeps a row. Each person's rows are
+    bounded by the calendar, so the per-person windows stay small.
     """
-    cells = long_form(log)
-    done = cells.where(F.col("done"))
-    order = Window.partitionBy("person_id", "habit").orderBy("date")
-    runs = (done.withColumn("_grp", F.date_sub("date", F.row_number().over(order).cast("int")))
+    cells = long_form(log).withColumn(
+        "_last", F.max("date").over(Window.partitionBy("person_id")))
+    done = F.coalesce(F.col("done"), F.lit(False))
+    order = Window.partitionBy("person_id", "habit", done).orderBy("date")
+    grp = F.when(done, F.date_sub("date", F.row_number().over(order).cast("int")))
+    runs = (cells.withColumn("_grp", grp)
             .groupBy("person_id", "habit", "_grp")
-            .agg(F.count(F.lit(1)).cast("int").alias("run"), F.max("date").alias("run_end")))
-    longest = (runs.groupBy("person_id", "habit")
-               .agg(F.max_by(F.struct("run", "run_end"), F.struct("run", "run_end")).alias("_l")))
-    last = log.groupBy("person_id").agg(F.max("date").alias("_last"))
-    people = last.select("person_id", "_last",
-                         F.explode(F.array(*[F.lit(h) for h in HABITS])).alias("habit"))
-    current = runs.select("person_id", "habit", F.col("run_end").alias("_last"),
-                          F.col("run").alias("current_run"))
-    return (people.join(longest, ["person_id", "habit"], "left")
-            .join(current, ["person_id", "habit", "_last"], "left")
+            .agg(F.count(F.lit(1)).cast("int").alias("run"), F.max("date").alias("run_end"),
+                 F.max("_last").alias("_last")))
+    is_run = F.col("_grp").isNotNull()
+    return (runs.groupBy("person_id", "habit")
+            .agg(F.max(F.when(is_run, F.struct("run", "run_end"))).alias("_l"),
+                 F.max(F.when(is_run & (F.col("run_end") == F.col("_last")),
+                              F.col("run"))).alias("_cur"))
             .select("person_id", "habit",
                     F.coalesce(F.col("_l.run"), F.lit(0)).alias("longest_run"),
                     F.col("_l.run_end").alias("longest_end"),
-                    F.coalesce("current_run", F.lit(0)).alias("current_run")))
+                    F.coalesce("_cur", F.lit(0)).alias("current_run")))
 
 
 def weekly_completion(log: DataFrame) -> DataFrame:
