@@ -62,3 +62,33 @@ def test_dashboard_publish(spark, sf_small, scratch):
     tables = set(os.listdir(scratch))
     assert {"kpi_cards", "rating_series", "hours_bars", "weekday_ranking",
             "scatter_points", "typed_log", "daily_log"} <= tables
+
+
+def test_compaction_keeps_results_and_later_runs(spark, sf_small, scratch):
+    exports = read_table(spark, sf_small, "log_exports").where("kind = 'daily_log'")
+    # Runs over growing subsets of the exports (by export time), with a
+    # compaction in between and one after.
+    times = exports.selectExpr("percentile_approx(unix_micros(exported_at), array(0.3, 0.6))"
+                               ).first()[0]
+    refresh.refresh_log(spark, sf_small, scratch,
+                        exported_before=F.timestamp_micros(F.lit(times[0])))
+    first = changelog.compact_log(spark, scratch)
+    refresh.refresh_log(spark, sf_small, scratch,
+                        exported_before=F.timestamp_micros(F.lit(times[1])))
+    changelog.compact_log(spark, scratch)
+    refresh.refresh_log(spark, sf_small, scratch)
+    out = changelog.current_log(spark, scratch).drop("exported_at")
+    assert_matches(out, duck(sf_small), daily.DAILY_LOG_INGEST_SQL)
+    visible = {r.run_id for r in upsert.visible_runs(spark, scratch,
+                                                     changelog.LOG_CHANGES).collect()}
+    assert first not in visible and len(visible) == 2
+
+
+def test_page_compaction(spark, sf_small, scratch):
+    responses = read_table(spark, sf_small, "page_responses")
+    cut = responses.selectExpr("percentile_approx(response_id, 0.5)").first()[0]
+    refresh.upsert_pages(spark, responses.where(F.col("response_id") <= cut), scratch)
+    changelog.compact_pages(spark, scratch)
+    refresh.upsert_pages(spark, responses, scratch)
+    assert_matches(changelog.current_pages(spark, scratch), duck(sf_small),
+                   sources.PAGE_RESPONSE_INGEST_SQL)
