@@ -151,3 +151,21 @@ def transition_rates(log: DataFrame) -> DataFrame:
                                                F.nullif(F.col("from_done"), F.lit(0))).cast("double"))
             .withColumn("p_start", F.try_divide(F.col("start_done"),
                                                 F.nullif(F.col("from_missed"), F.lit(0))).cast("double")))
+
+
+def next_day_rating_effect(log: DataFrame, daily: DataFrame) -> DataFrame:
+    """Per person and habit: mean rating on the day after a done day versus
+    the day after a missed day (habit cell non-null, next day logged with a
+    rating). A shifted equi-join on (person, date + 1); no pairs beyond one
+    per day."""
+    cells = long_form(log).where(F.col("done").isNotNull()).withColumn(
+        "next_date", F.date_add("date", 1))
+    nxt = daily.where(F.col("rating").isNotNull()).select(
+        "person_id", F.col("date").alias("next_date"), "rating")
+    joined = cells.join(nxt, ["person_id", "next_date"])
+    return (joined.groupBy("person_id", "habit")
+            .agg(exact_mean("rating", F.col("done")).alias("next_mean_done"),
+                 exact_mean("rating", ~F.col("done")).alias("next_mean_missed"),
+                 F.count_if(F.col("done")).alias("n_done"),
+                 F.count_if(~F.col("done")).alias("n_missed"))
+            .withColumn("difference", F.col("next_mean_done") - F.col("next_mean_missed")))

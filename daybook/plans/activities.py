@@ -65,6 +65,12 @@ def habit_transition_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return habits.transition_rates(habit_log(spark, data_dir))
 
 
+def habit_next_day_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Does doing a habit today go with a better mood tomorrow? Mean next-day
+    rating after done and after missed days, per person and habit."""
+    return habits.next_day_rating_effect(habit_log(spark, data_dir), merged(spark, data_dir))
+
+
 def shot_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return shots.type_shots(_with_export(spark, data_dir, "shot_rows", "session_at"))
 
@@ -281,3 +287,14 @@ SELECT export_id, person_id, session_at, count(*) AS shots, count(DISTINCT club)
     CAST(count(*) FILTER (WHERE abs(offline) <= 10) AS DOUBLE) / nullif(count(offline), 0)
         AS on_line_share
 FROM shot_log GROUP BY export_id, person_id, session_at"""
+
+HABIT_NEXT_DAY_RATING_SQL = f"""WITH {MERGED_LOG_CTES}, {HABIT_CTES}
+SELECT h.person_id, h.habit,
+    avg(m.rating) FILTER (WHERE h.done) AS next_mean_done,
+    avg(m.rating) FILTER (WHERE NOT h.done) AS next_mean_missed,
+    count(*) FILTER (WHERE h.done) AS n_done,
+    count(*) FILTER (WHERE NOT h.done) AS n_missed,
+    avg(m.rating) FILTER (WHERE h.done) - avg(m.rating) FILTER (WHERE NOT h.done) AS difference
+FROM habit_long h JOIN merged m ON m.person_id = h.person_id AND m.date = h.date + 1
+WHERE h.done IS NOT NULL AND m.rating IS NOT NULL
+GROUP BY h.person_id, h.habit"""

@@ -12,6 +12,7 @@ CASES = [
     (a.habit_weekly_completion, a.HABIT_WEEKLY_COMPLETION_SQL),
     (a.habit_rating_effect, a.HABIT_RATING_EFFECT_SQL),
     (a.habit_transition_rates, a.HABIT_TRANSITION_RATES_SQL),
+    (a.habit_next_day_rating, a.HABIT_NEXT_DAY_RATING_SQL),
     (a.shot_metrics, a.SHOT_METRICS_SQL),
     (a.shot_club_summary, a.SHOT_CLUB_SUMMARY_SQL),
     (a.club_gapping, a.CLUB_GAPPING_SQL),
