@@ -109,14 +109,10 @@ def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.bit_count("mask") >= 2).alias("shared_days"))
 
 
-# Tie order between sources when their stamps are equal: page, then sheet,
-# then csv.
-SOURCE_RANK = {"page": 3, "sheet": 2, "csv": 1}
-
-
 def unified_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per person and day over CSV, worksheet and page rows; the most
-    recently updated source wins."""
+    recently updated source wins, ties going to page, then sheet, then csv,
+    then the smallest page id."""
     payload = ["rating", "workout_bool", "hrs_outside", "weather"]
     stamps = read_table(spark, data_dir, "log_exports").select("export_id", "exported_at")
     csv = (merged(spark, data_dir).join(stamps, "export_id", "left")
