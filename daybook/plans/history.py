@@ -85,7 +85,10 @@ def rating_ema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """People grouped by shared device titles (connected components)."""
+    """People grouped by shared device titles (connected components).
+
+    Titles are normalised as in the merged log; missing or empty titles link
+    nobody."""
     work_dir(spark)
     lines = dailylog.attach_person(
         dailylog.data_lines(read_table(spark, data_dir, "log_rows")),
@@ -94,7 +97,8 @@ def device_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     from_people = read_table(spark, data_dir, "people").select(
         "person_id", normalise_title("device_title").alias("title"))
     edges = (from_logs.unionByName(from_people)
-             .where(F.col("title").isNotNull() & F.col("person_id").isNotNull()))
+             .where(F.col("title").isNotNull() & (F.col("title") != "")
+                    & F.col("person_id").isNotNull()))
     return identity.components(edges)
 
 
