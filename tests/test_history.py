@@ -7,6 +7,7 @@ import pytest
 from daybook.operators import history, identity
 from daybook.plans import daily
 from daybook.plans import history as h
+from daybook.plans.logsql import title_sql, with_merged
 from tests.oracle import assert_matches, duck
 
 CASES = [
@@ -101,7 +102,18 @@ def test_components_match_union_find(spark):
     assert got == {p: (g, sizes[g]) for p, g in want.items()}
 
 
-def test_identity_groups_on_tables(spark, sf_small):
-    got = h.device_identity_groups(spark, sf_small).collect()
-    assert got and all(r.group_id <= r.person_id for r in got)
-    assert len({r.person_id for r in got}) == len(got)
+def test_identity_groups_on_tables(spark, sf_mid):
+    got = {r.person_id: (r.group_id, r.group_size)
+           for r in h.device_identity_groups(spark, sf_mid).collect()}
+    edges = duck(sf_mid).execute(with_merged(f"""
+        SELECT DISTINCT e.person_id, {title_sql('k.Title')} AS title
+        FROM kinds k JOIN log_exports e USING (export_id)
+        WHERE k.line_kind = 'data' AND k.Title IS NOT NULL
+        UNION
+        SELECT person_id, {title_sql('device_title')} FROM people""")).fetchall()
+    edges = [(p, t) for p, t in edges if t]
+    want = _components_by_hand(edges)
+    sizes = {}
+    for g in want.values():
+        sizes[g] = sizes.get(g, 0) + 1
+    assert got == {p: (g, sizes[g]) for p, g in want.items()}
