@@ -148,3 +148,17 @@ def test_routine_clusters_cover_everyone(spark, sf_mid):
     assert len(got) == people == len(again)
     assert {r.person_id: r.cluster for r in got} == again
     assert len({r.cluster for r in got}) == 4
+
+
+def test_club_carry_percentiles_within_rank_bounds(spark, sf_mid):
+    from daybook.plans import activities
+    got = {r.club: r for r in models.approx_club_carry_percentiles(spark, sf_mid).collect()}
+    shots = activities.shot_log(spark, sf_mid).where("club IS NOT NULL AND carry IS NOT NULL")
+    by_club = {}
+    for r in shots.select("club", "carry").collect():
+        by_club.setdefault(r.club, []).append(r.carry)
+    assert set(got) == set(by_club)
+    for club, vals in by_club.items():
+        row = got[club]
+        assert row.n == len(vals) and row.p50_carry <= row.p90_carry
+        assert _rank_ok(vals, 0.5, row.p50_carry) and _rank_ok(vals, 0.9, row.p90_carry)
