@@ -14,12 +14,18 @@ from daybook.session import new_run_id, run_dir, work_dir
 from daybook.plans.daily import KPI_CARDS_SQL
 from daybook.sources import publish, read_table
 
+# A refresh compacts the change log once more than this many runs are read.
+COMPACT_AFTER_RUNS = 32
+
+
 def refresh_log(spark: SparkSession, data_dir: str, store: str,
-                exported_before=None) -> bool:
+                exported_before=None, compact_after: int = COMPACT_AFTER_RUNS) -> bool:
     """One run of the incremental refresh: merge the daily log exports not
     applied yet (optionally only those exported before a time) and append
     the resulting day rows to the stored log's change log. Returns False
-    when there was nothing new. A run reads and writes only new exports."""
+    when there was nothing new. A run reads and writes only new exports;
+    once more than ``compact_after`` runs make up the log it is compacted,
+    so reads stay bounded."""
     rows = read_table(spark, data_dir, "log_rows")
     exports = read_table(spark, data_dir, "log_exports").where(F.col("kind") == "daily_log")
     if exported_before is not None:
@@ -33,8 +39,11 @@ def refresh_log(spark: SparkSession, data_dir: str, store: str,
         return changelog.log_change_rows(dailylog.merge_raw_lines(lines, keep_stamp=True))
 
     ids = exports.select(F.col("export_id").alias("id"))
-    return upsert.commit_run(spark, store, ids,
-                             [(changelog.LOG_CHANGES, changes, ("bucket",))])
+    applied = upsert.commit_run(spark, store, ids,
+                                [(changelog.LOG_CHANGES, changes, ("bucket",))])
+    if applied and upsert.visible_runs(spark, store, changelog.LOG_CHANGES).count() > compact_after:
+        changelog.compact_log(spark, store)
+    return applied
 
 
 def _cutoffs(df: DataFrame, column: str, parts: int) -> list:

@@ -92,3 +92,17 @@ def test_page_compaction(spark, sf_small, scratch):
     refresh.upsert_pages(spark, responses, scratch)
     assert_matches(changelog.current_pages(spark, scratch), duck(sf_small),
                    sources.PAGE_RESPONSE_INGEST_SQL)
+
+
+def test_refresh_compacts_when_runs_pile_up(spark, sf_small, scratch):
+    times = (read_table(spark, sf_small, "log_exports").where("kind = 'daily_log'")
+             .selectExpr("percentile_approx(unix_micros(exported_at), array(0.25, 0.5, 0.75))")
+             .first()[0])
+    for t in times:
+        refresh.refresh_log(spark, sf_small, scratch,
+                            exported_before=F.timestamp_micros(F.lit(t)), compact_after=2)
+    refresh.refresh_log(spark, sf_small, scratch, compact_after=2)
+    visible = upsert.visible_runs(spark, scratch, changelog.LOG_CHANGES).count()
+    assert visible <= 2
+    out = changelog.current_log(spark, scratch).drop("exported_at")
+    assert_matches(out, duck(sf_small), daily.DAILY_LOG_INGEST_SQL)
