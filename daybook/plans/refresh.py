@@ -69,9 +69,11 @@ def incremental_log_refresh(spark: SparkSession, data_dir: str, store: str | Non
     return changelog.current_log(spark, store).drop("exported_at")
 
 
-def upsert_pages(spark: SparkSession, responses: DataFrame, store: str) -> bool:
+def upsert_pages(spark: SparkSession, responses: DataFrame, store: str,
+                 compact_after: int = COMPACT_AFTER_RUNS) -> bool:
     """Append the latest versions found in not-yet-applied saved responses
-    to the page change log."""
+    to the page change log; compact it once more than ``compact_after``
+    runs make it up."""
     def changes(run_id: str, new_ids: DataFrame) -> DataFrame:
         batch = responses.join(new_ids.withColumnRenamed("id", "response_id"), "response_id",
                                "left_semi")
@@ -79,7 +81,10 @@ def upsert_pages(spark: SparkSession, responses: DataFrame, store: str) -> bool:
         return pages.latest_versions(versions).select(*changelog.PAGE_ROW.fieldNames())
 
     ids = responses.select(F.col("response_id").alias("id"))
-    return upsert.commit_run(spark, store, ids, [(changelog.PAGE_CHANGES, changes, ())])
+    applied = upsert.commit_run(spark, store, ids, [(changelog.PAGE_CHANGES, changes, ())])
+    if applied and upsert.visible_runs(spark, store, changelog.PAGE_CHANGES).count() > compact_after:
+        changelog.compact_pages(spark, store)
+    return applied
 
 
 def page_upsert_merge(spark: SparkSession, data_dir: str, store: str | None = None,

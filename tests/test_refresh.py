@@ -48,6 +48,18 @@ def test_page_upsert_any_batches_equals_ingest(spark, sf_mid, scratch):
     assert_matches(out, duck(sf_mid), sources.PAGE_RESPONSE_INGEST_SQL)
 
 
+def test_page_upsert_compacts_when_runs_pile_up(spark, sf_small, scratch):
+    responses = read_table(spark, sf_small, "page_responses")
+    cuts = responses.selectExpr("percentile_approx(response_id, array(0.3, 0.6))").first()[0]
+    for cut in cuts:
+        refresh.upsert_pages(spark, responses.where(F.col("response_id") <= cut), scratch,
+                             compact_after=1)
+    refresh.upsert_pages(spark, responses, scratch, compact_after=1)
+    assert upsert.visible_runs(spark, scratch, changelog.PAGE_CHANGES).count() <= 1
+    assert_matches(changelog.current_pages(spark, scratch), duck(sf_small),
+                   sources.PAGE_RESPONSE_INGEST_SQL)
+
+
 def test_page_batch_applied_twice_changes_nothing(spark, sf_small, scratch):
     responses = read_table(spark, sf_small, "page_responses")
     assert refresh.upsert_pages(spark, responses, scratch)
