@@ -114,24 +114,26 @@ def read_vocabulary(path: str) -> str:
         return f.read()
 
 
-def encode_documents(docs: DataFrame, spec: str) -> DataFrame:
-    """doc_id, token_ids (array) and n_tokens per document."""
+def decode_documents(encoded: DataFrame, spec: str) -> DataFrame:
+    """doc_id and text from rows of encode_checked."""
     def make():
         bpe = encoder(spec)
-
-        def row(doc_id, text):
-            ids = np.frombuffer(bpe.packed(text or ""), "<u4").astype("i4")
-            return doc_id, ids, len(ids)
-        return row
-    return map_rows(docs, ["doc_id", "text"], "doc_id long, token_ids array<int>, n_tokens long", make)
+        return lambda doc_id, ids: (doc_id, bpe.decode(np.array(ids or [], "<u4").tobytes()))
+    return map_rows(encoded, ["doc_id", "token_ids"], "doc_id long, text string", make)
 
 
-def decode_documents(encoded: DataFrame, spec: str) -> DataFrame:
-    """doc_id and text from encoded documents (doc_id, token_ids)."""
+def encode_checked(docs: DataFrame, spec: str) -> DataFrame:
+    """doc_id, token_ids and n_tokens, and whether they decode to the text."""
     def make():
         bpe = encoder(spec)
-        return lambda doc_id, ids: (doc_id, bpe.decode(np.array(ids or [], "<u4").tobytes()))
-    return map_rows(encoded, ["doc_id", "token_ids"], "doc_id long, text string", make)
+
+        def row(doc_id, text):
+            packed = bpe.packed(text or "")
+            return (doc_id, np.frombuffer(packed, "<u4").astype("i4"), len(packed) // 4,
+                    bpe.decode(packed) == (text or ""))
+        return row
+    return map_rows(docs, ["doc_id", "text"],
+                    "doc_id long, token_ids array<int>, n_tokens long, exact boolean", make)
 
 
 def round_trip(docs: DataFrame, spec: str) -> DataFrame:

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from daybook.session import run_dir
 
 
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """documents: doc_id, text, lang, source, n_chars; one row per document."""
     return spark.read.parquet(f"{data_dir}/documents.parquet")
@@ -26,48 +30,49 @@ def written(df: DataFrame, job: str) -> DataFrame:
     it instead of computing it again, also after an executor is lost."""
     spark = df.sparkSession
     path = f"{run_dir(spark, job)}/table"
-    df.write.parquet(path)
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")  # frees the job's shuffle files at its end
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
 def map_rows(df: DataFrame, columns: list[str], schema: str,
              make: Callable[[], Callable[..., tuple]]) -> DataFrame:
-    """Rows made from whole column values by a Python function.
+    """One row per row, from a Python function of the named columns' values.
 
-    ``make()`` runs once per task, for state such as caches, and returns a
-    function of one row's values that gives the output row.
+    ``make()`` runs once per task, for state such as caches, and returns the
+    function.
     """
-    return map_many(df, columns, schema,
-                    lambda: (lambda fn: lambda *row: (fn(*row),))(make()))
+    def make_block():
+        fn = make()
+        return lambda *values: list(zip(*map(fn, *values)))
+    return map_blocks(df, columns, schema, make_block)
 
 
-def map_many(df: DataFrame, columns: list[str], schema: str,
-             make: Callable[[], Callable[..., Iterator[tuple]]],
-             rows_per_batch: int = 20_000) -> DataFrame:
-    """As map_rows, for a function that gives any number of rows per row."""
-    picked = df.select(*columns)
+def map_blocks(df: DataFrame, columns: list[str], schema: str,
+               make: Callable[[], Callable[..., list]], block_bytes: int = 2_000_000) -> DataFrame:
+    """Rows from a function of a block of rows, given as one list per column.
+
+    It returns the output columns, of any common length, or an empty list for
+    no rows. Blocks hold about ``block_bytes`` or a single longer row.
+    """
     fields = df.sparkSession.createDataFrame([], schema).schema
-    from pyspark.sql.pandas.types import to_arrow_schema
     arrow = to_arrow_schema(fields)
 
-    def batch(rows: list[tuple]) -> pa.RecordBatch:
-        cols = list(zip(*rows)) if rows else [()] * len(arrow)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(c, type=f.type) for c, f in zip(cols, arrow)], schema=arrow)
-
     def run(batches):
         fn = make()
-        out: list[tuple] = []
         for b in batches:
-            for start in range(0, b.num_rows, 256):
-                for row in zip(*(c.to_pylist() for c in b.slice(start, 256).columns)):
-                    out.extend(fn(*row))
-                    if len(out) >= rows_per_batch:
-                        yield batch(out)
-                        out = []
-        yield batch(out)
-
-    return picked.mapInArrow(run, fields)
+            rows = max(1, int(b.num_rows * block_bytes / max(b.nbytes, 1)))
+            for start in range(0, b.num_rows, rows):
+                out = fn(*(c.to_pylist() for c in b.slice(start, rows).columns))
+                if out:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(c, type=f.type) for c, f in zip(out, arrow)], schema=arrow)
+
+    return df.select(*columns).mapInArrow(run, fields)
 
 
 def share(key: str) -> F.Column:

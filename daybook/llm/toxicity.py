@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm.common import map_many, map_rows, read_documents, read_labels, share
+from daybook.llm.common import map_rows, read_documents, read_labels, share
 
 SLOTS = 1 << 20
 FACTORS = 4
@@ -114,8 +114,11 @@ def fit_toxicity(labelled: DataFrame, max_rows: int = 20_000) -> FactorizationMa
     rows = labelled.filter("toxic is not null")
     total = rows.count()
     sample = rows.filter(share("doc_id") < max_rows / max(total, 1)) if total > max_rows else rows
-    terms = map_many(sample, ["toxic", "text"], "toxic int, slots array<int>",
-                     lambda: (lambda t: lambda y, text: ((y, t.of(text).astype("i4")),))(Terms()))
+
+    def make():
+        terms = Terms()
+        return lambda toxic, text: (toxic, terms.of(text))
+    terms = map_rows(sample, ["toxic", "text"], "toxic int, slots array<int>", make)
 
     def fit(batches):
         table = pa.Table.from_batches(batches, pa.schema([("toxic", pa.int32()), ("slots", pa.list_(pa.int32()))]))
