@@ -1,13 +1,11 @@
-"""Grouping people who share device titles (connected components).
+"""Connected components, and people grouped by the device titles they share.
 
-People are linked when they share a normalised device title, directly or
-through a chain of shared titles. Components are found by min-label
-propagation on the person-title graph: every round, each title takes the
-smallest label of its people and each person the smallest label of its
-titles, until no label changes. Each round is two grouped aggregations and
-two joins; each round's labels are checkpointed to the shared checkpoint
-folder, which cuts the lineage and lets a lost executor's work be re-read
-instead of recomputed from the first round.
+Links are replaced by stars, over and over: every node points its larger
+neighbours, then its smaller ones, at the smallest node it knows. The stars
+stop changing once each node points at the smallest node of its component.
+Distances shrink by a constant factor each time, so long chains take few more
+passes than short ones. Each pass is checkpointed to the shared checkpoint
+folder, which cuts the lineage and survives lost executors.
 """
 
 from __future__ import annotations
@@ -15,22 +13,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-def components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+
+def connected(links: DataFrame) -> DataFrame:
+    """Links (a, b) between ids -> (id, component) of every id but the smallest
+    of each component, which is the component's name."""
+    edges = links.where("a != b").select(
+        F.greatest("a", "b").alias("id"), F.least("a", "b").alias("component")).distinct()
+    last = None
+    while True:
+        both = edges.union(edges.select("component", "id"))
+        low = both.groupBy("id").agg(F.least(F.min("component"), F.first("id")).alias("low"))
+        larger = (both.join(low, "id").where("component > id")
+                  .select(F.col("component").alias("id"), F.col("low").alias("component")).distinct())
+        low = larger.groupBy("id").agg(F.min("component").alias("low"))
+        smaller = (larger.join(low, "id").where("component != low")
+                   .select(F.col("component").alias("id"), "low"))
+        edges = smaller.union(low).distinct().toDF("id", "component").checkpoint()
+        state = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("id", "component"))).first()
+        if state == last:
+            return edges
+        last = state
+
+
+def components(edges: DataFrame) -> DataFrame:
     """(person_id, title) edges -> (person_id, group_id, group_size), where
     group_id is the smallest person_id of the component."""
-    edges = edges.select("person_id", "title").distinct().checkpoint()
-    labels = edges.select("person_id", F.col("person_id").alias("label")).distinct()
-    for _ in range(max_rounds):
-        title_labels = (edges.join(labels, "person_id")
-                        .groupBy("title").agg(F.min("label").alias("label")))
-        new = (edges.join(title_labels, "title").groupBy("person_id")
-               .agg(F.min("label").alias("label")))
-        new = new.checkpoint()
-        changed = (new.join(labels.withColumnRenamed("label", "_old"), "person_id")
-                   .where(F.col("label") < F.col("_old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return (labels.join(sizes, "label")
-            .select("person_id", F.col("label").alias("group_id"), "group_size"))
+    edges = edges.select("person_id", "title").distinct()
+    first = edges.groupBy("title").agg(F.min("person_id").alias("a"))
+    groups = connected(edges.join(first, "title").select("a", F.col("person_id").alias("b")))
+    labels = (edges.select("person_id").distinct()
+              .join(groups.withColumnRenamed("id", "person_id"), "person_id", "left")
+              .select("person_id", F.coalesce("component", "person_id").alias("group_id")))
+    sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "group_id").select("person_id", "group_id", "group_size")
