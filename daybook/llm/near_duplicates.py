@@ -95,7 +95,8 @@ def combinations(s: np.ndarray) -> np.ndarray:
 def shared(keys: DataFrame) -> DataFrame:
     """Rows of (key, ...) whose key occurs more than once, with its count."""
     counts = keys.groupBy("key").agg(F.count(F.lit(1)).alias("docs")).filter("docs > 1")
-    return keys.join(counts, "key")
+    # Written, so that the join can split the rows of a frequent key.
+    return keys.join(written(counts, "key_counts"), "key")
 
 
 def alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:

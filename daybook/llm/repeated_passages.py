@@ -71,13 +71,15 @@ def open_windows(docs: DataFrame, branching: DataFrame) -> DataFrame:
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """doc_id with starts and lengths of its runs of repeated windows."""
     found = written(paths(docs), "passage_paths")
+    # Written before the joins, so that Spark can split a frequent anchor's rows.
     anchors = (found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("digest").alias("low"),
                                            F.max("digest").alias("high"))
                .filter("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("branches")))
-    again = written(found.select("doc_id", "start", "length", "anchor").join(anchors, "anchor")
+    again = written(found.select("doc_id", "start", "length", "anchor")
+                    .join(written(anchors, "anchors"), "anchor")
                     .drop("anchor"), "repeated_anchors")
     windows = written(open_windows(docs, again.filter("branches")), "open_windows")
-    twice = windows.groupBy("hash").count().filter("count > 1").select("hash")
+    twice = written(windows.groupBy("hash").count().filter("count > 1").select("hash"), "twice")
     hits = windows.join(twice, "hash").select("doc_id", "start", F.lit(1).alias("length"))
     return (again.filter("not branches").select("doc_id", "start", "length").union(hits)
             .groupBy("doc_id").agg(F.collect_list("start").alias("starts"),
