@@ -4,16 +4,17 @@ Each text becomes its set of SHINGLE-word hashes in ascending order. Equal sets
 are one group from the start, and only one document of each goes on. The rest
 is an exact join with prefixes of these ordered sets:
 
-- Two sets this alike share at least one of their first ``misses + 1`` hashes.
-  So single hashes are indexed, as long as few documents have them.
-- A hash that is frequent among the first ones (boilerplate, families of
-  copies) would bring together many documents that are not alike. Documents
-  that have one get longer prefixes, of which every COMBINED neighbouring
-  hashes are indexed together. Two sets this alike differ in too few hashes to
-  break all combinations, so they share at least one as well.
-
-If two alike documents share no rare hash, both have a frequent one, and the
-combinations find them. Candidates are then compared by their whole sets.
+- Hashes are taken in one order for all documents: rare ones first, then the
+  frequent ones (boilerplate, families of copies), each by value. An alike set
+  lacks at most ``misses`` of a set's hashes. So two alike sets share at least
+  one of their first ``misses + 1``, and single hashes are indexed that far.
+- Prefixes of documents without so many rare hashes go on into the frequent
+  ones, where a single hash would bring together too many documents. There,
+  every COMBINED neighbouring hashes are indexed together, and the prefix is
+  long enough that an alike set can't lack all of these combinations.
+
+Which hashes count as frequent changes the speed alone, as any fixed choice gives
+a valid order. Candidates are compared by their whole sets.
 
 Documents of a bucket are ordered by size and compared with their nearest
 neighbours only. Where a bucket still holds several groups afterwards, farther
@@ -40,8 +41,9 @@ from daybook.session import work_dir
 SHINGLE = 4
 PERCENT = 85
 COMBINED = 3
-FREQUENT = 30  # documents; only speed depends on it
-NEIGHBOURS = 6  # compared at first; each later pass goes four times as far
+FREQUENT = 10  # more documents than this make a hash frequent
+MOST_FREQUENT = 100_000  # hashes treated so; bounds what each task is sent
+NEIGHBOURS = 10  # compared at first; each later pass goes four times as far
 
 
 def misses(n: int) -> int:
@@ -79,17 +81,52 @@ def ordered_sets(docs: DataFrame, output: str, row) -> DataFrame:
 
 
 def summary(doc_id: int, s: np.ndarray) -> tuple:
-    """Size, digest and first hashes of a set."""
-    with np.errstate(over="ignore"):
-        digest = [int(x.sum().view(np.int64)) if len(s) else 0
-                  for x in (scrambled(s), scrambled(s + np.uint64(1)))]
-    return doc_id, len(s), *digest, s[:misses(len(s)) + 1].view(np.int64)
-
+    """Size, digest and first hashes of a set, twice as many as mostly needed."""
+    digest = [int(x.sum().view(np.int64)) if len(s) else 0
+              for x in (scrambled(s), scrambled(s + np.uint64(1)))]
+    return doc_id, len(s), *digest, s[:2 * misses(len(s)) + 2].view(np.int64)
+
+
+def combinations(frequent: np.ndarray, n: int) -> np.ndarray:
+    """Hashes of neighbouring frequent hashes, as many as the guarantee needs
+    for a set of ``n``."""
+    padded = np.concatenate([frequent, np.zeros(COMBINED - 1, np.uint64)])
+    return stretches(padded[:breaks(n) + COMBINED], COMBINED).view(np.int64)
+
+
+def frequent_hashes(sets: DataFrame) -> np.ndarray:
+    """The most frequent of the sets' first hashes, at most MOST_FREQUENT."""
+    first = F.slice("first", 1, (F.size("first") / 2).cast("int"))
+    top = (sets.select(F.explode(first).alias("key")).groupBy("key").count()
+           .filter(F.col("count") > FREQUENT).orderBy(F.desc("count"), "key").limit(MOST_FREQUENT))
+    return np.array([r.key for r in top.select("key").collect()], np.int64).view(np.uint64)
+
+
+def prefix_keys(docs: DataFrame, sets: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """Index keys (key, doc_id, n) of documents, from their first hashes, or from
+    the whole text where these hold too few rare ones."""
+    def from_first():
+        def block(ids, sizes, first):
+            out = []
+            for i, n, f in zip(ids, sizes, first):
+                f = np.array(f, np.int64)
+                rare = f[~np.isin(f.view(np.uint64), frequent)][:misses(n) + 1]
+                out.append((i, n, rare if len(rare) > misses(n) else None))
+            return list(zip(*out))
+        return block
 
-def combinations(s: np.ndarray) -> np.ndarray:
-    """Hashes of neighbouring hashes, as many as the guarantee needs."""
-    padded = np.concatenate([s, np.zeros(COMBINED - 1, np.uint64)])
-    return stretches(padded[:breaks(len(s)) + COMBINED], COMBINED).view(np.int64)
+    def from_set(doc_id, s):
+        often = np.isin(s, frequent)
+        rare = s[~often][:misses(len(s)) + 1].view(np.int64)
+        if len(rare) <= misses(len(s)):
+            rare = np.concatenate([rare, combinations(s[often], len(s))])
+        return doc_id, len(s), rare
+    schema = "doc_id long, n long, keys array<long>"
+    short = written(map_blocks(sets, ["doc_id", "n", "first"], schema, from_first), "prefixes")
+    poor = short.filter("keys is null").select("doc_id")
+    long = ordered_sets(docs.join(poor, "doc_id").distinct(), schema, from_set)
+    return short.filter("keys is not null").union(written(long, "long_prefixes")).select(
+        F.explode("keys").alias("key"), "doc_id", "n")
 
 
 def shared(keys: DataFrame) -> DataFrame:
@@ -153,17 +190,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                                 summary), "shingle_sets")
     filled = base.filter("n > 0 and doc_id is not null")
     same = filled.groupBy("n", "low", "high").agg(F.min("doc_id").alias("same_as"))
-    keys = (filled.groupBy("n", "low", "high").agg(F.min(F.struct("doc_id", "first")).alias("r"))
-            .select(F.explode("r.first").alias("key"), "r.doc_id", "n"))
-    single = written(shared(keys), "shared_hashes")
-    sets = written(ordered_sets(docs.join(single.select("doc_id").distinct(), "doc_id").distinct(),
+    one_each = filled.join(same.select(F.col("same_as").alias("doc_id")), "doc_id", "left_semi")
+    keys = prefix_keys(docs, one_each, frequent_hashes(one_each))
+    buckets = written(shared(keys).select("key", "doc_id", "n"), "buckets")
+    sets = written(ordered_sets(docs.join(buckets.select("doc_id").distinct(), "doc_id").distinct(),
                                 "doc_id long, hashes binary", lambda i, s: (i, s.tobytes())), "whole_sets")
-    frequent = single.filter(f"docs > {FREQUENT}").select("doc_id").distinct()
-    combined = map_blocks(
-        sets.join(frequent, "doc_id"), ["doc_id", "hashes"], "key long, doc_id long, n long",
-        lambda: lambda ids, sets: combination_rows(ids, [np.frombuffer(s, np.uint64) for s in sets]))
-    buckets = written(single.filter(f"docs <= {FREQUENT}").union(shared(combined).select(single.columns))
-                      .select("key", "doc_id", "n"), "buckets")
     groups = links(buckets, sets)
     return (base.select("doc_id", "n", "low", "high").join(same, ["n", "low", "high"], "left")
             .join(groups.withColumnRenamed("id", "same_as"), "same_as", "left")
@@ -171,12 +202,6 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                     F.coalesce("component", "same_as", "doc_id").alias("component_id")))
 
 
-def combination_rows(ids: list[int], sets: list[np.ndarray]) -> list[np.ndarray]:
-    keys = [combinations(s) for s in sets]
-    counts = list(map(len, keys))
-    return [np.concatenate(keys), np.repeat(np.array(ids), counts), np.repeat(list(map(len, sets)), counts)]
-
-
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document."""
     return near_duplicates(read_documents(spark, data_dir))
