@@ -16,9 +16,9 @@ is an exact join with prefixes of these ordered sets:
 Which hashes count as frequent changes the speed alone, as any fixed choice gives
 a valid order. Candidates are compared by their whole sets.
 
-Documents of a bucket are ordered by size and compared with their nearest
-neighbours only. Where a bucket still holds several groups afterwards, farther
-neighbours of different groups follow, until none is left to compare. So no
+Documents of a bucket are compared with its smallest id first. Where a bucket
+then still holds several groups, its documents are ordered by size and compared
+with near, then farther neighbours of other groups, until none is left. So no
 link between groups is lost, and families of copies never give all their pairs.
 
 Texts with fewer than SHINGLE words have one hash for all their words. Null and
@@ -94,12 +94,19 @@ def combinations(frequent: np.ndarray, n: int) -> np.ndarray:
     return stretches(padded[:breaks(n) + COMBINED], COMBINED).view(np.int64)
 
 
+def among(hashes: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Marks the hashes that the ascending array has."""
+    if not len(ordered):
+        return np.zeros(len(hashes), bool)
+    return ordered[np.minimum(np.searchsorted(ordered, hashes), len(ordered) - 1)] == hashes
+
+
 def frequent_hashes(sets: DataFrame) -> np.ndarray:
-    """The most frequent of the sets' first hashes, at most MOST_FREQUENT."""
+    """The most frequent of the sets' first hashes, ascending; at most MOST_FREQUENT."""
     first = F.slice("first", 1, (F.size("first") / 2).cast("int"))
     top = (sets.select(F.explode(first).alias("key")).groupBy("key").count()
            .filter(F.col("count") > FREQUENT).orderBy(F.desc("count"), "key").limit(MOST_FREQUENT))
-    return np.array([r.key for r in top.select("key").collect()], np.int64).view(np.uint64)
+    return np.sort(np.array([r.key for r in top.select("key").collect()], np.int64).view(np.uint64))
 
 
 def prefix_keys(docs: DataFrame, sets: DataFrame, frequent: np.ndarray) -> DataFrame:
@@ -110,13 +117,13 @@ def prefix_keys(docs: DataFrame, sets: DataFrame, frequent: np.ndarray) -> DataF
             out = []
             for i, n, f in zip(ids, sizes, first):
                 f = np.array(f, np.int64)
-                rare = f[~np.isin(f.view(np.uint64), frequent)][:misses(n) + 1]
+                rare = f[~among(f.view(np.uint64), frequent)][:misses(n) + 1]
                 out.append((i, n, rare if len(rare) > misses(n) else None))
             return list(zip(*out))
         return block
 
     def from_set(doc_id, s):
-        often = np.isin(s, frequent)
+        often = among(s, frequent)
         rare = s[~often][:misses(len(s)) + 1].view(np.int64)
         if len(rare) <= misses(len(s)):
             rare = np.concatenate([rare, combinations(s[often], len(s))])
@@ -162,23 +169,33 @@ def neighbour_pairs(buckets: DataFrame, nearest: int, farthest: int) -> DataFram
             .select("a", "p.b").distinct())
 
 
+def leader_pairs(buckets: DataFrame) -> DataFrame:
+    """Each document with the smallest id of each of its buckets. Families of
+    copies have the same few leaders in most of their buckets."""
+    leaders = buckets.groupBy("key").agg(F.min("doc_id").alias("b"), F.min_by("n", "doc_id").alias("m"))
+    return (buckets.join(written(leaders, "leaders"), "key")
+            .filter(f"doc_id != b and 100 * least(m, n) >= {PERCENT} * greatest(m, n)")
+            .select(F.col("doc_id").alias("a"), "b").distinct())
+
+
 def links(buckets: DataFrame, sets: DataFrame) -> DataFrame:
     """(id, component) of documents linked through any bucket (key, doc_id, n)."""
-    buckets = buckets.withColumn("component", F.col("doc_id"))
-    found, groups, nearest, farthest = None, None, 1, NEIGHBOURS
+    pairs, found, nearest, farthest = leader_pairs(buckets), None, 1, NEIGHBOURS
     while True:
-        new = written(alike(neighbour_pairs(buckets, nearest, farthest), sets), "links")
-        found = new if groups is None else groups.toDF("a", "b").union(new)
+        new = written(alike(pairs, sets), "links")
+        found = new if found is None else groups.toDF("a", "b").union(new)
         groups = connected(found)
-        # Buckets with farther neighbours in different groups stay open.
-        placed = (buckets.drop("component").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+        # Buckets that still hold different groups stay open.
+        placed = (buckets.select("key", "doc_id", "n")
+                  .join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
                   .withColumn("component", F.coalesce("component", "doc_id")))
         still = (placed.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.min("component").alias("low"),
                                            F.max("component").alias("high"))
-                 .filter((F.col("size") > farthest + 1) & (F.col("low") != F.col("high"))).select("key"))
-        buckets = written(placed.join(still, "key"), "open_buckets")
+                 .filter((F.col("size") > nearest) & (F.col("low") != F.col("high"))).select("key"))
+        buckets = written(placed.join(written(still, "open_keys"), "key"), "open_buckets")
         if buckets.isEmpty():
             return groups
+        pairs = neighbour_pairs(buckets, nearest, farthest)
         nearest, farthest = farthest + 1, farthest * 4
 
 
