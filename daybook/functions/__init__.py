@@ -6,7 +6,8 @@ from daybook.functions.parsing import (
     parse_long_date,
     parse_number,
     parse_yes_no,
-    exact_mean,
+    mean_where,
+    ordered_mean,
     zero_to_null,
 )
 from daybook.functions.labels import (
@@ -21,7 +22,7 @@ from daybook.functions.labels import (
 from daybook.functions.formatting import format_metric, percent_change
 
 __all__ = [
-    "WEATHER_LABELS", "WEEKDAYS", "exact_mean", "first_text", "format_metric",
+    "WEATHER_LABELS", "WEEKDAYS", "mean_where", "ordered_mean", "first_text", "format_metric",
     "normalise_title", "normalise_weather", "parse_log_date", "parse_long_date",
     "parse_number", "parse_yes_no", "percent_change", "strip_bom",
     "weekday_label", "weekday_name", "zero_to_null",

@@ -76,19 +76,15 @@ def first_text(fragments: Column | str) -> Column:
     return F.get(_col(fragments), 0).getField("text").getField("content")
 
 
-# Means are summed exactly as scaled integers (micro-units), so the result
-# does not depend on row order or partitioning: the same input always gives
-# the same double, which keeps formatted KPI text stable between runs.
-_SCALE = 1_000_000
+def mean_where(c: Column | str, where: Column | None = None) -> Column:
+    """Mean of non-null values, optionally only of rows where ``where`` holds;
+    NULL when there are none."""
+    c = _col(c)
+    return F.avg(c if where is None else F.when(where, c))
 
 
-def exact_mean(c: Column | str, where: Column | None = None) -> Column:
-    """Mean of non-null values (optionally only rows where ``where`` holds);
-    NULL when there are none. Values are summed as exact micro-units."""
-    c = _col(c)
-    if where is not None:
-        c = F.when(where, c)
-    scaled = F.round(c * _SCALE).cast("long")
-    total = F.sum(scaled)
-    n = F.count(scaled)
-    return F.when(n > 0, (total.cast("double") / _SCALE) / n)
+def ordered_mean(values: Column) -> Column:
+    """Mean of a short array, added up in its order, so that the same values
+    always give the same double and the same text; NULL when it is empty."""
+    total = F.aggregate(values, F.lit(0.0), lambda a, v: a + v)
+    return F.when(F.size(values) > 0, total / F.size(values))

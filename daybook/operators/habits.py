@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.functions import exact_mean, parse_long_date, parse_number, parse_yes_no
+from daybook.functions import mean_where, parse_long_date, parse_number, parse_yes_no
 from daybook.operators.dailylog import newest_wins
 
 HABITS = ("habit_1", "habit_2", "habit_3", "habit_4")
@@ -127,8 +127,8 @@ def rating_effect(log: DataFrame, daily: DataFrame) -> DataFrame:
                                  ["person_id", "date"])
     rated = F.col("rating").isNotNull()
     return (joined.groupBy("person_id", "habit")
-            .agg(exact_mean("rating", F.col("done")).alias("mean_done"),
-                 exact_mean("rating", ~F.col("done")).alias("mean_not_done"),
+            .agg(mean_where("rating", F.col("done")).alias("mean_done"),
+                 mean_where("rating", ~F.col("done")).alias("mean_not_done"),
                  F.count_if(F.col("done") & rated).alias("n_done"),
                  F.count_if(~F.col("done") & rated).alias("n_not_done"))
             .withColumn("difference", F.col("mean_done") - F.col("mean_not_done")))
@@ -164,8 +164,8 @@ def next_day_rating_effect(log: DataFrame, daily: DataFrame) -> DataFrame:
         "person_id", F.col("date").alias("next_date"), "rating")
     joined = cells.join(nxt, ["person_id", "next_date"])
     return (joined.groupBy("person_id", "habit")
-            .agg(exact_mean("rating", F.col("done")).alias("next_mean_done"),
-                 exact_mean("rating", ~F.col("done")).alias("next_mean_missed"),
+            .agg(mean_where("rating", F.col("done")).alias("next_mean_done"),
+                 mean_where("rating", ~F.col("done")).alias("next_mean_missed"),
                  F.count_if(F.col("done")).alias("n_done"),
                  F.count_if(~F.col("done")).alias("n_missed"))
             .withColumn("difference", F.col("next_mean_done") - F.col("next_mean_missed")))

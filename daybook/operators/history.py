@@ -162,43 +162,22 @@ def trend_fit(log: DataFrame) -> DataFrame:
                       (F.col("_my") - slope * (F.col("_mx") - F.col("_x0"))).alias("intercept"))
 
 
-# Rated rows that contribute to each smoothed value. Older ratings weigh at
-# most (1 - alpha) ** EMA_MEMORY of the newest, far below double precision
-# for alpha = 0.3, so the result equals the full recurrence.
-EMA_MEMORY = 127
-# Exponents are taken relative to the start of a cycle of this many rated
-# rows, which keeps every power of (1 - alpha) inside the double range.
-_EMA_CYCLE = 256
-
-
 def smoothed_rating(log: DataFrame, alpha: float = 0.3) -> DataFrame:
     """Exponentially smoothed rating per person in date order; NULL ratings
     carry the previous value, rows before the first rating stay NULL.
 
-    With b = 1 - alpha and rated rows r_1..r_m, the recurrence
-    e_1 = r_1, e_k = alpha * r_k + b * e_(k-1) has the closed form
-    e_m = alpha * sum_i b^(m-i) r_i + b^m r_1. The sum is a window sum over
-    the last EMA_MEMORY + 1 rated rows, ordered by the running count of
-    ratings so that a row without a rating shares its predecessor's frame.
-    Powers are split by cycle parity so none overflows. Everything runs in
-    the JVM; no Python per row.
+    Each person's days, at most one per date, are folded in one array: the
+    first rating starts the value, and each later one moves it by ``alpha``.
     """
-    b = 1.0 - alpha
-    by_date = Window.partitionBy(PERSON).orderBy("date")
-    idx = log.select(PERSON, "date", "rating").withColumn(
-        "_i", F.count("rating").over(by_date.rowsBetween(Window.unboundedPreceding,
-                                                         Window.currentRow)))
-    phase = F.col("_i") % _EMA_CYCLE
-    odd = F.floor(F.col("_i") / _EMA_CYCLE) % 2 == 1
-    term = F.pow(F.lit(b), -phase) * F.col("rating")
-    frame = Window.partitionBy(PERSON).orderBy("_i").rangeBetween(-EMA_MEMORY, 0)
-    s_odd = F.coalesce(F.sum(F.when(odd, term)).over(frame), F.lit(0.0))
-    s_even = F.coalesce(F.sum(F.when(~odd, term)).over(frame), F.lit(0.0))
-    same = F.when(odd, s_odd).otherwise(s_even)
-    other = F.when(odd, s_even).otherwise(s_odd)
-    whole = Window.partitionBy(PERSON).orderBy("_i").rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing)
-    first = F.first("rating", ignorenulls=True).over(whole)
-    ema = (alpha * F.pow(F.lit(b), phase) * (same + F.pow(F.lit(b), _EMA_CYCLE) * other)
-           + F.pow(F.lit(b), F.col("_i")) * first)
-    return idx.select(PERSON, "date", "rating", F.when(F.col("_i") > 0, ema).alias("ema"))
+    days = log.groupBy(PERSON).agg(F.array_sort(F.collect_list(
+        F.struct("date", "rating"))).alias("_days"))
+    start = F.expr("named_struct('ema', cast(null as double), "
+                   "'rows', cast(array() as array<struct<date:date,rating:double,ema:double>>))")
+
+    def step(acc, day):
+        ema = (F.when(day["rating"].isNull(), acc["ema"]).when(acc["ema"].isNull(), day["rating"])
+               .otherwise(alpha * day["rating"] + (1 - alpha) * acc["ema"]))
+        row = F.struct(day["date"].alias("date"), day["rating"].alias("rating"), ema.alias("ema"))
+        return F.struct(ema.alias("ema"), F.concat(acc["rows"], F.array(row)).alias("rows"))
+
+    return days.select(PERSON, F.inline(F.aggregate("_days", start, step)["rows"]))

@@ -114,48 +114,36 @@ def workout_propensity(log: DataFrame, reg: float = 0.001) -> DataFrame:
                               model.coefficients.toArray(), n_rows)
 
 
-def rating_forecast(log: DataFrame, horizon: int = 7, lookback: int = 56,
-                    as_of: str | None = None) -> DataFrame:
+def rating_forecast(log: DataFrame, horizon: int = 7, as_of: str | None = None) -> DataFrame:
     """Per person, the expected mean rating over the ``horizon`` days after
     the latest logged date (or ``as_of``).
 
-    A local linear trend is fitted to the ratings of the last ``lookback``
-    days (one aggregation of co-moments); the forecast is the trend's mean
-    over days 1..horizon, kept within the person's observed rating range.
-    With fewer than two rated days in the lookback the forecast is the mean
-    of what there is, else the person's all-time mean.
+    The forecast is the person's mean over all their history, drawn towards
+    the mean of all people. ``prior_days`` says how far: a person with so many
+    ratings is drawn half of the way. It is the spread of a person's ratings
+    over the spread between people, both estimated from the log. Recent level
+    and trend are left out, as they raised the error on held-out weeks.
+    People without ratings have no forecast.
     """
     dated = log.where(F.col("date").isNotNull())
     if as_of is not None:
         dated = dated.where(F.col("date") <= F.lit(as_of).cast("date"))
-    anchor = (F.lit(as_of).cast("date") if as_of is not None
-              else F.max("date").over(Window.partitionBy("person_id")))
-    aged = (dated.withColumn("anchor_date", anchor)
-            .withColumn("_x", -F.datediff("anchor_date", "date").cast("double")))
-    recent = F.col("_x") > -lookback
-    rated = F.col("rating").isNotNull()
-    x = F.when(recent & rated, F.col("_x"))
-    y = F.when(recent & rated, F.col("rating"))
-    fit = aged.groupBy("person_id", "anchor_date").agg(
-        F.count(y).alias("n_points"), F.covar_samp(x, y).alias("_cov"),
-        F.var_samp(x).alias("_var"), F.avg(x).alias("_mx"), F.avg(y).alias("_my"),
-        F.avg(F.when(rated, F.col("rating"))).alias("_all"),
-        F.min("rating").alias("_lo"), F.max("rating").alias("_hi"))
-    slope = F.when(F.col("_var") > 0, F.col("_cov") / F.col("_var"))
-    level = F.col("_my") - slope * F.col("_mx")
-    mid = (horizon + 1) / 2.0
-    trend = level + slope * mid
-    bounded = F.least(F.greatest(trend, F.col("_lo")), F.col("_hi"))
-    forecast = (F.when(slope.isNotNull(), bounded)
-                .when(F.col("n_points") > 0, F.col("_my")).otherwise(F.col("_all")))
-    method = (F.when(slope.isNotNull(), F.lit("local_trend"))
-              .when(F.col("n_points") > 0, F.lit("recent_mean")).otherwise(F.lit("all_time_mean")))
-    return fit.select(
+    anchor = F.lit(as_of).cast("date") if as_of is not None else F.max("date")
+    means = dated.groupBy("person_id").agg(
+        anchor.alias("anchor_date"), F.count("rating").alias("n_ratings"),
+        F.avg("rating").alias("person_mean"), F.var_samp("rating").alias("_var")).where("n_ratings > 0")
+    noise = F.avg(F.col("_var") / F.col("n_ratings"))
+    between = F.greatest(F.coalesce(F.var_samp("person_mean") - noise, F.lit(0.0)), F.lit(1e-6))
+    everyone = means.agg(  # a single row
+        F.avg("person_mean").alias("all_people_mean"),
+        (F.coalesce(F.avg("_var"), F.lit(0.0)) / between).alias("prior_days"))
+    share = F.col("n_ratings") / (F.col("n_ratings") + F.col("prior_days"))
+    return means.crossJoin(F.broadcast(everyone)).select(
         "person_id", "anchor_date",
         F.date_add("anchor_date", 1).alias("forecast_start"),
         F.date_add("anchor_date", horizon).alias("forecast_end"),
-        forecast.alias("forecast_mean"), level.alias("level"),
-        slope.alias("slope_per_day"), "n_points", method.alias("method"))
+        (F.col("all_people_mean") + share * (F.col("person_mean") - F.col("all_people_mean")))
+        .alias("forecast_mean"), "person_mean", "n_ratings", "prior_days")
 
 
 def routine_features(log: DataFrame) -> tuple[DataFrame, list[str]]:

@@ -56,12 +56,16 @@ def typed_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed(spark, data_dir)
 
 
-def log_row_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Data lines that lose information when typed, one row per reason."""
+def log_row_rejects(spark: SparkSession, data_dir: str,
+                    out_root: str | None = None) -> DataFrame:
+    """Data lines that lose information when typed, one row per reason.
+    Writes them as the table ``log_rejects`` and returns it as written."""
     rows = read_table(spark, data_dir, "log_rows")
     exports = read_table(spark, data_dir, "log_exports")
     lines = dailylog.attach_person(dailylog.data_lines(rows), exports)
-    return dailylog.reject_lines(lines)
+    path = publish(dailylog.reject_lines(lines), out_root or f"{work_dir(spark)}/tables",
+                   "log_rejects", new_run_id())
+    return spark.read.parquet(path)
 
 
 def week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,21 +323,21 @@ _AGED = """
                         GROUP BY person_id) a USING (person_id)
 )"""
 
-# Card means are exact: values summed as decimals, then divided, so the
-# two-decimal text does not depend on the order rows are added in.
-_EXACT_MEAN = ("CAST(sum(CAST({v} AS DECIMAL(18, 6))) FILTER (WHERE {w}) AS DOUBLE)"
-               " / nullif(count({v}) FILTER (WHERE {w}), 0)")
+# Many card means lie on a rounding tie, so their values are added one by one
+# in date order, which fixes the last bit and with it the text.
+_ORDERED_MEAN = ("list_reduce(list({v} ORDER BY date) FILTER ({w} AND {v} IS NOT NULL),"
+               " lambda a, b: a + b) / nullif(count({v}) FILTER (WHERE {w}), 0)")
 
 KPI_CARDS_SQL = with_merged(_AGED + f"""
 , means AS (
     SELECT person_id, 'rating' AS metric, '7-Day Average Rating' AS label,
-        {_EXACT_MEAN.format(v='rating', w='age BETWEEN 0 AND 7')} AS cur_avg,
-        {_EXACT_MEAN.format(v='rating', w='age BETWEEN 7 AND 14')} AS prev_avg
+        {_ORDERED_MEAN.format(v='rating', w='age BETWEEN 0 AND 7')} AS cur_avg,
+        {_ORDERED_MEAN.format(v='rating', w='age BETWEEN 7 AND 14')} AS prev_avg
     FROM aged GROUP BY person_id
     UNION ALL
     SELECT person_id, 'hrs_outside', '7-Day Avg Hrs Outside',
-        {_EXACT_MEAN.format(v='hrs_outside', w='age BETWEEN 0 AND 7')},
-        {_EXACT_MEAN.format(v='hrs_outside', w='age BETWEEN 7 AND 14')}
+        {_ORDERED_MEAN.format(v='hrs_outside', w='age BETWEEN 0 AND 7')},
+        {_ORDERED_MEAN.format(v='hrs_outside', w='age BETWEEN 7 AND 14')}
     FROM aged GROUP BY person_id
 ), cards AS (
     SELECT *, (cur_avg - prev_avg) / nullif(prev_avg, 0) * 100 AS pct_change FROM means

@@ -14,36 +14,34 @@ from daybook.session import new_run_id, run_dir, work_dir
 from daybook.plans.daily import KPI_CARDS_SQL
 from daybook.sources import publish, read_table
 
-# A refresh compacts the change log once more than this many runs are read.
-COMPACT_AFTER_RUNS = 32
-
-
-def refresh_log(spark: SparkSession, data_dir: str, store: str,
-                exported_before=None, compact_after: int = COMPACT_AFTER_RUNS) -> bool:
-    """One run of the incremental refresh: merge the daily log exports not
-    applied yet (optionally only those exported before a time) and append
-    the resulting day rows to the stored log's change log. Returns False
-    when there was nothing new. A run reads and writes only new exports;
-    once more than ``compact_after`` runs make up the log it is compacted,
-    so reads stay bounded."""
+
+def refresh_log(spark: SparkSession, data_dir: str, store: str, exported_before=None) -> bool:
+    """One run of the incremental refresh: merge the daily log exports with
+    lines not applied yet (optionally only those exported before a time) and
+    append the resulting day rows to the stored log's change log. Returns
+    False when there was nothing new.
+
+    The ledger holds each export with its number of lines, so an export is
+    applied again when more of its lines arrive. Finding them reads the id
+    column alone. ``changelog.compact_log`` shortens the log when a schedule
+    asks for it."""
     rows = read_table(spark, data_dir, "log_rows")
     exports = read_table(spark, data_dir, "log_exports").where(F.col("kind") == "daily_log")
     if exported_before is not None:
         exports = exports.where(F.col("exported_at") < F.lit(exported_before))
 
     def changes(run_id: str, new_ids: DataFrame) -> DataFrame:
-        meta = (exports.join(new_ids.withColumnRenamed("id", "export_id"), "export_id",
-                             "left_semi")
+        fresh = new_ids.select(F.split_part("id", F.lit(":"), F.lit(1)).cast("long").alias("export_id"))
+        low, high = fresh.agg(F.min("export_id"), F.max("export_id")).first()
+        meta = (exports.join(fresh, "export_id", "left_semi")
                 .select("export_id", "person_id", "exported_at"))
-        lines = dailylog.data_lines(rows).join(meta, "export_id")
+        lines = dailylog.data_lines(rows.where(F.col("export_id").between(low, high))).join(
+            meta, "export_id")
         return changelog.log_change_rows(dailylog.merge_raw_lines(lines, keep_stamp=True))
 
-    ids = exports.select(F.col("export_id").alias("id"))
-    applied = upsert.commit_run(spark, store, ids,
-                                [(changelog.LOG_CHANGES, changes, ("bucket",))])
-    if applied and upsert.visible_runs(spark, store, changelog.LOG_CHANGES).count() > compact_after:
-        changelog.compact_log(spark, store)
-    return applied
+    ids = (rows.groupBy("export_id").count().join(exports, "export_id", "left_semi")
+           .select(F.concat_ws(":", "export_id", "count").alias("id")))
+    return upsert.commit_run(spark, store, ids, [(changelog.LOG_CHANGES, changes, ("bucket",))])
 
 
 def _cutoffs(df: DataFrame, column: str, parts: int) -> list:
@@ -69,11 +67,9 @@ def incremental_log_refresh(spark: SparkSession, data_dir: str, store: str | Non
     return changelog.current_log(spark, store).drop("exported_at")
 
 
-def upsert_pages(spark: SparkSession, responses: DataFrame, store: str,
-                 compact_after: int = COMPACT_AFTER_RUNS) -> bool:
+def upsert_pages(spark: SparkSession, responses: DataFrame, store: str) -> bool:
     """Append the latest versions found in not-yet-applied saved responses
-    to the page change log; compact it once more than ``compact_after``
-    runs make it up."""
+    to the page change log."""
     def changes(run_id: str, new_ids: DataFrame) -> DataFrame:
         batch = responses.join(new_ids.withColumnRenamed("id", "response_id"), "response_id",
                                "left_semi")
@@ -81,10 +77,7 @@ def upsert_pages(spark: SparkSession, responses: DataFrame, store: str,
         return pages.latest_versions(versions).select(*changelog.PAGE_ROW.fieldNames())
 
     ids = responses.select(F.col("response_id").alias("id"))
-    applied = upsert.commit_run(spark, store, ids, [(changelog.PAGE_CHANGES, changes, ())])
-    if applied and upsert.visible_runs(spark, store, changelog.PAGE_CHANGES).count() > compact_after:
-        changelog.compact_pages(spark, store)
-    return applied
+    return upsert.commit_run(spark, store, ids, [(changelog.PAGE_CHANGES, changes, ())])
 
 
 def page_upsert_merge(spark: SparkSession, data_dir: str, store: str | None = None,

@@ -110,35 +110,28 @@ def test_workout_model_minimises_objective(spark, sf_mid):
         assert got[name] == pytest.approx(b, abs=1e-4)
 
 
-def test_forecast_follows_a_linear_trend(spark):
-    # Made-up ramp: rating rises 0.05 a day, so the next week's mean is known.
-    start = datetime.date(2030, 1, 1)
-    pts = [(1, start + datetime.timedelta(days=i), 5.0 + 0.05 * i, 0.0, 0.0, "Sunny")
-           for i in range(60)]
-    df = spark.createDataFrame(pts, "person_id long, date date, rating double, "
-                               "workout_bool double, hrs_outside double, weather string")
-    row = ops.rating_forecast(df).collect()[0]
-    # The forecast is clipped to the observed range, whose top is day 59.
-    assert row.method == "local_trend"
-    assert row.forecast_mean == pytest.approx(min(5.0 + 0.05 * 63, 5.0 + 0.05 * 59))
-    assert row.slope_per_day == pytest.approx(0.05)
-
-
-def test_forecast_on_held_out_week(spark, sf_mid):
-    log = daily.merged(spark, sf_mid)
-    cutoff = "2027-01-31"
-    fc = {r.person_id: r.forecast_mean for r in
-          ops.rating_forecast(log, as_of=cutoff).collect() if r.forecast_mean is not None}
-    actual = {}
-    for r in log.where("date > DATE'2027-01-31' AND date <= DATE'2027-02-07' "
-                       "AND rating IS NOT NULL").collect():
-        actual.setdefault(r.person_id, []).append(r.rating)
-    pairs = [(fc[p], float(np.mean(v))) for p, v in actual.items() if p in fc]
-    assert len(pairs) > 10
-    mae = float(np.mean([abs(a - b) for a, b in pairs]))
-    overall = float(np.mean([b for _, b in pairs]))
-    naive = float(np.mean([abs(overall - b) for _, b in pairs]))
-    assert mae < naive
+CUTOFFS = ("2026-01-31", "2026-06-30", "2026-10-31", "2027-01-31", "2027-03-31")
+
+
+def test_forecast_beats_plain_means_on_held_out_weeks(spark, sf_mid):
+    log = daily.merged(spark, sf_mid).where("rating IS NOT NULL").toPandas()
+    log["date"] = log["date"].astype("datetime64[ns]")
+    spark_log = daily.merged(spark, sf_mid)
+    errors = {"forecast": [], "recent": [], "all": []}
+    for cutoff in CUTOFFS:
+        cut = np.datetime64(cutoff)
+        past = log[log.date <= cut]
+        week = log[(log.date > cut) & (log.date <= cut + np.timedelta64(7, "D"))]
+        actual = week.groupby("person_id").rating.mean()
+        guesses = {
+            "forecast": ops.rating_forecast(spark_log, as_of=cutoff).toPandas().set_index("person_id").forecast_mean,
+            "recent": past[past.date > cut - np.timedelta64(56, "D")].groupby("person_id").rating.mean(),
+            "all": past.groupby("person_id").rating.mean()}
+        people = actual.index.intersection(guesses["recent"].index)
+        for name, guess in guesses.items():
+            errors[name].append((guess[people] - actual[people]).abs().mean())
+    means = {k: float(np.mean(v)) for k, v in errors.items()}
+    assert means["forecast"] <= min(means["recent"], means["all"]), means
 
 
 def test_routine_clusters_cover_everyone(spark, sf_mid):

@@ -48,18 +48,6 @@ def test_page_upsert_any_batches_equals_ingest(spark, sf_mid, scratch):
     assert_matches(out, duck(sf_mid), sources.PAGE_RESPONSE_INGEST_SQL)
 
 
-def test_page_upsert_compacts_when_runs_pile_up(spark, sf_small, scratch):
-    responses = read_table(spark, sf_small, "page_responses")
-    cuts = responses.selectExpr("percentile_approx(response_id, array(0.3, 0.6))").first()[0]
-    for cut in cuts:
-        refresh.upsert_pages(spark, responses.where(F.col("response_id") <= cut), scratch,
-                             compact_after=1)
-    refresh.upsert_pages(spark, responses, scratch, compact_after=1)
-    assert upsert.visible_runs(spark, scratch, changelog.PAGE_CHANGES).count() <= 1
-    assert_matches(changelog.current_pages(spark, scratch), duck(sf_small),
-                   sources.PAGE_RESPONSE_INGEST_SQL)
-
-
 def test_page_batch_applied_twice_changes_nothing(spark, sf_small, scratch):
     responses = read_table(spark, sf_small, "page_responses")
     assert refresh.upsert_pages(spark, responses, scratch)
@@ -106,15 +94,18 @@ def test_page_compaction(spark, sf_small, scratch):
                    sources.PAGE_RESPONSE_INGEST_SQL)
 
 
-def test_refresh_compacts_when_runs_pile_up(spark, sf_small, scratch):
-    times = (read_table(spark, sf_small, "log_exports").where("kind = 'daily_log'")
-             .selectExpr("percentile_approx(unix_micros(exported_at), array(0.25, 0.5, 0.75))")
-             .first()[0])
-    for t in times:
-        refresh.refresh_log(spark, sf_small, scratch,
-                            exported_before=F.timestamp_micros(F.lit(t)), compact_after=2)
-    refresh.refresh_log(spark, sf_small, scratch, compact_after=2)
-    visible = upsert.visible_runs(spark, scratch, changelog.LOG_CHANGES).count()
-    assert visible <= 2
-    out = changelog.current_log(spark, scratch).drop("exported_at")
+def test_lines_that_arrive_after_their_export_are_merged(spark, sf_small, scratch):
+    # All exports are registered at once; their lines land in two parts.
+    landing = os.path.join(scratch, "raw")
+    for table in ("log_exports", "people"):
+        read_table(spark, sf_small, table).write.parquet(f"{landing}/{table}.parquet")
+    lines = read_table(spark, sf_small, "log_rows")
+    early = F.pmod(F.xxhash64("export_id", "line_no"), F.lit(2)) == 0
+    store = os.path.join(scratch, "store")
+    lines.where(early).write.parquet(f"{landing}/log_rows.parquet")
+    assert refresh.refresh_log(spark, landing, store)
+    lines.where(~early).write.mode("append").parquet(f"{landing}/log_rows.parquet")
+    assert refresh.refresh_log(spark, landing, store)
+    assert not refresh.refresh_log(spark, landing, store)
+    out = changelog.current_log(spark, store).drop("exported_at")
     assert_matches(out, duck(sf_small), daily.DAILY_LOG_INGEST_SQL)
