@@ -143,17 +143,45 @@ def shared(keys: DataFrame) -> DataFrame:
     return keys.join(written(counts, "key_counts"), "key")
 
 
-def alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose whole sets are alike."""
-    both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("hashes").alias("a_set")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("hashes").alias("b_set")), "b"))
+def with_both(pairs: DataFrame, sets: DataFrame, columns: list[str]) -> DataFrame:
+    """Pairs (a, b) with the named columns of both documents."""
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("doc_id").alias(side), *(
+            F.col(c).alias(f"{side}_{c}") for c in columns)), side)
+    return pairs
+
+
+def may_be_alike(first_a, n: int, first_b, m: int) -> bool:
+    """Whether sets of ``n`` and ``m`` hashes can be alike, from the first ones.
+
+    Up to the place where one of them ends, both are known in full. Alike sets
+    differ in at most (100 - PERCENT) / (100 + PERCENT) of their joint size.
+    """
+    x, y = np.array(first_a, np.int64).view(np.uint64), np.array(first_b, np.int64).view(np.uint64)
+    ends = [s[-1] for s, size in ((x, n), (y, m)) if len(s) < size]
+    if ends:
+        x, y = (s[:np.searchsorted(s, min(ends), "right")] for s in (x, y))
+    differ = len(x) + len(y) - 2 * len(np.intersect1d(x, y, assume_unique=True))
+    return (100 + PERCENT) * differ <= (100 - PERCENT) * (n + m)
+
+
+def alike(pairs: DataFrame, first: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose whole sets are alike. Most others are recognised by
+    their first hashes (doc_id, n, first); only the rest needs whole texts."""
+    likely = written(map_rows(
+        with_both(pairs, first, ["n", "first"]), ["a", "b", "a_first", "a_n", "b_first", "b_n"],
+        "a long, b long, likely boolean", lambda: lambda a, b, *sides: (a, b, may_be_alike(*sides)))
+        .filter("likely").select("a", "b"), "likely_pairs")
+    named = written(likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired")
+    sets = written(ordered_sets(docs.join(named, "doc_id").distinct(), "doc_id long, hashes binary",
+                                lambda i, s: (i, s.tobytes())), "whole_sets")
 
     def compare(a, b, x, y):
         x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
         common = len(np.intersect1d(x, y, assume_unique=True))
         return a, b, 100 * common >= PERCENT * (len(x) + len(y) - common)
-    return map_rows(both, ["a", "b", "a_set", "b_set"], "a long, b long, linked boolean",
-                    lambda: compare).filter("linked").select("a", "b")
+    return map_rows(with_both(likely, sets, ["hashes"]), ["a", "b", "a_hashes", "b_hashes"],
+                    "a long, b long, linked boolean", lambda: compare).filter("linked").select("a", "b")
 
 
 def neighbour_pairs(buckets: DataFrame, nearest: int, farthest: int) -> DataFrame:
@@ -178,11 +206,11 @@ def leader_pairs(buckets: DataFrame) -> DataFrame:
             .select(F.col("doc_id").alias("a"), "b").distinct())
 
 
-def links(buckets: DataFrame, sets: DataFrame) -> DataFrame:
+def links(buckets: DataFrame, first: DataFrame, docs: DataFrame) -> DataFrame:
     """(id, component) of documents linked through any bucket (key, doc_id, n)."""
     pairs, found, nearest, farthest = leader_pairs(buckets), None, 1, NEIGHBOURS
     while True:
-        new = written(alike(pairs, sets), "links")
+        new = written(alike(pairs, first, docs), "links")
         found = new if found is None else groups.toDF("a", "b").union(new)
         groups = connected(found)
         # Buckets that still hold different groups stay open.
@@ -207,12 +235,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                                 summary), "shingle_sets")
     filled = base.filter("n > 0 and doc_id is not null")
     same = filled.groupBy("n", "low", "high").agg(F.min("doc_id").alias("same_as"))
-    one_each = filled.join(same.select(F.col("same_as").alias("doc_id")), "doc_id", "left_semi")
+    one_each = written(filled.join(same.select(F.col("same_as").alias("doc_id")), "doc_id", "left_semi")
+                       .dropDuplicates(["doc_id"]), "distinct_sets")
     keys = prefix_keys(docs, one_each, frequent_hashes(one_each))
     buckets = written(shared(keys).select("key", "doc_id", "n"), "buckets")
-    sets = written(ordered_sets(docs.join(buckets.select("doc_id").distinct(), "doc_id").distinct(),
-                                "doc_id long, hashes binary", lambda i, s: (i, s.tobytes())), "whole_sets")
-    groups = links(buckets, sets)
+    groups = links(buckets, one_each.select("doc_id", "n", "first"), docs)
     return (base.select("doc_id", "n", "low", "high").join(same, ["n", "low", "high"], "left")
             .join(groups.withColumnRenamed("id", "same_as"), "same_as", "left")
             .select("doc_id", F.col("n").alias("n_shingles"),
