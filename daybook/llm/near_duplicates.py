@@ -16,7 +16,7 @@ is an exact join with prefixes of these ordered sets:
 Which hashes count as frequent changes the speed alone, as any fixed choice gives
 a valid order. Candidates are compared by their whole sets.
 
-Documents of a bucket are compared with its smallest id first. Where a bucket
+Documents of a bucket are compared with its most central one first. Where a bucket
 then still holds several groups, its documents are ordered by size and compared
 with near, then farther neighbours of other groups, until none is left. So no
 link between groups is lost, and families of copies never give all their pairs.
@@ -198,9 +198,17 @@ def neighbour_pairs(buckets: DataFrame, nearest: int, farthest: int) -> DataFram
 
 
 def leader_pairs(buckets: DataFrame) -> DataFrame:
-    """Each document with the smallest id of each of its buckets. Families of
-    copies have the same few leaders in most of their buckets."""
-    leaders = buckets.groupBy("key").agg(F.min("doc_id").alias("b"), F.min_by("n", "doc_id").alias("m"))
+    """Each document with the most central one of each of its buckets.
+
+    That is the document whose keys most others have. In a family of copies that
+    were edited in different places it is the one nearest to the original, which
+    is like all of them even where they aren't like each other.
+    """
+    sizes = buckets.groupBy("key").agg(F.count(F.lit(1)).alias("docs"))
+    central = written(buckets.join(written(sizes, "bucket_sizes"), "key").groupBy("doc_id").agg(
+        F.sum("docs").alias("weight")), "centrality")
+    leaders = buckets.join(central, "doc_id").groupBy("key").agg(
+        F.max_by("doc_id", "weight").alias("b"), F.max_by("n", "weight").alias("m"))
     return (buckets.join(written(leaders, "leaders"), "key")
             .filter(f"doc_id != b and 100 * least(m, n) >= {PERCENT} * greatest(m, n)")
             .select(F.col("doc_id").alias("a"), "b").distinct())
