@@ -216,11 +216,13 @@ def leader_pairs(buckets: DataFrame) -> DataFrame:
 
 def links(buckets: DataFrame, first: DataFrame, docs: DataFrame) -> DataFrame:
     """(id, component) of documents linked through any bucket (key, doc_id, n)."""
-    pairs, found, nearest, farthest = leader_pairs(buckets), None, 1, NEIGHBOURS
+    pairs, groups, nearest, farthest = leader_pairs(buckets), None, 1, NEIGHBOURS
     while True:
         new = written(alike(pairs, first, docs), "links")
-        found = new if found is None else groups.toDF("a", "b").union(new)
-        groups = connected(found)
+        if groups is None:
+            groups = connected(new)
+        elif not new.isEmpty():
+            groups = connected(groups.toDF("a", "b").union(new))
         # Buckets that still hold different groups stay open.
         placed = (buckets.select("key", "doc_id", "n")
                   .join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
