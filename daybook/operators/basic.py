@@ -29,7 +29,7 @@ def month_floor(c: str = "date") -> F.Column:
 
 def select_worksheet(grids: DataFrame, workbook: str, worksheet: str) -> DataFrame:
     """The fetched grids of one worksheet of one workbook."""
-    return grids.where((F.col("workbook") == workbook) & (F.col("worksheet") == worksheet))
+    return grids.where(F.col("workbook").eqNullSafe(workbook) & F.col("worksheet").eqNullSafe(worksheet))
 
 
 def date_slice(log: DataFrame, min_date: str) -> DataFrame:

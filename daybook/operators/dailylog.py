@@ -174,21 +174,46 @@ def remerge(merged: DataFrame) -> DataFrame:
     return newest_wins(merged, ["person_id", "date"], payload, order).select(*merged.columns)
 
 
-def merged_log(rows: DataFrame, exports: DataFrame) -> DataFrame:
+def merged_log(rows: DataFrame, exports: DataFrame, keep_stamp: bool = False) -> DataFrame:
     """The current daily log: repaired, typed, normalised and merged."""
-    return merge_raw_lines(attach_person(data_lines(rows), exports))
+    return merge_raw_lines(attach_person(data_lines(rows), exports), keep_stamp)
 
 
-def repaired_file_rows(rows: DataFrame) -> DataFrame:
+def day_versions(rows: DataFrame, exports: DataFrame) -> DataFrame:
+    """Every version of each logged day, with the time from which it held.
+
+    An export's entry for a day is its first line with that date. A new version
+    opens when an entry's values differ from those of the export before it, so
+    a return to earlier values is a version too. valid_to is null for the last.
+    """
+    lines = attach_person(data_lines(rows), exports).withColumn("_day", parse_log_date("date"))
+    cells = [c for c in LOG_CELLS if c != "date"]
+    entries = (newest_wins(lines, ["person_id", "_day", "export_id"], ["exported_at", *cells],
+                           [-F.col("line_no")])
+               .where(F.col("_day").isNotNull())
+               .withColumns(value_columns()).withColumnRenamed("_day", "date"))
+    day = Window.partitionBy("person_id", "date").orderBy("exported_at", "export_id")
+    values = ("rating", "workout_bool", "hrs_outside", "weather")
+    opened = (entries.withColumn("_before", F.lag(F.struct(*values)).over(day))
+              .where(~F.struct(*values).eqNullSafe(F.col("_before"))))
+    return opened.select(
+        "person_id", "date", F.row_number().over(day).alias("version"), *values, "export_id",
+        F.col("exported_at").alias("valid_from"), F.lead("exported_at").over(day).alias("valid_to"))
+
+
+def repaired_file_rows(rows: DataFrame, last: int | None = None) -> DataFrame:
     """Each export file as the edit page shows it, rows labelled from 0.
 
     Marker, header and empty lines are dropped, then any data line equal in
     all six cells to an earlier line of the same file (this also removes a
     second delivery of the file). Labels follow line_no order. Files are one
-    person's history, so a window per export stays bounded; a filter on the
-    label lets Spark keep only the first rows per file before the sort.
+    person's history, so a window per export stays bounded. With ``last``, rows end at
+    that label, and Spark keeps only so many per file before it sorts all.
     """
     firsts = (data_lines(rows).groupBy("export_id", *LOG_CELLS)
               .agg(F.min("line_no").alias("line_no")))
     order = Window.partitionBy("export_id").orderBy("line_no")
-    return firsts.withColumn("row_label", F.row_number().over(order) - 1)
+    numbered = firsts.withColumn("_n", F.row_number().over(order))
+    if last is not None:
+        numbered = numbered.where(F.col("_n") <= last + 1)
+    return numbered.withColumn("row_label", F.col("_n") - 1).drop("_n")

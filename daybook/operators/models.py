@@ -24,6 +24,8 @@ from daybook.functions import WEATHER_LABELS, WEEKDAYS, weekday_name
 # Rank error of the quantile sketches is at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
+FIT_PASSES = 500
+
 
 def quantiles(df: DataFrame, value: str, probs: Sequence[float], names: Sequence[str],
               keys: Sequence[str] = ()) -> DataFrame:
@@ -70,6 +72,12 @@ def design(log: DataFrame, with_workout: bool = True) -> tuple[DataFrame, list[s
     return rows.select("*", *[c.alias(safe[n]) for n, c in feats.items()]), names
 
 
+def require_converged(passes: int) -> None:
+    """Raises if a fit used up its passes, as its result is then unfinished."""
+    if passes >= FIT_PASSES:
+        raise RuntimeError(f"the fit did not converge within {FIT_PASSES} passes")
+
+
 def _coefficient_table(spark: SparkSession, names, intercept, coefs, n_rows) -> DataFrame:
     rows = [("intercept", float(intercept), int(n_rows))]
     rows += [(n, float(c), int(n_rows)) for n, c in zip(names, coefs)]
@@ -101,13 +109,16 @@ def workout_propensity(log: DataFrame, reg: float = 0.001) -> DataFrame:
     the squared norm of the non-intercept coefficients."""
     rows, names = design(log.where(F.col("workout_bool").isin(0.0, 1.0)), with_workout=False)
     cols = [f"_f{i}" for i in range(len(names))]
-    data = VectorAssembler(inputCols=cols, outputCol="features").transform(rows).select(
-        "features", "workout_bool").persist()
+    # Days with equal values are fitted as one, weighted by their number.
+    days = rows.groupBy(*cols, "workout_bool").agg(F.count(F.lit(1)).cast("double").alias("days"))
+    data = VectorAssembler(inputCols=cols, outputCol="features").transform(days).select(
+        "features", "workout_bool", "days").persist()
     try:
-        n_rows = data.count()
-        model = LogisticRegression(featuresCol="features", labelCol="workout_bool",
+        n_rows = data.agg(F.sum("days")).first()[0]
+        model = LogisticRegression(featuresCol="features", labelCol="workout_bool", weightCol="days",
                                    regParam=reg, elasticNetParam=0.0, standardization=False,
-                                   fitIntercept=True, maxIter=500, tol=1e-12).fit(data)
+                                   fitIntercept=True, maxIter=FIT_PASSES, tol=1e-12).fit(data)
+        require_converged(model.summary.totalIterations)
     finally:
         data.unpersist()
     return _coefficient_table(log.sparkSession, names, model.intercept,
@@ -173,7 +184,8 @@ def routine_clusters(log: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     # checkpoint folder once (one row per person) instead of being
     # recomputed from the log each time.
     data = VectorAssembler(inputCols=names, outputCol="features").transform(feats).checkpoint()
-    model = KMeans(k=k, seed=seed, maxIter=50, tol=1e-6, featuresCol="features",
+    model = KMeans(k=k, seed=seed, maxIter=FIT_PASSES, tol=1e-6, featuresCol="features",
                    predictionCol="cluster").fit(data)
+    require_converged(model.summary.numIter)
     return model.transform(data).select("person_id", F.col("cluster").cast("int"),
                                         "n_days", *names)

@@ -31,7 +31,9 @@ def export_quality(rows: DataFrame, exports: DataFrame) -> DataFrame:
         F.count_if(kind == EMPTY).alias("empty_lines"),
         F.count_if(is_data & date.isNull()).alias("bad_dates"),
         F.count_if(is_data & bad_number).alias("bad_numbers"),
-        F.count_distinct(F.when(is_data, date)).alias("distinct_dates"),
+        # A set, bounded by the calendar: a second distinct count would make
+        # Spark shuffle every line several times.
+        F.size(F.collect_set(F.when(is_data, date))).cast("long").alias("distinct_dates"),
         F.count_distinct("line_no").alias("_distinct_lines"))
     daily = exports.where(F.col("kind") == "daily_log").select("export_id", "person_id")
     zero = F.lit(0).cast("long")

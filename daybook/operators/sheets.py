@@ -19,6 +19,7 @@ from daybook.functions import (
     weekday_label,
     weekday_name,
 )
+from daybook.operators.basic import select_worksheet
 
 SHEET_KEY = ("person_id", "workbook", "worksheet")
 SHEET_FIELDS = ("date", "rating", "hrs_outside", "workout_bool", "day_of_week", "weather")
@@ -51,6 +52,22 @@ def grid_cells(grids: DataFrame) -> DataFrame:
                        *[c.alias(f"raw_{f}") for f, c in cells.items()])
 
 
+def open_worksheet(grids: DataFrame, person_id: int, workbook: str, worksheet: str) -> DataFrame:
+    """Every cell of the newest fetch of one worksheet, with its column's name.
+
+    Texts are unchanged. Short rows are filled with nulls, and cells beyond the
+    header are left out. Columns with equal names differ in column_pos.
+    """
+    newest = (select_worksheet(grids, workbook, worksheet)
+              .where(F.col("person_id").eqNullSafe(person_id))
+              .orderBy(F.desc("fetched_at"), F.desc("grid_id")).limit(1))
+    rows = (newest.select("grid_id", F.get("values", F.lit(0)).alias("_header"),
+                          F.posexplode("values").alias("row_pos", "_row")).where("row_pos > 0")
+            .select("grid_id", "row_pos", "_row", F.posexplode("_header").alias("_at", "column_name")))
+    return rows.select("grid_id", "row_pos", (F.col("_at") + 1).alias("column_pos"), "column_name",
+                       F.get("_row", F.col("_at")).alias("value"))
+
+
 def type_grid_rows(cells: DataFrame) -> DataFrame:
     """Dashboard typing of worksheet rows; weekday from the sheet's label,
     else from the date."""

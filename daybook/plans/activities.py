@@ -110,6 +110,26 @@ def shot_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "export_id", "person_id", "session_at", "shots", "clubs", "max_carry", "on_line_share")
 
 
+def joint_day_table(spark: SparkSession, data_dir: str,
+                    out_root: str | None = None) -> DataFrame:
+    """Daily log, habits and golf in one row per person and day, to study them
+    together; writes the table. Values of a source that lacks the day are null,
+    but its golf sessions and shots count as 0."""
+    out_root = out_root or f"{work_dir(spark)}/tables"
+    log = merged(spark, data_dir).select("person_id", "date", "rating", "workout_bool",
+                                         "hrs_outside", "weather")
+    habit = habit_log(spark, data_dir).select(
+        "person_id", "date", *habits.HABITS, F.col("done_count").alias("habits_done"))
+    golf = (shots.session_summary(shot_log(spark, data_dir))
+            .groupBy("person_id", F.to_date("session_at").alias("date"))
+            .agg(F.count(F.lit(1)).alias("sessions"), F.sum("shots").alias("shots"),
+                 F.max("max_carry").alias("max_carry")))
+    days = (log.join(habit, ["person_id", "date"], "full").join(golf, ["person_id", "date"], "full")
+            .where("person_id IS NOT NULL AND date IS NOT NULL")
+            .fillna(0, ["sessions", "shots"]))
+    return spark.read.parquet(publish(days, out_root, "joint_days", new_run_id()))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB restatements of the same results (tests).
 

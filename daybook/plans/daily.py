@@ -18,10 +18,10 @@ from daybook.sources import publish, read_table
 LOG_COLUMNS = ("person_id", "date", "rating", "workout_bool", "hrs_outside", "weather")
 
 
-def merged(spark: SparkSession, data_dir: str) -> DataFrame:
+def merged(spark: SparkSession, data_dir: str, keep_stamp: bool = False) -> DataFrame:
     """The merged daily log (one row per person and day)."""
     return dailylog.merged_log(read_table(spark, data_dir, "log_rows"),
-                               read_table(spark, data_dir, "log_exports"))
+                               read_table(spark, data_dir, "log_exports"), keep_stamp)
 
 
 def typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,11 +162,21 @@ def key_lookup(spark: SparkSession, data_dir: str,
     return rows.where(F.col("date") == value).select("export_id", "line_no")
 
 
+def daily_log_versions(spark: SparkSession, data_dir: str,
+                       out_root: str | None = None) -> DataFrame:
+    """Every version of each logged day with its validity times, from which any
+    past state of the log can be rebuilt; writes the version table."""
+    out_root = out_root or f"{work_dir(spark)}/tables"
+    versions = dailylog.day_versions(read_table(spark, data_dir, "log_rows"),
+                                     read_table(spark, data_dir, "log_exports"))
+    return spark.read.parquet(publish(versions, out_root, "daily_log_versions", new_run_id()))
+
+
 def row_slice(spark: SparkSession, data_dir: str, first: int = 0,
               last: int = 5) -> DataFrame:
     """Rows ``first``..``last`` (inclusive) of every repaired export file."""
     rows = read_table(spark, data_dir, "log_rows")
-    return (dailylog.repaired_file_rows(rows)
+    return (dailylog.repaired_file_rows(rows, last)
             .where(F.col("row_label").between(first, last))
             .select("export_id", "row_label", "line_no", "Title", "date", "rating",
                     "workout_bool", "hrs_outside", "weather"))

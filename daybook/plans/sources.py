@@ -33,6 +33,17 @@ def sheet_grid_ingest(spark: SparkSession, data_dir: str,
     return spark.read.parquet(publish(typed, out_root, "sheet_log", new_run_id()))
 
 
+def worksheet_open(spark: SparkSession, data_dir: str, person_id: int | None = None,
+                   workbook: str | None = None, worksheet: str | None = None) -> DataFrame:
+    """The cells of a person's worksheet under their column names, as last
+    fetched. Without names it opens the worksheet that was registered first."""
+    grids = read_table(spark, data_dir, "sheet_grids")
+    if person_id is workbook is worksheet is None:
+        first = grids.agg(F.min_by(F.struct(*sheets.SHEET_KEY), "grid_id").alias("key")).first().key
+        person_id, workbook, worksheet = first or (None, None, None)
+    return sheets.open_worksheet(grids, person_id, workbook, worksheet)
+
+
 def weekday_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Workouts per person and weekday label of the worksheets."""
     return totals.weekday_totals(sheet_log(spark, data_dir))
@@ -114,8 +125,7 @@ def unified_log(spark: SparkSession, data_dir: str) -> DataFrame:
     recently updated source wins, ties going to page, then sheet, then csv,
     then the smallest page id."""
     payload = ["rating", "workout_bool", "hrs_outside", "weather"]
-    stamps = read_table(spark, data_dir, "log_exports").select("export_id", "exported_at")
-    csv = (merged(spark, data_dir).join(stamps, "export_id", "left")
+    csv = (merged(spark, data_dir, keep_stamp=True)
            .select("person_id", "date", F.lit("csv").alias("source"),
                    F.col("exported_at").alias("stamp"),
                    F.lit(None).cast("string").alias("page_id"), *payload))

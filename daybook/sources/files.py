@@ -6,48 +6,45 @@ files people actually export, under explicit schemas (no inference pass).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from daybook.sources.tables import LOG_CELLS, PAGE_RESPONSES, SHEET_GRIDS
 
-_CSV_CELLS = T.StructType([T.StructField(c, T.StringType()) for c in LOG_CELLS])
+# A quoted cell runs to its closing quote, or to the end of a file cut off in it.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+(?:"|\z)[^,\n]*+'
+_CELL = rf"(?:{_QUOTED}|[^,\n]*+)"
+_LINE = rf"{_CELL}(?:,{_CELL})*+(?:\n|\z)"
+_PARTS = r'(?s)\A"([^"]*+(?:""[^"]*+)*+)"?(.*)\z'  # inside and after the quotes
 
 
-def read_log_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Daily log CSV files as numbered text lines, header and conflict lines
-    included: (file_path, file_name, line_no, Title, date, rating,
-    workout_bool, hrs_outside, weather).
+def _cell_text(cell: F.Column) -> F.Column:
+    """A cell without its quotes; null if that leaves nothing."""
+    inside = F.replace(F.regexp_extract(cell, _PARTS, 1), F.lit('""'), F.lit('"'))
+    quoted = F.concat(inside, F.regexp_extract(cell, _PARTS, 2))
+    return F.nullif(F.when(cell.startswith('"'), quoted).otherwise(cell), F.lit(""))
 
-    Lines are read as records of six text cells (header=False keeps every
-    line). line_no is the 1-based line within the file, numbered by the
-    file block a record came from and its position within the block; a file
-    is one person's export, so numbering per file stays a bounded group.
-    Cells keep their spaces (the typing rules trim them). Spark's CSV reader
-    drops a byte-order mark at the very start of a file and skips
-    completely blank lines, so those are neither returned nor counted.
+
+def read_log_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily log CSV files as numbered lines, in the shape of log_rows.
+
+    Each file lies in a folder of its own, ``export_id=<number>``, as file
+    names are not unique. Every line counts: headers, conflict markers and
+    empty ones. Cells keep their spaces, and those after the sixth are dropped.
+    A byte-order mark that starts a file and an end-of-file mark (Ctrl-Z) that
+    ends it are dropped. A file is one person's export and is read whole.
     """
-    raw = (spark.read.schema(_CSV_CELLS)
-           .options(header=False, escape='"', mode="PERMISSIVE",
-                    ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-           .csv(path)
-           .select("*",
-                   # File metadata is URI-encoded ("my log.csv" -> "my%20log.csv").
-                   F.url_decode(F.col("_metadata.file_name")).alias("file_name"),
-                   F.col("_metadata.file_path").alias("_path"),
-                   F.col("_metadata.file_block_start").alias("_block"),
-                   F.monotonically_increasing_id().alias("_seq")))
-    order = Window.partitionBy("_path").orderBy("_block", "_seq")
-    return raw.select(F.col("_path").alias("file_path"), "file_name",
-                      F.row_number().over(order).cast("long").alias("line_no"), *LOG_CELLS)
-
-
-def attach_exports(lines: DataFrame, exports: DataFrame) -> DataFrame:
-    """Give CSV lines the export_id of the export with their file name, in
-    the shape of the log_rows table."""
-    ids = exports.select("export_id", "file_name")
-    return lines.join(ids, "file_name").select("export_id", "line_no", *LOG_CELLS)
+    text = F.regexp_replace("value", r"\A\ufeff|\x1a\z", "")
+    # At the end of a text the pattern also matches nothing, which is no line.
+    lines = F.filter(F.regexp_extract_all(text, F.lit(_LINE), F.lit(0)), lambda x: x != "")
+    # Each cell is taken with the comma before it, so that empty ones count too.
+    bare = F.concat(F.lit(","), F.regexp_replace("_line", r"\r?\n\z", ""))
+    cells = F.regexp_extract_all(bare, F.lit(f",({_CELL})"), F.lit(1))
+    return (spark.read.schema("value string, export_id long").text(folder, wholetext=True)
+            .select("export_id", F.posexplode(lines).alias("_at", "_line"))
+            .select("export_id", (F.col("_at") + 1).cast("long").alias("line_no"), cells.alias("_cells"))
+            .select("export_id", "line_no", *(
+                _cell_text(F.get("_cells", F.lit(i))).alias(c) for i, c in enumerate(LOG_CELLS))))
 
 
 def read_grids_json(spark: SparkSession, path: str) -> DataFrame:

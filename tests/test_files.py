@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from daybook.sources import read_table
-from daybook.sources.files import attach_exports, read_grids_json, read_log_csv, read_pages_json
+from daybook.sources.files import read_grids_json, read_log_csv, read_pages_json
 from daybook.sources.tables import LOG_CELLS
 
 
@@ -17,7 +17,6 @@ def _blank_as_null(df):
 
 def test_csv_round_trip(spark, sf_small, scratch):
     rows = read_table(spark, sf_small, "log_rows").dropDuplicates(["export_id", "line_no"])
-    exports = read_table(spark, sf_small, "log_exports")
     # One CSV file per export (a folder per export id), lines in order.
     out = os.path.join(scratch, "csv")
     (rows.repartition("export_id").sortWithinPartitions("export_id", "line_no")
@@ -25,9 +24,7 @@ def test_csv_round_trip(spark, sf_small, scratch):
      .write.partitionBy("export_id")
      .options(escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
      .csv(out))
-    back = read_log_csv(spark, os.path.join(out, "*", "*.csv"))
-    export_id = F.regexp_extract("file_path", r"export_id=([0-9]+)/", 1).cast("long")
-    got = _blank_as_null(back.select(export_id.alias("export_id"), "line_no", *LOG_CELLS))
+    got = read_log_csv(spark, out)
     # The reader drops a byte-order mark that starts a file (line 1).
     first = F.col("line_no") == 1
     want = _blank_as_null(rows.withColumn(
@@ -36,17 +33,30 @@ def test_csv_round_trip(spark, sf_small, scratch):
     assert want.exceptAll(got).count() == 0
 
 
-def test_csv_lines_map_to_exports(spark, scratch):
-    # A made-up two-line export file with a header.
-    folder = os.path.join(scratch, "landing")
-    os.makedirs(folder)
-    with open(os.path.join(folder, "my log.csv"), "w", encoding="utf-8") as f:
-        f.write("Title,date,rating,workout_bool,hrs_outside,weather\n")
-        f.write('Pat’s Phone,"March 3, 2026",7,1,2.5,Sunny\n')
-    exports = spark.createDataFrame([(42, "my log.csv")], "export_id long, file_name string")
-    got = attach_exports(read_log_csv(spark, folder), exports).orderBy("line_no").collect()
-    assert [(r.export_id, r.line_no, r.Title, r.date) for r in got] == [
-        (42, 1, "Title", "date"), (42, 2, "Pat’s Phone", "March 3, 2026")]
+def test_csv_lines_of_equal_file_names_stay_apart(spark, scratch):
+    # Made-up export files: every kind of line end, quotes and a file cut off.
+    texts = {
+        1: 'Title,date\r\nPat’s Phone,"March 3, 2026", 7 ,1,2.5,"a ""b"",\r\nc",x,y\r\n',
+        2: '\ufeffTitle\n\n,,,,,\n5" wide,"",\ufeff',
+        3: 'A,B,"cut, off',
+        4: '',
+    }
+    for export_id, text in texts.items():
+        folder = os.path.join(scratch, "landing", f"export_id={export_id}")
+        os.makedirs(folder)
+        with open(os.path.join(folder, "my log.csv"), "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    got = read_log_csv(spark, os.path.join(scratch, "landing")).orderBy("export_id", "line_no")
+    empty = (None,) * 6
+    assert [tuple(r) for r in got.collect()] == [
+        (1, 1, "Title", "date", *empty[2:]),
+        (1, 2, "Pat’s Phone", "March 3, 2026", " 7 ", "1", "2.5", 'a "b",\r\nc'),
+        (2, 1, "Title", *empty[1:]),
+        (2, 2, *empty),
+        (2, 3, *empty),
+        (2, 4, '5" wide', None, "\ufeff", *empty[3:]),
+        (3, 1, "A", "B", "cut, off", *empty[3:]),
+    ]
 
 
 def test_json_round_trips(spark, sf_small, scratch):
