@@ -16,10 +16,14 @@ is an exact join with prefixes of these ordered sets:
 Which hashes count as frequent changes the speed alone, as any fixed choice gives
 a valid order. Candidates are compared by their whole sets.
 
+Alike documents that share a rare hash meet through one. So those that meet
+through a combination only lack all of each other's rare hashes. A document with
+many of these can't be like one of its own size, and isn't compared with it.
+
 Documents of a bucket are compared with its most central one first. Where a bucket
-then still holds several groups, its documents are ordered by size and compared
-with near, then farther neighbours of other groups, until none is left. So no
-link between groups is lost, and families of copies never give all their pairs.
+then still holds several groups, all documents outside its largest group are
+compared with those of other groups. So no link between groups is lost, and
+families of copies don't give all their pairs.
 
 Texts with fewer than SHINGLE words have one hash for all their words. Null and
 empty texts have none and are linked with nothing. Documents need unique ids;
@@ -30,7 +34,7 @@ from __future__ import annotations
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm.common import map_blocks, map_rows, read_documents, written
@@ -43,7 +47,6 @@ PERCENT = 85
 COMBINED = 3
 FREQUENT = 10  # more documents than this make a hash frequent
 MOST_FREQUENT = 100_000  # hashes treated so; bounds what each task is sent
-NEIGHBOURS = 10  # compared at first; each later pass goes four times as far
 
 
 def misses(n: int) -> int:
@@ -51,13 +54,19 @@ def misses(n: int) -> int:
     return n - -(-PERCENT * n // 100)
 
 
-def breaks(n: int) -> int:
-    """Most neighbouring combinations that an alike set can lack.
+def breaks(n: int, rare: int) -> int:
+    """Most neighbouring combinations that an alike set can lack, if it also
+    lacks the ``rare`` hashes that aren't combined.
 
     A lacking hash breaks COMBINED of them, an additional one of the other set
     one fewer. Both sets differ in at most (100 - PERCENT) / PERCENT * n.
     """
-    return (COMBINED - 1) * ((100 - PERCENT) * n // PERCENT) + misses(n)
+    return (COMBINED - 1) * ((100 - PERCENT) * n // PERCENT - rare) + misses(n) - rare
+
+
+def enough(common: str, n: str, m: str) -> str:
+    """SQL: whether ``common`` equal hashes make sets of ``n`` and ``m`` alike."""
+    return f"{100 + PERCENT} * ({common}) >= {PERCENT} * ({n} + {m})"
 
 
 def ordered_sets(docs: DataFrame, output: str, row) -> DataFrame:
@@ -91,7 +100,7 @@ def combinations(frequent: np.ndarray, n: int) -> np.ndarray:
     """Hashes of neighbouring frequent hashes, as many as the guarantee needs
     for a set of ``n``."""
     padded = np.concatenate([frequent, np.zeros(COMBINED - 1, np.uint64)])
-    return stretches(padded[:breaks(n) + COMBINED], COMBINED).view(np.int64)
+    return stretches(padded[:breaks(n, n - len(frequent)) + COMBINED], COMBINED).view(np.int64)
 
 
 def among(hashes: np.ndarray, ordered: np.ndarray) -> np.ndarray:
@@ -110,8 +119,12 @@ def frequent_hashes(sets: DataFrame) -> np.ndarray:
 
 
 def prefix_keys(docs: DataFrame, sets: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """Index keys (key, doc_id, n) of documents, from their first hashes, or from
-    the whole text where these hold too few rare ones."""
+    """Index keys (key, doc_id, n, rare) of documents, from their first hashes, or
+    from the whole text where these hold too few rare ones.
+
+    ``rare`` counts the hashes that alike documents lack if they share no other
+    kind of key: all rare ones for combinations, none for single hashes.
+    """
     def from_first():
         def block(ids, sizes, first):
             out = []
@@ -124,16 +137,18 @@ def prefix_keys(docs: DataFrame, sets: DataFrame, frequent: np.ndarray) -> DataF
 
     def from_set(doc_id, s):
         often = among(s, frequent)
-        rare = s[~often][:misses(len(s)) + 1].view(np.int64)
-        if len(rare) <= misses(len(s)):
-            rare = np.concatenate([rare, combinations(s[often], len(s))])
-        return doc_id, len(s), rare
-    schema = "doc_id long, n long, keys array<long>"
-    short = written(map_blocks(sets, ["doc_id", "n", "first"], schema, from_first), "prefixes")
+        rare = s[~often]
+        return (doc_id, len(s), len(rare), rare[:misses(len(s)) + 1].view(np.int64),
+                combinations(s[often], len(s)) if len(rare) <= misses(len(s)) else [])
+    short = written(map_blocks(sets, ["doc_id", "n", "first"], "doc_id long, n long, keys array<long>",
+                               from_first), "prefixes")
     poor = short.filter("keys is null").select("doc_id")
-    long = ordered_sets(docs.join(poor, "doc_id").distinct(), schema, from_set)
-    return short.filter("keys is not null").union(written(long, "long_prefixes")).select(
-        F.explode("keys").alias("key"), "doc_id", "n")
+    long = written(ordered_sets(
+        docs.join(poor, "doc_id").distinct(),
+        "doc_id long, n long, rare long, keys array<long>, combined array<long>", from_set), "long_prefixes")
+    single = short.filter("keys is not null").union(long.select("doc_id", "n", "keys"))
+    return single.select(F.explode("keys").alias("key"), "doc_id", "n", F.lit(0).cast("long").alias("rare")).union(
+        long.select(F.explode("combined"), "doc_id", "n", "rare"))
 
 
 def shared(keys: DataFrame) -> DataFrame:
@@ -184,19 +199,6 @@ def alike(pairs: DataFrame, first: DataFrame, docs: DataFrame) -> DataFrame:
                     "a long, b long, linked boolean", lambda: compare).filter("linked").select("a", "b")
 
 
-def neighbour_pairs(buckets: DataFrame, nearest: int, farthest: int) -> DataFrame:
-    """Pairs of different groups that lie ``nearest`` to ``farthest`` places
-    apart in a bucket's order by size, if their sizes allow a link."""
-    order = Window.partitionBy("key").orderBy("n", "doc_id")
-    before = F.collect_list(F.struct(F.col("doc_id").alias("b"), F.col("n").alias("m"),
-                                     F.col("component").alias("other"))).over(
-        order.rowsBetween(-farthest, -nearest))
-    return (buckets.select(F.col("doc_id").alias("a"), "n", "component", before.alias("before"))
-            .select("a", "n", "component", F.explode("before").alias("p"))
-            .filter(f"component != p.other and 100 * p.m >= {PERCENT} * n")
-            .select("a", "p.b").distinct())
-
-
 def leader_pairs(buckets: DataFrame) -> DataFrame:
     """Each document with the most central one of each of its buckets.
 
@@ -208,33 +210,43 @@ def leader_pairs(buckets: DataFrame) -> DataFrame:
     central = written(buckets.join(written(sizes, "bucket_sizes"), "key").groupBy("doc_id").agg(
         F.sum("docs").alias("weight")), "centrality")
     leaders = buckets.join(central, "doc_id").groupBy("key").agg(
-        F.max_by("doc_id", "weight").alias("b"), F.max_by("n", "weight").alias("m"))
+        F.max_by(F.struct(F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("rare").alias("b_rare")),
+                 F.struct("weight", "doc_id")).alias("leader")).select("key", "leader.*")
     return (buckets.join(written(leaders, "leaders"), "key")
-            .filter(f"doc_id != b and 100 * least(m, n) >= {PERCENT} * greatest(m, n)")
+            .filter("doc_id != b and " + enough("least(n - rare, m - b_rare)", "n", "m"))
             .select(F.col("doc_id").alias("a"), "b").distinct())
 
 
+def other_pairs(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """All pairs that may be alike and lie in one bucket, but in different groups.
+
+    One of both is always outside the bucket's largest group. Larger documents
+    look up the sizes that can be like them, so that others aren't even met.
+    """
+    placed = written(buckets.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+                     .withColumn("component", F.coalesce("component", "doc_id")), "placed")
+    largest = (placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("docs"))
+               .groupBy("key").agg(F.max_by("component", F.struct("docs", "component")).alias("largest"),
+                                   F.count(F.lit(1)).alias("groups"))
+               .filter("groups > 1").select("key", "largest"))
+    still = written(placed.join(written(largest, "largest_groups"), "key")
+                    .withColumn("outside", F.expr("component != largest")).drop("largest"), "open_buckets")
+    smaller = still.filter(enough("n - rare", "n", "n")).select(
+        "key", F.col("n").alias("m"), F.col("doc_id").alias("b"), F.col("rare").alias("b_rare"),
+        F.col("component").alias("b_component"), F.col("outside").alias("b_outside"))
+    sizes = written(smaller.select("key", "m").distinct(), "bucket_doc_sizes")
+    larger = written(still.join(sizes, "key").filter("m <= n and " + enough("least(n - rare, m)", "n", "m")), "larger")
+    met = [larger.filter("outside").join(smaller, ["key", "m"]),
+           larger.filter("not outside").join(smaller.filter("b_outside"), ["key", "m"])]
+    return (met[0].union(met[1]).filter("component != b_component and " + enough("m - b_rare", "n", "m"))
+            .select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct())
+
+
 def links(buckets: DataFrame, first: DataFrame, docs: DataFrame) -> DataFrame:
-    """(id, component) of documents linked through any bucket (key, doc_id, n)."""
-    pairs, groups, nearest, farthest = leader_pairs(buckets), None, 1, NEIGHBOURS
-    while True:
-        new = written(alike(pairs, first, docs), "links")
-        if groups is None:
-            groups = connected(new)
-        elif not new.isEmpty():
-            groups = connected(groups.toDF("a", "b").union(new))
-        # Buckets that still hold different groups stay open.
-        placed = (buckets.select("key", "doc_id", "n")
-                  .join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-                  .withColumn("component", F.coalesce("component", "doc_id")))
-        still = (placed.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.min("component").alias("low"),
-                                           F.max("component").alias("high"))
-                 .filter((F.col("size") > nearest) & (F.col("low") != F.col("high"))).select("key"))
-        buckets = written(placed.join(written(still, "open_keys"), "key"), "open_buckets")
-        if buckets.isEmpty():
-            return groups
-        pairs = neighbour_pairs(buckets, nearest, farthest)
-        nearest, farthest = farthest + 1, farthest * 4
+    """(id, component) of documents linked through any bucket (key, doc_id, n, rare)."""
+    groups = connected(written(alike(leader_pairs(buckets), first, docs), "links"))
+    new = written(alike(other_pairs(buckets, groups), first, docs), "links")
+    return groups if new.isEmpty() else connected(groups.toDF("a", "b").union(new))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -248,7 +260,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     one_each = written(filled.join(same.select(F.col("same_as").alias("doc_id")), "doc_id", "left_semi")
                        .dropDuplicates(["doc_id"]), "distinct_sets")
     keys = prefix_keys(docs, one_each, frequent_hashes(one_each))
-    buckets = written(shared(keys).select("key", "doc_id", "n"), "buckets")
+    buckets = written(shared(keys).select("key", "doc_id", "n", "rare"), "buckets")
     groups = links(buckets, one_each.select("doc_id", "n", "first"), docs)
     return (base.select("doc_id", "n", "low", "high").join(same, ["n", "low", "high"], "left")
             .join(groups.withColumnRenamed("id", "same_as"), "same_as", "left")

@@ -89,11 +89,10 @@ def test_repeated_bytes(docs, texts, shard_bytes, monkeypatch):
         assert tuple(got[i]) == (i, len(raw), sum(gone), spans, hashlib.sha256(kept).hexdigest())
 
 
-@pytest.mark.parametrize("frequent, neighbours", [(10, 10), (1, 1)])
-def test_near_duplicates(docs, texts, frequent, neighbours, monkeypatch):
-    # Low settings send most documents through combinations and later passes.
+@pytest.mark.parametrize("frequent", [10, 3, 1])
+def test_near_duplicates(docs, texts, frequent, monkeypatch):
+    # Low settings send most documents through combinations.
     monkeypatch.setattr(near_duplicates, "FREQUENT", frequent)
-    monkeypatch.setattr(near_duplicates, "NEIGHBOURS", neighbours)
     sets = []
     for t in texts:
         w = t.encode().lower().split()
