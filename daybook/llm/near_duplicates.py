@@ -46,7 +46,7 @@ SHINGLE = 4
 PERCENT = 85
 COMBINED = 3
 FREQUENT = 10  # more documents than this make a hash frequent
-MOST_FREQUENT = 100_000  # hashes treated so; bounds what each task is sent
+MOST_FREQUENT = 100_000  # hashes treated so, of each of two counts; bounds what each task is sent
 
 
 def misses(n: int) -> int:
@@ -110,12 +110,34 @@ def among(hashes: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     return ordered[np.minimum(np.searchsorted(ordered, hashes), len(ordered) - 1)] == hashes
 
 
-def frequent_hashes(sets: DataFrame) -> np.ndarray:
-    """The most frequent of the sets' first hashes, ascending; at most MOST_FREQUENT."""
-    first = F.slice("first", 1, (F.size("first") / 2).cast("int"))
-    top = (sets.select(F.explode(first).alias("key")).groupBy("key").count()
+def most_frequent(hashes: DataFrame) -> np.ndarray:
+    """The hashes that most rows of an array column have, at most MOST_FREQUENT."""
+    top = (hashes.select(F.explode(hashes.columns[0]).alias("key")).groupBy("key").count()
            .filter(F.col("count") > FREQUENT).orderBy(F.desc("count"), "key").limit(MOST_FREQUENT))
-    return np.sort(np.array([r.key for r in top.select("key").collect()], np.int64).view(np.uint64))
+    return np.array([r.key for r in top.select("key").collect()], np.int64).view(np.uint64)
+
+
+def first_keys(sets: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """doc_id, n and the prefix of rare hashes, null where the first hashes have too few."""
+    def block(ids, sizes, first):
+        out = []
+        for i, n, f in zip(ids, sizes, first):
+            f = np.array(f, np.int64)
+            rare = f[~among(f.view(np.uint64), frequent)][:misses(n) + 1]
+            out.append((i, n, rare if len(rare) > misses(n) else None))
+        return list(zip(*out))
+    return written(map_blocks(sets, ["doc_id", "n", "first"], "doc_id long, n long, keys array<long>",
+                              lambda: block), "prefixes")
+
+
+def frequent_hashes(docs: DataFrame, sets: DataFrame) -> np.ndarray:
+    """Frequent hashes, ascending: of all documents' first hashes, then of the
+    whole sets of documents whose first hashes are mostly frequent."""
+    often = np.unique(most_frequent(sets.select("first")))
+    poor = first_keys(sets, often).filter("keys is null").select("doc_id")
+    whole = ordered_sets(docs.join(poor, "doc_id").distinct(), "hashes array<long>",
+                         lambda i, s: (s.view(np.int64),))
+    return np.union1d(often, most_frequent(whole))
 
 
 def prefix_keys(docs: DataFrame, sets: DataFrame, frequent: np.ndarray) -> DataFrame:
@@ -125,23 +147,12 @@ def prefix_keys(docs: DataFrame, sets: DataFrame, frequent: np.ndarray) -> DataF
     ``rare`` counts the hashes that alike documents lack if they share no other
     kind of key: all rare ones for combinations, none for single hashes.
     """
-    def from_first():
-        def block(ids, sizes, first):
-            out = []
-            for i, n, f in zip(ids, sizes, first):
-                f = np.array(f, np.int64)
-                rare = f[~among(f.view(np.uint64), frequent)][:misses(n) + 1]
-                out.append((i, n, rare if len(rare) > misses(n) else None))
-            return list(zip(*out))
-        return block
-
     def from_set(doc_id, s):
         often = among(s, frequent)
         rare = s[~often]
         return (doc_id, len(s), len(rare), rare[:misses(len(s)) + 1].view(np.int64),
                 combinations(s[often], len(s)) if len(rare) <= misses(len(s)) else [])
-    short = written(map_blocks(sets, ["doc_id", "n", "first"], "doc_id long, n long, keys array<long>",
-                               from_first), "prefixes")
+    short = first_keys(sets, frequent)
     poor = short.filter("keys is null").select("doc_id")
     long = written(ordered_sets(
         docs.join(poor, "doc_id").distinct(),
@@ -259,7 +270,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     same = filled.groupBy("n", "low", "high").agg(F.min("doc_id").alias("same_as"))
     one_each = written(filled.join(same.select(F.col("same_as").alias("doc_id")), "doc_id", "left_semi")
                        .dropDuplicates(["doc_id"]), "distinct_sets")
-    keys = prefix_keys(docs, one_each, frequent_hashes(one_each))
+    keys = prefix_keys(docs, one_each, frequent_hashes(docs, one_each))
     buckets = written(shared(keys).select("key", "doc_id", "n", "rare"), "buckets")
     groups = links(buckets, one_each.select("doc_id", "n", "first"), docs)
     return (base.select("doc_id", "n", "low", "high").join(same, ["n", "low", "high"], "left")
