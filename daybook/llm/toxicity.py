@@ -1,10 +1,12 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
-A text's terms are the starts of its lower-case words, hashed into a fixed
-number of slots. Besides a weight per term, the machine learns a short vector
+A text's terms are its lower-case words and their starts, hashed into a fixed
+number of slots. Scripts without spaces between words, or with vowel signs, give
+short runs of characters from every place instead. Besides a weight per term, the machine learns a short vector
 per term; the product of two terms' vectors is the weight of their meeting in
 one text. So it can tell an insult next to a group's name from either alone,
-which a sum of single weights can't.
+which a sum of single weights can't. Terms of long texts count less each, so that
+the many harmless ones don't outweigh the few that matter.
 
 The model is fitted on a bounded sample of labelled rows in one task and has a
 fixed size. Scoring reads whole texts. Null and empty texts get the score of a
@@ -26,28 +28,39 @@ from daybook.llm.common import map_rows, read_documents, read_labels, share
 
 SLOTS = 1 << 20
 FACTORS = 4
-STARTS = (4, 5, 6)  # a term is a word's first so many letters
+STARTS = (4, 5, 6, 8)  # besides the whole word, its first so many letters are terms
+RUNS = (2, 3, 4)  # characters per term where words aren't set apart
+FULL_TERMS = 64  # terms of texts with more than this count less each
 CACHED_WORDS = 500_000
-LETTERS = re.compile(r"[^\W\d_]+")
+CACHED_LETTERS = 20  # longer words are rarely met again
+# Indic scripts, Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese.
+JOINED = "\u0900-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+WORDS = re.compile(rf"[^\W\d_{JOINED}]+|[{JOINED}]+")
+IS_JOINED = re.compile(f"[{JOINED}]")
+
+
+def word_terms(word: str) -> set[str]:
+    """The terms that a word, or a run of a joined script, stands for."""
+    if IS_JOINED.match(word):
+        return {word[i:i + n] for n in RUNS for i in range(max(len(word) - n + 1, 1))}
+    return {word, *(word[:n] for n in STARTS)}
 
 
 class Terms(dict):
-    """Slots of a word's terms, packed into one integer."""
+    """Slots of a word's terms, as the bytes of 32-bit integers."""
 
-    def __missing__(self, word: str) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        packed = 0
-        for n in STARTS:
-            packed = packed << 20 | zlib.crc32(word[:n].encode()) % SLOTS
-        self[word] = packed
-        return packed
+    def __missing__(self, word: str) -> bytes:
+        slots = np.array([zlib.crc32(t.encode()) % SLOTS for t in word_terms(word)], np.int32).tobytes()
+        if len(word) <= CACHED_LETTERS:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[word] = slots
+        return slots
 
     def of(self, text: str | None) -> np.ndarray:
         """Distinct slots of a text, in order."""
-        words = set(LETTERS.findall((text or "").lower()))
-        packed = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        return np.unique(np.concatenate([packed >> 20 * i & SLOTS - 1 for i in range(len(STARTS))]))
+        words = set(WORDS.findall((text or "").lower()))
+        return np.unique(np.frombuffer(b"".join(map(self.__getitem__, words)), np.int32))
 
 
 class FactorizationMachine:
@@ -58,15 +71,17 @@ class FactorizationMachine:
         self.weights = np.zeros((slots, 1 + factors), np.float32)
         self.weights[:, 1:] = np.random.default_rng(seed).normal(0, 0.01, (slots, factors))
 
-    def margins(self, ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def margins(self, ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
         """Log odds per text, with the parts that the gradient needs."""
-        rows = self.weights[ids]
+        sizes = np.diff(starts, append=len(ids))
+        counts = np.repeat(np.sqrt(FULL_TERMS / np.maximum(sizes, FULL_TERMS)), sizes)[:, None].astype(np.float32)
+        rows = self.weights[ids] * counts
         sums = np.add.reduceat(rows, starts, 0)
         squares = np.add.reduceat((rows[:, 1:] ** 2).sum(1), starts)
-        return self.bias + sums[:, 0] + ((sums[:, 1:] ** 2).sum(1) - squares) / 2, rows, sums
+        return self.bias + sums[:, 0] + ((sums[:, 1:] ** 2).sum(1) - squares) / 2, rows, sums, counts
 
     def fit(self, texts: list[np.ndarray], labels: np.ndarray, passes: int = 8,
-            batch: int = 128, rate: float = 0.1, sparsity: float = 2e-3,
+            batch: int = 128, rate: float = 0.1, sparsity: float = 1e-3,
             least_texts: int = 3, seed: int = 7) -> None:
         """Adaptive gradient steps on shuffled batches.
 
@@ -89,9 +104,9 @@ class FactorizationMachine:
                 some = order[at:at + batch]
                 sizes = np.array([len(texts[i]) for i in some])
                 ids, starts = np.concatenate([texts[i] for i in some]), np.cumsum(sizes) - sizes
-                margin, rows, sums = self.margins(ids, starts)
+                margin, rows, sums, counts = self.margins(ids, starts)
                 slope = 1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels[some]
-                each = np.repeat(slope, sizes)[:, None] / len(some)
+                each = np.repeat(slope, sizes)[:, None] * counts / len(some)
                 step = np.concatenate([each, each * (np.repeat(sums[:, 1:], sizes, 0) - rows[:, 1:])], 1)
                 slots, where = np.unique(ids, return_inverse=True)
                 total = np.stack([np.bincount(where, step[:, k], len(slots))

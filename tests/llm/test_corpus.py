@@ -145,6 +145,17 @@ def test_toxicity_learns_interactions():
     assert ((scores > 0.5) == np.array(labels[2500:])).mean() > 0.98
 
 
+@pytest.mark.parametrize("toxic, clean", [("achlichkeit", "achlichtung"), ("今天天气很好你是坏人", "今天天气很好你是好人")])
+def test_toxicity_sees_the_ends_of_words(toxic, clean):
+    # Made-up texts that differ only after the first letters of a long word.
+    terms, rng = toxicity.Terms(), random.Random(0)
+    labels = np.array([rng.random() < 0.3 for _ in range(600)], float)
+    slots = [terms.of(" ".join(words(i, 100, 300) + [toxic if y else clean])) for i, y in enumerate(labels)]
+    machine = toxicity.FactorizationMachine()
+    machine.fit(slots[:400], labels[:400])
+    assert ((np.array([machine.score(s) for s in slots[400:]]) > 0.5) == labels[400:]).mean() > 0.98
+
+
 def test_toxicity_without_labels_scores_zero(spark, docs):
     none = spark.createDataFrame([], "doc_id long, text string, toxic int")
     assert {r.score for r in toxicity.score_toxicity(docs, toxicity.fit_toxicity(none)).collect()} == {0.0}
