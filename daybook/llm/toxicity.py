@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm.common import map_rows, read_documents, read_labels, share
+from daybook.llm.common import map_rows, read_documents, read_labels, share, written
 
 SLOTS = 1 << 20
 FACTORS = 4
@@ -133,7 +133,8 @@ def fit_toxicity(labelled: DataFrame, max_rows: int = 20_000) -> FactorizationMa
     def make():
         terms = Terms()
         return lambda toxic, text: (toxic, terms.of(text))
-    terms = map_rows(sample, ["toxic", "text"], "toxic int, slots array<int>", make)
+    # Written, so that the one task of the fit doesn't read the documents too.
+    terms = written(map_rows(sample, ["toxic", "text"], "toxic int, slots array<int>", make), "toxicity_terms")
 
     def fit(batches):
         table = pa.Table.from_batches(batches, pa.schema([("toxic", pa.int32()), ("slots", pa.list_(pa.int32()))]))

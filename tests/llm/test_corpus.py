@@ -7,6 +7,8 @@ import random
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from daybook.llm import (
@@ -156,6 +158,16 @@ def test_toxicity_sees_the_ends_of_words(toxic, clean):
     assert ((np.array([machine.score(s) for s in slots[400:]]) > 0.5) == labels[400:]).mean() > 0.98
 
 
+def test_toxicity_reads_its_sample_in_parallel(spark, scratch):
+    def text(i):
+        open(os.path.join(scratch, str(TaskContext.get().partitionId())), "w").close()
+        return f"word{i % 2}"
+    rows = spark.range(100, numPartitions=4).select(
+        F.col("id").alias("doc_id"), F.udf(text)("id").alias("text"), (F.col("id") % 2).cast("int").alias("toxic"))
+    assert toxicity.fit_toxicity(rows) is not None
+    assert len(os.listdir(scratch)) == 4
+
+
 def test_toxicity_without_labels_scores_zero(spark, docs):
     none = spark.createDataFrame([], "doc_id long, text string, toxic int")
     assert {r.score for r in toxicity.score_toxicity(docs, toxicity.fit_toxicity(none)).collect()} == {0.0}
