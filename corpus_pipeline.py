@@ -33,7 +33,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def keep_one_of_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group."""
-    groups = near_duplicates.near_duplicates(docs)
+    groups = near_duplicates.near_duplicates(docs, shingle=5, percent=80)
     return docs.join(groups.filter("component_id < doc_id").select("doc_id"), "doc_id", "left_anti")
 
 

@@ -1,6 +1,6 @@
-"""Groups documents whose word n-grams have a Jaccard likeness of 0.85 or more.
+"""Groups documents whose word n-grams have a Jaccard likeness of a given percentage.
 
-Each text becomes its set of SHINGLE-word hashes in ascending order. Equal sets
+Each text becomes its set of n-gram hashes in ascending order. Equal sets
 are one group from the start, and only one document of each goes on. The rest
 is an exact join with prefixes of these ordered sets:
 
@@ -25,13 +25,15 @@ then still holds several groups, all documents outside its largest group are
 compared with those of other groups. So no link between groups is lost, and
 families of copies don't give all their pairs.
 
-Texts with fewer than SHINGLE words have one hash for all their words. Null and
+Texts with fewer words than an n-gram have one hash for all their words. Null and
 empty texts have none and are linked with nothing. Documents need unique ids;
 repeated rows count as one, and rows without an id are groups of their own.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -42,34 +44,36 @@ from daybook.llm.rolling import WordHashes, scrambled, stretches
 from daybook.operators.identity import connected
 from daybook.session import work_dir
 
-SHINGLE = 4
-PERCENT = 85
 COMBINED = 3
 FREQUENT = 10  # more documents than this make a hash frequent
 MOST_FREQUENT = 100_000  # hashes treated so, of each of two counts; bounds what each task is sent
 
 
-def misses(n: int) -> int:
-    """Most hashes of a set of ``n`` that an alike set can lack."""
-    return n - -(-PERCENT * n // 100)
-
+class Likeness(NamedTuple):
+    """When documents are alike: by n-grams of ``shingle`` words, of which they
+    share at least ``percent`` of all that either has."""
+    shingle: int = 4
+    percent: int = 85
 
-def breaks(n: int, rare: int) -> int:
-    """Most neighbouring combinations that an alike set can lack, if it also
-    lacks the ``rare`` hashes that aren't combined.
+    def misses(self, n: int) -> int:
+        """Most hashes of a set of ``n`` that an alike set can lack."""
+        return n - -(-self.percent * n // 100)
 
-    A lacking hash breaks COMBINED of them, an additional one of the other set
-    one fewer. Both sets differ in at most (100 - PERCENT) / PERCENT * n.
-    """
-    return (COMBINED - 1) * ((100 - PERCENT) * n // PERCENT - rare) + misses(n) - rare
+    def breaks(self, n: int, rare: int) -> int:
+        """Most neighbouring combinations that an alike set can lack, if it also
+        lacks the ``rare`` hashes that aren't combined.
 
+        A lacking hash breaks COMBINED of them, an additional one of the other set
+        one fewer. Both sets differ in at most (100 - percent) / percent * n.
+        """
+        return (COMBINED - 1) * ((100 - self.percent) * n // self.percent - rare) + self.misses(n) - rare
 
-def enough(common: str, n: str, m: str) -> str:
-    """SQL: whether ``common`` equal hashes make sets of ``n`` and ``m`` alike."""
-    return f"{100 + PERCENT} * ({common}) >= {PERCENT} * ({n} + {m})"
+    def enough(self, common: str, n: str, m: str) -> str:
+        """SQL: whether ``common`` equal hashes make sets of ``n`` and ``m`` alike."""
+        return f"{100 + self.percent} * ({common}) >= {self.percent} * ({n} + {m})"
 
 
-def ordered_sets(docs: DataFrame, output: str, row) -> DataFrame:
+def ordered_sets(docs: DataFrame, like: Likeness, output: str, row) -> DataFrame:
     """``output`` columns from ``row(doc_id, set)`` of each document, where the
     set is an ascending array of unsigned hashes."""
     def make():
@@ -78,9 +82,9 @@ def ordered_sets(docs: DataFrame, output: str, row) -> DataFrame:
         def block(ids, texts):
             lowered = [(t or "").encode().lower().decode() for t in texts]
             flat, sizes = hashes.flat(lowered)
-            grams, end, out = stretches(flat, SHINGLE), 0, []
+            grams, end, out = stretches(flat, like.shingle), 0, []
             for doc_id, text, n in zip(ids, lowered, sizes.tolist()):
-                found = grams[end:end + n - SHINGLE + 1] if n >= SHINGLE else np.array(
+                found = grams[end:end + n - like.shingle + 1] if n >= like.shingle else np.array(
                     [xxhash.xxh3_64_intdigest(b" ".join(text.encode().split()))] * (n > 0), np.uint64)
                 out.append(row(doc_id, np.unique(found)))
                 end += n
@@ -89,18 +93,18 @@ def ordered_sets(docs: DataFrame, output: str, row) -> DataFrame:
     return map_blocks(docs, ["doc_id", "text"], output, make)
 
 
-def summary(doc_id: int, s: np.ndarray) -> tuple:
+def summary(doc_id: int, s: np.ndarray, like: Likeness) -> tuple:
     """Size, digest and first hashes of a set, twice as many as mostly needed."""
     digest = [int(x.sum().view(np.int64)) if len(s) else 0
               for x in (scrambled(s), scrambled(s + np.uint64(1)))]
-    return doc_id, len(s), *digest, s[:2 * misses(len(s)) + 2].view(np.int64)
+    return doc_id, len(s), *digest, s[:2 * like.misses(len(s)) + 2].view(np.int64)
 
 
-def combinations(frequent: np.ndarray, n: int) -> np.ndarray:
+def combinations(frequent: np.ndarray, n: int, like: Likeness) -> np.ndarray:
     """Hashes of neighbouring frequent hashes, as many as the guarantee needs
     for a set of ``n``."""
     padded = np.concatenate([frequent, np.zeros(COMBINED - 1, np.uint64)])
-    return stretches(padded[:breaks(n, n - len(frequent)) + COMBINED], COMBINED).view(np.int64)
+    return stretches(padded[:like.breaks(n, n - len(frequent)) + COMBINED], COMBINED).view(np.int64)
 
 
 def among(hashes: np.ndarray, ordered: np.ndarray) -> np.ndarray:
@@ -117,30 +121,30 @@ def most_frequent(hashes: DataFrame) -> np.ndarray:
     return np.array([r.key for r in top.select("key").collect()], np.int64).view(np.uint64)
 
 
-def first_keys(sets: DataFrame, frequent: np.ndarray) -> DataFrame:
+def first_keys(sets: DataFrame, frequent: np.ndarray, like: Likeness) -> DataFrame:
     """doc_id, n and the prefix of rare hashes, null where the first hashes have too few."""
     def block(ids, sizes, first):
         out = []
         for i, n, f in zip(ids, sizes, first):
             f = np.array(f, np.int64)
-            rare = f[~among(f.view(np.uint64), frequent)][:misses(n) + 1]
-            out.append((i, n, rare if len(rare) > misses(n) else None))
+            rare = f[~among(f.view(np.uint64), frequent)][:like.misses(n) + 1]
+            out.append((i, n, rare if len(rare) > like.misses(n) else None))
         return list(zip(*out))
     return written(map_blocks(sets, ["doc_id", "n", "first"], "doc_id long, n long, keys array<long>",
                               lambda: block), "prefixes")
 
 
-def frequent_hashes(docs: DataFrame, sets: DataFrame) -> np.ndarray:
+def frequent_hashes(docs: DataFrame, sets: DataFrame, like: Likeness) -> np.ndarray:
     """Frequent hashes, ascending: of all documents' first hashes, then of the
     whole sets of documents whose first hashes are mostly frequent."""
     often = np.unique(most_frequent(sets.select("first")))
-    poor = first_keys(sets, often).filter("keys is null").select("doc_id")
-    whole = ordered_sets(docs.join(poor, "doc_id").distinct(), "hashes array<long>",
+    poor = first_keys(sets, often, like).filter("keys is null").select("doc_id")
+    whole = ordered_sets(docs.join(poor, "doc_id").distinct(), like, "hashes array<long>",
                          lambda i, s: (s.view(np.int64),))
     return np.union1d(often, most_frequent(whole))
 
 
-def prefix_keys(docs: DataFrame, sets: DataFrame, frequent: np.ndarray) -> DataFrame:
+def prefix_keys(docs: DataFrame, sets: DataFrame, frequent: np.ndarray, like: Likeness) -> DataFrame:
     """Index keys (key, doc_id, n, rare) of documents, from their first hashes, or
     from the whole text where these hold too few rare ones.
 
@@ -150,12 +154,12 @@ def prefix_keys(docs: DataFrame, sets: DataFrame, frequent: np.ndarray) -> DataF
     def from_set(doc_id, s):
         often = among(s, frequent)
         rare = s[~often]
-        return (doc_id, len(s), len(rare), rare[:misses(len(s)) + 1].view(np.int64),
-                combinations(s[often], len(s)) if len(rare) <= misses(len(s)) else [])
-    short = first_keys(sets, frequent)
+        return (doc_id, len(s), len(rare), rare[:like.misses(len(s)) + 1].view(np.int64),
+                combinations(s[often], len(s), like) if len(rare) <= like.misses(len(s)) else [])
+    short = first_keys(sets, frequent, like)
     poor = short.filter("keys is null").select("doc_id")
     long = written(ordered_sets(
-        docs.join(poor, "doc_id").distinct(),
+        docs.join(poor, "doc_id").distinct(), like,
         "doc_id long, n long, rare long, keys array<long>, combined array<long>", from_set), "long_prefixes")
     single = short.filter("keys is not null").union(long.select("doc_id", "n", "keys"))
     return single.select(F.explode("keys").alias("key"), "doc_id", "n", F.lit(0).cast("long").alias("rare")).union(
@@ -177,40 +181,40 @@ def with_both(pairs: DataFrame, sets: DataFrame, columns: list[str]) -> DataFram
     return pairs
 
 
-def may_be_alike(first_a, n: int, first_b, m: int) -> bool:
+def may_be_alike(like: Likeness, first_a, n: int, first_b, m: int) -> bool:
     """Whether sets of ``n`` and ``m`` hashes can be alike, from the first ones.
 
     Up to the place where one of them ends, both are known in full. Alike sets
-    differ in at most (100 - PERCENT) / (100 + PERCENT) of their joint size.
+    differ in at most (100 - percent) / (100 + percent) of their joint size.
     """
     x, y = np.array(first_a, np.int64).view(np.uint64), np.array(first_b, np.int64).view(np.uint64)
     ends = [s[-1] for s, size in ((x, n), (y, m)) if len(s) < size]
     if ends:
         x, y = (s[:np.searchsorted(s, min(ends), "right")] for s in (x, y))
     differ = len(x) + len(y) - 2 * len(np.intersect1d(x, y, assume_unique=True))
-    return (100 + PERCENT) * differ <= (100 - PERCENT) * (n + m)
+    return (100 + like.percent) * differ <= (100 - like.percent) * (n + m)
 
 
-def alike(pairs: DataFrame, first: DataFrame, docs: DataFrame) -> DataFrame:
+def alike(pairs: DataFrame, first: DataFrame, docs: DataFrame, like: Likeness) -> DataFrame:
     """The pairs (a, b) whose whole sets are alike. Most others are recognised by
     their first hashes (doc_id, n, first); only the rest needs whole texts."""
     likely = written(map_rows(
         with_both(pairs, first, ["n", "first"]), ["a", "b", "a_first", "a_n", "b_first", "b_n"],
-        "a long, b long, likely boolean", lambda: lambda a, b, *sides: (a, b, may_be_alike(*sides)))
+        "a long, b long, likely boolean", lambda: lambda a, b, *sides: (a, b, may_be_alike(like, *sides)))
         .filter("likely").select("a", "b"), "likely_pairs")
     named = written(likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired")
-    sets = written(ordered_sets(docs.join(named, "doc_id").distinct(), "doc_id long, hashes binary",
+    sets = written(ordered_sets(docs.join(named, "doc_id").distinct(), like, "doc_id long, hashes binary",
                                 lambda i, s: (i, s.tobytes())), "whole_sets")
 
     def compare(a, b, x, y):
         x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
         common = len(np.intersect1d(x, y, assume_unique=True))
-        return a, b, 100 * common >= PERCENT * (len(x) + len(y) - common)
+        return a, b, 100 * common >= like.percent * (len(x) + len(y) - common)
     return map_rows(with_both(likely, sets, ["hashes"]), ["a", "b", "a_hashes", "b_hashes"],
                     "a long, b long, linked boolean", lambda: compare).filter("linked").select("a", "b")
 
 
-def leader_pairs(buckets: DataFrame) -> DataFrame:
+def leader_pairs(buckets: DataFrame, like: Likeness) -> DataFrame:
     """Each document with the most central one of each of its buckets.
 
     That is the document whose keys most others have. In a family of copies that
@@ -224,11 +228,11 @@ def leader_pairs(buckets: DataFrame) -> DataFrame:
         F.max_by(F.struct(F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("rare").alias("b_rare")),
                  F.struct("weight", "doc_id")).alias("leader")).select("key", "leader.*")
     return (buckets.join(written(leaders, "leaders"), "key")
-            .filter("doc_id != b and " + enough("least(n - rare, m - b_rare)", "n", "m"))
+            .filter("doc_id != b and " + like.enough("least(n - rare, m - b_rare)", "n", "m"))
             .select(F.col("doc_id").alias("a"), "b").distinct())
 
 
-def other_pairs(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+def other_pairs(buckets: DataFrame, groups: DataFrame, like: Likeness) -> DataFrame:
     """All pairs that may be alike and lie in one bucket, but in different groups.
 
     One of both is always outside the bucket's largest group. Larger documents
@@ -242,37 +246,42 @@ def other_pairs(buckets: DataFrame, groups: DataFrame) -> DataFrame:
                .filter("groups > 1").select("key", "largest"))
     still = written(placed.join(written(largest, "largest_groups"), "key")
                     .withColumn("outside", F.expr("component != largest")).drop("largest"), "open_buckets")
-    smaller = still.filter(enough("n - rare", "n", "n")).select(
+    smaller = still.filter(like.enough("n - rare", "n", "n")).select(
         "key", F.col("n").alias("m"), F.col("doc_id").alias("b"), F.col("rare").alias("b_rare"),
         F.col("component").alias("b_component"), F.col("outside").alias("b_outside"))
     sizes = written(smaller.select("key", "m").distinct(), "bucket_doc_sizes")
-    larger = written(still.join(sizes, "key").filter("m <= n and " + enough("least(n - rare, m)", "n", "m")), "larger")
+    larger = written(still.join(sizes, "key").filter("m <= n and " + like.enough("least(n - rare, m)", "n", "m")), "larger")
     met = [larger.filter("outside").join(smaller, ["key", "m"]),
            larger.filter("not outside").join(smaller.filter("b_outside"), ["key", "m"])]
-    return (met[0].union(met[1]).filter("component != b_component and " + enough("m - b_rare", "n", "m"))
+    return (met[0].union(met[1]).filter("component != b_component and " + like.enough("m - b_rare", "n", "m"))
             .select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct())
 
 
-def links(buckets: DataFrame, first: DataFrame, docs: DataFrame) -> DataFrame:
+def links(buckets: DataFrame, first: DataFrame, docs: DataFrame, like: Likeness) -> DataFrame:
     """(id, component) of documents linked through any bucket (key, doc_id, n, rare)."""
-    groups = connected(written(alike(leader_pairs(buckets), first, docs), "links"))
-    new = written(alike(other_pairs(buckets, groups), first, docs), "links")
+    groups = connected(written(alike(leader_pairs(buckets, like), first, docs, like), "links"))
+    new = written(alike(other_pairs(buckets, groups, like), first, docs, like), "links")
     return groups if new.isEmpty() else connected(groups.toDF("a", "b").union(new))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and component_id: the smallest id of its group."""
+def near_duplicates(docs: DataFrame, shingle: int = 4, percent: int = 85) -> DataFrame:
+    """doc_id, n_shingles and component_id: the smallest id of its group.
+
+    Documents are linked if they share ``percent`` of their n-grams of
+    ``shingle`` words.
+    """
+    like = Likeness(shingle, percent)
     work_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text")
-    base = written(ordered_sets(docs, "doc_id long, n long, low long, high long, first array<long>",
-                                summary), "shingle_sets")
+    base = written(ordered_sets(docs, like, "doc_id long, n long, low long, high long, first array<long>",
+                                lambda i, s: summary(i, s, like)), "shingle_sets")
     filled = base.filter("n > 0 and doc_id is not null")
     same = filled.groupBy("n", "low", "high").agg(F.min("doc_id").alias("same_as"))
     one_each = written(filled.join(same.select(F.col("same_as").alias("doc_id")), "doc_id", "left_semi")
                        .dropDuplicates(["doc_id"]), "distinct_sets")
-    keys = prefix_keys(docs, one_each, frequent_hashes(docs, one_each))
+    keys = prefix_keys(docs, one_each, frequent_hashes(docs, one_each, like), like)
     buckets = written(shared(keys).select("key", "doc_id", "n", "rare"), "buckets")
-    groups = links(buckets, one_each.select("doc_id", "n", "first"), docs)
+    groups = links(buckets, one_each.select("doc_id", "n", "first"), docs, like)
     return (base.select("doc_id", "n", "low", "high").join(same, ["n", "low", "high"], "left")
             .join(groups.withColumnRenamed("id", "same_as"), "same_as", "left")
             .select("doc_id", F.col("n").alias("n_shingles"),

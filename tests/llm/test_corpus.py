@@ -11,6 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+import corpus_pipeline
 from daybook.llm import (
     bpe,
     mixing,
@@ -91,24 +92,34 @@ def test_repeated_bytes(docs, texts, shard_bytes, monkeypatch):
         assert tuple(got[i]) == (i, len(raw), sum(gone), spans, hashlib.sha256(kept).hexdigest())
 
 
-@pytest.mark.parametrize("frequent", [10, 3, 1])
-def test_near_duplicates(docs, texts, frequent, monkeypatch):
+@pytest.mark.parametrize("frequent, shingle, percent", [(10, 4, 85), (3, 4, 85), (1, 4, 85), (10, 5, 80), (1, 5, 80)])
+def test_near_duplicates(docs, texts, frequent, shingle, percent, monkeypatch):
     # Low settings send most documents through combinations.
     monkeypatch.setattr(near_duplicates, "FREQUENT", frequent)
     sets = []
     for t in texts:
         w = t.encode().lower().split()
-        sets.append({tuple(w[i:i + 4]) for i in range(max(len(w) - 3, 1))} if w else set())
+        sets.append({tuple(w[i:i + shingle]) for i in range(max(len(w) - shingle + 1, 1))} if w else set())
     group = list(range(len(sets)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= 85 * len(a | b) and group[i] != group[j]:
+            if a and b and 100 * len(a & b) >= percent * len(a | b) and group[i] != group[j]:
                 low, high = sorted((group[i], group[j]))
                 group = [low if g == high else g for g in group]
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicates(docs).collect()}
+    found = near_duplicates.near_duplicates(docs, shingle, percent).collect()
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in found}
     assert got == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
 
 
+def test_pipeline_drops_near_copies_of_four_fifths(spark):
+    text = words(11, 200, 10 ** 6)
+    near = text.copy()
+    for at in (20, 60, 100, 140):  # 20 of 196 runs of five words change: 0.81 stay alike
+        near[at] = "changed"
+    docs = spark.createDataFrame([(1, " ".join(text), "en", 1), (2, " ".join(near), "en", 1)], DOCS)
+    assert [r.doc_id for r in corpus_pipeline.keep_one_of_group(spark, docs, "").collect()] == [1]
+
+
 def test_bpe_equals_the_tokenizer(docs, texts):
     path = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
     tokenizer, spec = Tokenizer.from_file(path), bpe.read_vocabulary(path)
