@@ -4,7 +4,8 @@ Each stage takes (spark, docs, data_dir) and works on all that the stage before
 it kept. All stages but the last return the columns of documents:
 
 1. quality rules drop documents that fail a rule;
-2. of each group of near-duplicate documents one stays, the smallest id;
+2. of each group of near-duplicate documents one stays, the smallest id, and of
+   rows that repeat an id one;
 3. passages that still occur more than once are cut from the texts;
 4. documents are repeated, or left out, so that languages and quality meet
    their target weights;
@@ -32,9 +33,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
+    """The document with the smallest id of each near-duplicate group, in one row."""
     groups = near_duplicates.near_duplicates(docs, shingle=5, percent=80)
-    return docs.join(groups.filter("component_id < doc_id").select("doc_id"), "doc_id", "left_anti")
+    kept = docs.join(groups.filter("component_id < doc_id").select("doc_id"), "doc_id", "left_anti")
+    # Rows without an id are documents of their own.
+    own = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    return kept.withColumn("own", own).dropDuplicates(["doc_id", "own"]).drop("own")
 
 
 def cut_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

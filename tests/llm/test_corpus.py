@@ -24,6 +24,7 @@ from daybook.llm import (
     url_filters,
     winnowing,
 )
+from daybook.llm.common import written
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 # An extra column that clashes with names the operators use themselves.
@@ -120,6 +121,16 @@ def test_pipeline_drops_near_copies_of_four_fifths(spark):
     assert [r.doc_id for r in corpus_pipeline.keep_one_of_group(spark, docs, "").collect()] == [1]
 
 
+def test_pipeline_keeps_one_of_repeated_rows(spark, scratch):
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    rows = [(i, " ".join(words(20 + (i or 0), 80, 10 ** 6)), "en", 1) for i in (1, 1, 2, 3, 3, 3)]
+    rows += [(None, " ".join(words(seed, 80, 10 ** 6)), "en", 1) for seed in (30, 31)]
+    docs = spark.createDataFrame(rows, DOCS)
+    for stage in (corpus_pipeline.keep_good, corpus_pipeline.keep_one_of_group, corpus_pipeline.cut_passages):
+        docs = written(stage(spark, docs, scratch), "stage")
+    assert sorted((r.doc_id or 0, r.text) for r in docs.collect()) == sorted({(i or 0, t) for i, t, *_ in rows})
+
+
 def test_bpe_equals_the_tokenizer(docs, texts):
     path = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
     tokenizer, spec = Tokenizer.from_file(path), bpe.read_vocabulary(path)
