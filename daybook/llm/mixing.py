@@ -4,7 +4,9 @@ A classifier learns domains from labelled documents and gives every document
 its domain probabilities. Rates of repetition, never negative, are then fitted
 by projected-gradient least squares, so that the expected tokens of each
 domain meet their targets. Rates start at 1, and each step moves a rate by its
-document's own probabilities, so documents change no more than needed.
+document's own probabilities, so documents change no more than needed. Steps are
+scaled by how strongly all domains respond to them, so rare domains meet their
+targets as soon as large ones.
 
 Only a few numbers per domain pass through the driver. Null and empty texts
 have no tokens and keep rate 1. If no document has a domain, all rates are 1.
@@ -93,20 +95,43 @@ def expected_tokens(shares: DataFrame, steps: list[np.ndarray], width: int) -> n
     return out
 
 
-def fit_rates(shares: DataFrame, targets: np.ndarray, tolerance: float = 0.002,
-              max_steps: int = 100) -> list[np.ndarray]:
+def responses(shares: DataFrame, width: int) -> np.ndarray:
+    """How many tokens each domain gains per unit of a step in each domain."""
+    def totals(batches):
+        total = np.zeros((width, width))
+        for b in batches:
+            p = matrix(b.column("shares"), width)
+            total += (p * b.column("n_tokens").to_numpy()[:, None]).T @ p
+        yield pa.RecordBatch.from_pydict({"cell": range(width * width), "tokens": total.ravel()},
+                                         pa.schema([("cell", pa.int32()), ("tokens", pa.float64())]))
+    found = (shares.select("n_tokens", "shares").mapInArrow(totals, "cell int, tokens double")
+             .groupBy("cell").agg(F.sum("tokens").alias("tokens")).collect())
+    out = np.zeros(width * width)
+    for r in found:
+        out[r.cell] = r.tokens
+    return out.reshape(width, width)
+
+
+def fit_rates(shares: DataFrame, targets: np.ndarray, tolerance: float = 0.002) -> list[np.ndarray]:
     """Gradient steps after which expected tokens meet ``targets``, or come as
-    near as rates of 0 or more allow. Raises if they don't settle."""
+    near as rates of 0 or more allow.
+
+    The error is the sum of the domains' squared misses, weighted by the inverse
+    of their responses. With these weights a full step never raises it, so the
+    fit ends when all targets are met or the error no longer falls.
+    """
+    response = responses(shares, len(targets))
+    size = np.sqrt(np.maximum(np.diag(response), 1e-9))
+    weights = np.linalg.pinv(response / np.outer(size, size), rcond=1e-10, hermitian=True) / np.outer(size, size)
     steps: list[np.ndarray] = []
-    scale, last = np.maximum(targets, 1.0), np.inf
-    for _ in range(max_steps):
-        miss = (expected_tokens(shares, steps, len(targets)) - targets) / scale
-        error = float(np.abs(miss).max())
-        if error < tolerance or last - error < tolerance * 1e-2:
+    last = np.inf
+    while True:
+        miss = expected_tokens(shares, steps, len(targets)) - targets
+        error = float(miss @ weights @ miss)
+        if np.abs(miss / np.maximum(targets, 1.0)).max() < tolerance or error >= last * (1 - 1e-4):
             return steps
         last = error
-        steps.append(0.8 * miss)
-    raise RuntimeError(f"rates did not settle in {max_steps} steps; largest miss {error:.3g}")
+        steps.append(weights @ miss)
 
 
 def even_targets(totals: np.ndarray, names: list[str], evenness: float = 0.3, growth: float = 1.1,

@@ -252,6 +252,15 @@ def test_mixing_meets_targets(spark):
     assert mixed["y"] / have["y"] == pytest.approx(1.1 * (have["x"] / have["y"]) ** 0.3, rel=0.03)
 
 
+def test_mixing_meets_the_target_of_a_rare_domain(spark):
+    # One document of the third domain among 4000, which the classifier is less sure of.
+    shares = [[0.98, 0.0199, 0.0001] if i % 5 else [0.03, 0.9699, 0.0001] for i in range(4000)] + [[0.2, 0.2, 0.6]]
+    table = spark.createDataFrame([(100, p) for p in shares], "n_tokens long, shares array<double>").coalesce(2)
+    targets = mixing.even_targets(mixing.expected_tokens(table, [], 3), ["x", "y", "z"])
+    steps = mixing.fit_rates(table, targets)
+    assert mixing.expected_tokens(table, steps, 3) == pytest.approx(targets, rel=0.002)
+
+
 def test_url_filters_as_of_fetch_time(spark):
     entries = spark.createDataFrame(
         [("ads", "Bad.example", "add", 10), ("ads", "bad.example", "remove", 20), ("ads", "ok.example/x", "add", 5),
