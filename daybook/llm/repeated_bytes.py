@@ -12,6 +12,9 @@ with a smaller id. The first document with a string keeps it.
    its bytes by refining ranks: 7, 14, 28, then 50 bytes. Suffixes of equal rank
    share LENGTH bytes. Where an anchor's runs go on in the next shard, its sorted
    strings are carried over and searched by halving.
+4. An anchor with more than MOST_RUNS distinct runs, such as a phrase that many
+   documents have amid different text, would be too much for one task. Its strings
+   are grouped by their whole bytes instead, over all tasks.
 
 Null and empty texts have no bytes. Rows without an id keep their text and don't
 count for others. Repeated rows are the same document.
@@ -32,6 +35,7 @@ from daybook.llm.rolling import anchored_runs, covered, scrambled, spread
 LENGTH = 50
 K = 16
 SHARD_BYTES = 8_000_000
+MOST_RUNS = 5_000  # of up to LENGTH - K + 1 strings each
 BYTE_HASHES = scrambled(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 SPANS = "doc_id long, start int, length int"
 
@@ -122,21 +126,36 @@ def earlier_strings(batches):
         yield judge(pa.Table.from_batches(held))
 
 
+def earlier_common_strings(pieces: DataFrame) -> DataFrame:
+    """The same strings as ``earlier_strings``, from pieces in any order."""
+    strings = pieces.select("doc_id", "start", "piece", F.explode(F.expr("sequence(0, length - 1)")).alias("i")).select(
+        "doc_id", (F.col("start") + F.col("i")).alias("start"), F.expr(f"substring(piece, i + 1, {LENGTH})").alias("string"))
+    repeated = (strings.groupBy("string").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                .filter("first < last").select("string", "first"))
+    # Written, so that the join can split the rows of a frequent string.
+    return (strings.join(written(repeated, "repeated_strings"), "string").filter("first < doc_id")
+            .select("doc_id", "start", F.lit(1).alias("length")))
+
+
 def earlier_spans(docs: DataFrame) -> DataFrame:
     """doc_id with starts and lengths of its runs of strings to remove."""
     runs = byte_runs(docs)
     repeated = written(runs.groupBy("anchor").count().filter("count > 1").select("anchor"), "byte_anchors")
     again = written(runs.join(repeated, "anchor"), "byte_runs")
     firsts = written(again.groupBy("anchor", "digest").agg(F.min("doc_id").alias("first")), "first_runs")
-    kinds = firsts.groupBy("anchor").agg((F.count(F.lit(1)) > 1).alias("branches"))
+    kinds = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"))
+    branching = written(kinds.filter("kinds > 1"), "branching")
     judged = again.join(firsts, ["anchor", "digest"])
     later = judged.filter("first < doc_id").select("doc_id", "start", "length")
     open_runs = (judged.filter("first = doc_id")
-                 .join(written(kinds.filter("branches"), "branching"), "anchor")
-                 .select("doc_id", "start", "length", "anchor"))
-    shards = (pieces(docs.select("doc_id", "text"), open_runs).repartition("anchor")
+                 .join(branching, "anchor").select("doc_id", "start", "length", "anchor", "kinds"))
+    texts, common = docs.select("doc_id", "text"), F.col("kinds") > MOST_RUNS
+    shards = (pieces(texts, open_runs.filter(~common)).repartition("anchor")
               .sortWithinPartitions("anchor", "doc_id"))
-    return (later.union(shards.mapInArrow(earlier_strings, SPANS)).groupBy("doc_id")
+    gone = later.union(shards.mapInArrow(earlier_strings, SPANS))
+    if not branching.filter(common).isEmpty():
+        gone = gone.union(earlier_common_strings(written(pieces(texts, open_runs.filter(common)), "common_pieces")))
+    return (gone.groupBy("doc_id")
             .agg(F.collect_list("start").alias("starts"), F.collect_list("length").alias("lengths")))
 
 

@@ -77,10 +77,22 @@ def test_repeated_passages(docs, texts):
     assert all(len((cut[i] or "").encode().split()) == got[i].n_words - got[i].n_removed for i in got)
 
 
-@pytest.mark.parametrize("shard_bytes", [500, 8_000_000])
-def test_repeated_bytes(docs, texts, shard_bytes, monkeypatch):
+@pytest.mark.parametrize("shard_bytes, most_runs", [(500, 5_000), (8_000_000, 5_000), (8_000_000, 3)])
+def test_repeated_bytes(docs, texts, shard_bytes, most_runs, monkeypatch):
     # Small shards make strings of one anchor meet across shards.
     monkeypatch.setattr(repeated_bytes, "SHARD_BYTES", shard_bytes)
+    monkeypatch.setattr(repeated_bytes, "MOST_RUNS", most_runs, raising=False)
+    judge = repeated_bytes.earlier_strings
+
+    def bounded(batches):
+        runs = collections.defaultdict(set)
+        batches = list(batches)
+        for b in batches:
+            for anchor, piece in zip(b["anchor"].to_pylist(), b["piece"].to_pylist()):
+                runs[anchor].add(piece)
+        assert max(map(len, runs.values()), default=0) <= most_runs
+        return judge(batches)
+    monkeypatch.setattr(repeated_bytes, "earlier_strings", bounded)
     first = {}
     got = {r.doc_id: r for r in repeated_bytes.byte_report(docs).collect()}
     for i, raw in enumerate(t.encode() for t in texts):
