@@ -83,8 +83,9 @@ def mean_where(c: Column | str, where: Column | None = None) -> Column:
     return F.avg(c if where is None else F.when(where, c))
 
 
-def ordered_mean(values: Column) -> Column:
-    """Mean of a short array, added up in its order, so that the same values
-    always give the same double and the same text; NULL when it is empty."""
-    total = F.aggregate(values, F.lit(0.0), lambda a, v: a + v)
-    return F.when(F.size(values) > 0, total / F.size(values))
+def ordered_mean(sums: Column, counts: Column) -> Column:
+    """Mean of values given as a short array of sums and how many values each
+    holds, added up in its order, so that the same arrays always give the same
+    double and the same text; NULL when they are empty."""
+    total = F.aggregate(sums, F.lit(0.0), lambda a, v: a + v)
+    return F.when(F.size(sums) > 0, total / F.aggregate(counts, F.lit(0).cast("long"), lambda a, n: a + n))

@@ -149,4 +149,32 @@ def test_cards_ignore_order_and_partitions_and_keying(spark, points, parts):
     for pid in {p for p, _, _ in points}:
         alone = kpi.week_over_week(df.where(f"person_id = {pid}").coalesce(1), ["rating"],
                                    keys=()).first()
-        assert keyed[pid] == tuple(alone)
+        # Without keys, rows of one day are summed before days are, in any order.
+        near = lambda values: [None if v is None else round(v, 10) for v in values]
+        assert keyed[pid][0] == alone.anchor_date and near(keyed[pid][1:]) == near(tuple(alone)[1:])
+
+
+def test_cards_of_everyone_together(spark):
+    # Made-up ratings of many people on few days.
+    start = datetime.date(2030, 1, 1)
+    rows = [(p, start + datetime.timedelta(days=d), None if p % 7 == 0 else (p + d) % 10 / 1.0, 0.0, d / 2.0)
+            for p in range(200) for d in range(0, 30, 1 + p % 3)]
+    df = spark.createDataFrame(rows, SCHEMA).repartition(5)
+
+    def mean(last, lo, hi, column=2):
+        v = [r[column] for r in rows if r[column] is not None and lo <= (last - r[1]).days <= hi]
+        return sum(v) / len(v) if v else None
+    last = max(r[1] for r in rows)
+    card = kpi.week_over_week(df, ["rating"], keys=())
+    got = card.first()
+    assert (got.anchor_date, got.cur_avg, got.prev_avg) == (
+        last, pytest.approx(mean(last, 0, 7)), pytest.approx(mean(last, 7, 14)))
+    assert "Window" not in card._jdf.queryExecution().executedPlan().toString()
+    hours = {r.offset_days: r for r in kpi.trailing_mean(df, ["hrs_outside"], (0, 7), keys=()).collect()}
+    assert hours[7].mean_value == pytest.approx(mean(last, 7, 14, 4))
+    assert hours[0].n_rows == sum((last - r[1]).days <= 7 for r in rows)
+    assert [c.value for c in kpi.kpi_cards(df, keys=()).where("metric = 'rating'").collect()] == [f"{got.cur_avg:.2f}"]
+    history = {r.date: r for r in kpi.kpi_history(df, keys=()).collect()}
+    assert set(history) == {r[1] for r in rows}
+    assert all(r.cur_avg == pytest.approx(mean(d, 0, 7)) for d, r in history.items())
+    assert kpi.week_over_week(df.limit(0), ["rating"], keys=()).collect() == []
