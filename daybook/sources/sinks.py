@@ -1,26 +1,36 @@
-"""Publishing result tables.
+"""Writing result tables.
 
-A job run writes each table into a folder no earlier run used
-(``<root>/<table>/run_id=<id>``) and never deletes anything; readers take the
-newest complete run. Replacing a table is therefore atomic for readers, a
-rerun of the same input writes the same rows again, and an interrupted run
-leaves only Spark's hidden ``_temporary`` staging behind, which readers skip.
+Published tables are replaced as a whole by each run. A run writes each table into a
+folder of its own (``<root>/<run id>/<table>``), then points the catalog's view of that
+name at it. So ``spark.table("daily_log")`` always gives the rows of one complete run,
+a rerun of the same input gives the same rows, and a run that stops half-way changes
+nothing for readers. Files of earlier runs are left to the retention rules of the store.
+
+The views lie in the session's current database. Those of a session without a
+shared catalog end with it.
+
+Append tables, such as change logs, keep all runs side by side
+(``<root>/<table>/run_id=<id>``).
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
-def publish(df: DataFrame, root: str, table: str, run_id: str,
-            partition_by: tuple[str, ...] = ()) -> str:
-    """Write ``df`` as run ``run_id`` of ``table`` under ``root``; return the
-    folder written. The folder must not exist yet."""
-    path = os.path.join(root, table, f"run_id={run_id}")
-    return write_new(df, path, partition_by)
+def publish(df: DataFrame, root: str, table: str, run_id: str) -> str:
+    """Replace the published ``table`` by ``df``; return the folder written."""
+    path = write_new(df, os.path.join(root, run_id, table))
+    df.sparkSession.sql(f"CREATE OR REPLACE VIEW `{table}` AS SELECT * FROM parquet.`{path}`")
+    return path
+
+
+def append_run(df: DataFrame, root: str, table: str, run_id: str,
+               partition_by: tuple[str, ...] = ()) -> str:
+    """Add ``df`` as run ``run_id`` of an append table; return the folder written."""
+    return write_new(df, os.path.join(root, table, f"run_id={run_id}"), partition_by)
 
 
 def write_new(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str:
@@ -30,10 +40,3 @@ def write_new(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> s
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
-
-
-def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """The newest run of a published table, without the run column."""
-    df = spark.read.parquet(os.path.join(root, table))
-    latest = df.agg(F.max("run_id")).first()[0]
-    return df.where(F.col("run_id") == latest).drop("run_id")

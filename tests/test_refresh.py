@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from daybook.operators import changelog, upsert
 from daybook.plans import daily, refresh, sources
 from daybook.sources import read_table
-from daybook.sources.sinks import publish
+from daybook.sources.sinks import append_run
 from tests.oracle import assert_matches, duck
 
 
@@ -36,8 +36,8 @@ def test_interrupted_run_is_ignored_and_redone(spark, sf_small, scratch):
     done = changelog.current_log(spark, scratch)
     garbage = (done.withColumn("rating", F.lit(-1.0))
                .withColumn("exported_at", F.lit("2999-01-01").cast("timestamp")))
-    publish(changelog.log_change_rows(garbage), scratch, changelog.LOG_CHANGES,
-            "r99999999", ("bucket",))
+    append_run(changelog.log_change_rows(garbage), scratch, changelog.LOG_CHANGES,
+               "r99999999", ("bucket",))
     refresh.refresh_log(spark, sf_small, scratch)
     out = changelog.current_log(spark, scratch).drop("exported_at")
     assert_matches(out, duck(sf_small), daily.DAILY_LOG_INGEST_SQL)
@@ -59,9 +59,14 @@ def test_page_batch_applied_twice_changes_nothing(spark, sf_small, scratch):
 def test_dashboard_publish(spark, sf_small, scratch):
     out = refresh.dashboard_report_publish(spark, sf_small, out_root=scratch)
     assert_matches(out, duck(sf_small), refresh.DASHBOARD_REPORT_PUBLISH_SQL)
-    tables = set(os.listdir(scratch))
-    assert {"kpi_cards", "rating_series", "hours_bars", "weekday_ranking",
-            "scatter_points", "typed_log", "daily_log"} <= tables
+    tables = ["kpi_cards", "rating_series", "hours_bars", "weekday_ranking",
+              "scatter_points", "typed_log", "daily_log"]
+    first = {t: spark.table(t).toPandas() for t in tables}
+    refresh.dashboard_report_publish(spark, sf_small, out_root=scratch)
+    for t in tables:  # a second run replaces each table by the same rows
+        again = spark.table(t).toPandas()
+        by = list(again.columns)
+        assert len(again) and again.sort_values(by, ignore_index=True).equals(first[t].sort_values(by, ignore_index=True))
 
 
 def test_compaction_keeps_results_and_later_runs(spark, sf_small, scratch):
