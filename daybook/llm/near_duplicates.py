@@ -14,7 +14,9 @@ is an exact join with prefixes of these ordered sets:
   long enough that an alike set can't lack all of these combinations.
 
 Which hashes count as frequent changes the speed alone, as any fixed choice gives
-a valid order. Candidates are compared by their whole sets.
+a valid order. So they are kept as a bitmap of fixed size, in which a few rare ones
+may count as frequent, but no frequent one is missed. Another such bitmap finds the
+documents whose whole sets are needed, so that no text is shuffled. Candidates are compared by their whole sets.
 
 Alike documents that share a rare hash meet through one. So those that meet
 through a combination only lack all of each other's rare hashes. A document with
@@ -27,7 +29,8 @@ families of copies don't give all their pairs.
 
 Texts with fewer words than an n-gram have one hash for all their words. Null and
 empty texts have none and are linked with nothing. Documents need unique ids;
-repeated rows count as one, and rows without an id are groups of their own.
+repeated rows count as one. Rows without an id link nothing; they get the group of the
+documents with an equal set, if there are any.
 """
 
 from __future__ import annotations
@@ -46,7 +49,7 @@ from daybook.session import work_dir
 
 COMBINED = 3
 FREQUENT = 10  # more documents than this make a hash frequent
-MOST_FREQUENT = 100_000  # hashes treated so, of each of two counts; bounds what each task is sent
+BITS = 25  # last bits of a hash or id, its place in a bitmap; bounds what each task is sent
 
 
 class Likeness(NamedTuple):
@@ -107,18 +110,32 @@ def combinations(frequent: np.ndarray, n: int, like: Likeness) -> np.ndarray:
     return stretches(padded[:like.breaks(n, n - len(frequent)) + COMBINED], COMBINED).view(np.int64)
 
 
-def among(hashes: np.ndarray, ordered: np.ndarray) -> np.ndarray:
-    """Marks the hashes that the ascending array has."""
-    if not len(ordered):
-        return np.zeros(len(hashes), bool)
-    return ordered[np.minimum(np.searchsorted(ordered, hashes), len(ordered) - 1)] == hashes
+def bitmap(values: DataFrame) -> DataFrame:
+    """(word, bits) of a bitmap that marks the place of each value of a column."""
+    return (values.toDF("v").selectExpr(f"(v & {2**BITS - 1}) >> 6 word", "1L << cast(v & 63 as int) bit")
+            .groupBy("word").agg(F.bit_or("bit").alias("bits")))
 
 
-def most_frequent(hashes: DataFrame) -> np.ndarray:
-    """The hashes that most rows of an array column have, at most MOST_FREQUENT."""
-    top = (hashes.select(F.explode(hashes.columns[0]).alias("key")).groupBy("key").count()
-           .filter(F.col("count") > FREQUENT).orderBy(F.desc("count"), "key").limit(MOST_FREQUENT))
-    return np.array([r.key for r in top.select("key").collect()], np.int64).view(np.uint64)
+def among(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Which hashes a bitmap marks."""
+    place = hashes & np.uint64(2**BITS - 1)
+    return (bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents that have one of the ids, and a few others."""
+    bits = written(bitmap(ids.select(F.xxhash64("doc_id"))), "bitmaps")  # 2 ** (BITS - 6) rows at most
+    return (docs.withColumn("v", F.xxhash64("doc_id")).withColumn("word", F.expr(f"(v & {2**BITS - 1}) >> 6"))
+            .join(F.broadcast(bits), "word").filter("(bits >> cast(v & 63 as int)) & 1 = 1").select(docs.columns))
+
+
+def with_frequent(bits: np.ndarray, hashes: DataFrame) -> np.ndarray:
+    """A bitmap with, also, the hashes that more than FREQUENT rows of an array column have."""
+    often = (hashes.select(F.explode(hashes.columns[0]).alias("key")).groupBy("key").count()
+             .filter(F.col("count") > FREQUENT).select("key"))
+    new, bits = written(bitmap(often), "bitmaps").toPandas(), bits.copy()
+    bits[new.word] |= new.bits.to_numpy(np.int64).view(np.uint64)
+    return bits
 
 
 def first_keys(sets: DataFrame, frequent: np.ndarray, like: Likeness) -> DataFrame:
@@ -130,18 +147,16 @@ def first_keys(sets: DataFrame, frequent: np.ndarray, like: Likeness) -> DataFra
             rare = f[~among(f.view(np.uint64), frequent)][:like.misses(n) + 1]
             out.append((i, n, rare if len(rare) > like.misses(n) else None))
         return list(zip(*out))
-    return written(map_blocks(sets, ["doc_id", "n", "first"], "doc_id long, n long, keys array<long>",
-                              lambda: block), "prefixes")
+    return map_blocks(sets, ["doc_id", "n", "first"], "doc_id long, n long, keys array<long>", lambda: block)
 
 
 def frequent_hashes(docs: DataFrame, sets: DataFrame, like: Likeness) -> np.ndarray:
-    """Frequent hashes, ascending: of all documents' first hashes, then of the
+    """Frequent hashes, as a bitmap: of all documents' first hashes, then of the
     whole sets of documents whose first hashes are mostly frequent."""
-    often = np.unique(most_frequent(sets.select("first")))
+    often = with_frequent(np.zeros(2 ** (BITS - 6), np.uint64), sets.select("first"))
     poor = first_keys(sets, often, like).filter("keys is null").select("doc_id")
-    whole = ordered_sets(docs.join(poor, "doc_id").distinct(), like, "hashes array<long>",
-                         lambda i, s: (s.view(np.int64),))
-    return np.union1d(often, most_frequent(whole))
+    return with_frequent(often, ordered_sets(with_ids(docs, poor), like, "hashes array<long>",
+                                             lambda i, s: (s.view(np.int64),)))
 
 
 def prefix_keys(docs: DataFrame, sets: DataFrame, frequent: np.ndarray, like: Likeness) -> DataFrame:
@@ -156,11 +171,11 @@ def prefix_keys(docs: DataFrame, sets: DataFrame, frequent: np.ndarray, like: Li
         rare = s[~often]
         return (doc_id, len(s), len(rare), rare[:like.misses(len(s)) + 1].view(np.int64),
                 combinations(s[often], len(s), like) if len(rare) <= like.misses(len(s)) else [])
-    short = first_keys(sets, frequent, like)
+    short = written(first_keys(sets, frequent, like), "prefixes")
     poor = short.filter("keys is null").select("doc_id")
-    long = written(ordered_sets(
-        docs.join(poor, "doc_id").distinct(), like,
-        "doc_id long, n long, rare long, keys array<long>, combined array<long>", from_set), "long_prefixes")
+    long = written(ordered_sets(with_ids(docs, poor), like,
+                                "doc_id long, n long, rare long, keys array<long>, combined array<long>", from_set)
+                   .join(poor, "doc_id", "left_semi"), "long_prefixes")
     single = short.filter("keys is not null").union(long.select("doc_id", "n", "keys"))
     return single.select(F.explode("keys").alias("key"), "doc_id", "n", F.lit(0).cast("long").alias("rare")).union(
         long.select(F.explode("combined"), "doc_id", "n", "rare"))
@@ -202,8 +217,8 @@ def alike(pairs: DataFrame, first: DataFrame, docs: DataFrame, like: Likeness) -
         with_both(pairs, first, ["n", "first"]), ["a", "b", "a_first", "a_n", "b_first", "b_n"],
         "a long, b long, likely boolean", lambda: lambda a, b, *sides: (a, b, may_be_alike(like, *sides)))
         .filter("likely").select("a", "b"), "likely_pairs")
-    named = written(likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired")
-    sets = written(ordered_sets(docs.join(named, "doc_id").distinct(), like, "doc_id long, hashes binary",
+    named = likely.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    sets = written(ordered_sets(with_ids(docs, named), like, "doc_id long, hashes binary",
                                 lambda i, s: (i, s.tobytes())), "whole_sets")
 
     def compare(a, b, x, y):
@@ -276,7 +291,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, percent: int = 85) -> Dat
     base = written(ordered_sets(docs, like, "doc_id long, n long, low long, high long, first array<long>",
                                 lambda i, s: summary(i, s, like)), "shingle_sets")
     filled = base.filter("n > 0 and doc_id is not null")
-    same = filled.groupBy("n", "low", "high").agg(F.min("doc_id").alias("same_as"))
+    # Written, so that the last join can split the copies of one text.
+    same = written(filled.groupBy("n", "low", "high").agg(F.min("doc_id").alias("same_as")), "equal_sets")
     one_each = written(filled.join(same.select(F.col("same_as").alias("doc_id")), "doc_id", "left_semi")
                        .dropDuplicates(["doc_id"]), "distinct_sets")
     keys = prefix_keys(docs, one_each, frequent_hashes(docs, one_each, like), like)

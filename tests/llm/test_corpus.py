@@ -138,9 +138,9 @@ def test_pipeline_keeps_one_of_repeated_rows(spark, scratch):
     rows = [(i, " ".join(words(20 + (i or 0), 80, 10 ** 6)), "en", 1) for i in (1, 1, 2, 3, 3, 3)]
     rows += [(None, " ".join(words(seed, 80, 10 ** 6)), "en", 1) for seed in (30, 31)]
     docs = spark.createDataFrame(rows, DOCS)
-    for stage in (corpus_pipeline.keep_good, corpus_pipeline.keep_one_of_group, corpus_pipeline.cut_passages):
+    for _, stage in corpus_pipeline.STAGES[:4]:
         docs = written(stage(spark, docs, scratch), "stage")
-    assert sorted((r.doc_id or 0, r.text) for r in docs.collect()) == sorted({(i or 0, t) for i, t, *_ in rows})
+    assert sorted((max(r.doc_id, 0), r.text) for r in docs.collect()) == sorted({(i or 0, t) for i, t, *_ in rows})
 
 
 def test_bpe_equals_the_tokenizer(docs, texts):
