@@ -11,8 +11,8 @@ it kept. All stages but the last return the columns of documents:
    their target weights;
 5. texts become token ids, and are decoded again to prove it.
 
-A document that cutting leaves empty is dropped by the third stage. Rows without
-an id pass the second stage as they are.
+A document that cutting leaves empty is dropped by the third stage. Rows without an id
+get one below zero, made from their content, so that the stages can tell them apart.
 """
 
 from __future__ import annotations
@@ -26,19 +26,25 @@ from daybook.llm import bpe, mixing, near_duplicates, quality_rules, repeated_pa
 from daybook.llm.common import read_documents, read_labels, written
 
 
+def identified(docs: DataFrame) -> DataFrame:
+    """``docs`` in which rows without an id have one made from their content."""
+    content = F.xxhash64(*(c for c in docs.columns if c != "doc_id")).bitwiseAND(2**62 - 1)
+    return docs.withColumn("doc_id", F.coalesce("doc_id", -1 - content))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the fixed and the certified quality rules."""
+    docs = identified(docs)
     verdicts = quality_rules.quality_rules(docs, read_labels(spark, data_dir))
     return docs.join(verdicts.filter("not kept").select("doc_id"), "doc_id", "left_anti")
 
 
 def keep_one_of_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group, in one row."""
+    docs = identified(docs)
     groups = near_duplicates.near_duplicates(docs, shingle=5, percent=80)
-    kept = docs.join(groups.filter("component_id < doc_id").select("doc_id"), "doc_id", "left_anti")
-    # Rows without an id are documents of their own.
-    own = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    return kept.withColumn("own", own).dropDuplicates(["doc_id", "own"]).drop("own")
+    others = groups.filter("component_id < doc_id").select("doc_id")
+    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id"])
 
 
 def cut_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -49,6 +55,7 @@ def cut_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document as often as its fitted rate says."""
+    docs = identified(docs)
     copies = mixing.mix_documents(docs, read_labels(spark, data_dir)).select("doc_id", "copies")
     return (docs.join(copies.filter("copies > 0"), "doc_id")
             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
