@@ -105,3 +105,28 @@ def session_summary(shots: DataFrame, on_line_yards: float = 10.0) -> DataFrame:
                  F.count_distinct("club").alias("clubs"),
                  F.max("carry").alias("max_carry"),
                  F.when(with_offline > 0, on_line / with_offline).alias("on_line_share")))
+
+
+def dispersion(shots: DataFrame, least: float = 0.001) -> DataFrame:
+    """Per person and club, the ellipse over which shots scatter.
+
+    Its axes are the directions of greatest and least spread, from the variances and
+    covariance of sideways miss and carry, which Spark adds up in parts. Spreads below
+    ``least`` are 0, and an ellipse that is that close to a circle has no tilt.
+    """
+    points = shots.where("person_id is not null and club is not null and carry is not null and offline is not null")
+    moments = points.groupBy("person_id", "club").agg(
+        F.count(F.lit(1)).alias("shots"), F.avg("offline").alias("mean_offline"), F.avg("carry").alias("mean_carry"),
+        F.var_samp("offline").alias("across"), F.var_samp("carry").alias("along"),
+        F.covar_samp("offline", "carry").alias("joint"))
+    middle = (F.col("across") + F.col("along")) / 2
+    apart = F.hypot((F.col("across") - F.col("along")) / 2, F.col("joint"))
+
+    def spread(variance: F.Column) -> F.Column:
+        sd = F.sqrt(F.greatest(variance, F.lit(0.0)))
+        return F.when(F.col("shots") >= 3, F.when(sd < least, 0.0).otherwise(sd))
+    # Adding 0.0 turns a negative zero into a positive one, whose angle is 90 and not -90 degrees.
+    tilt = F.degrees(F.atan2(2 * F.col("joint") + 0.0, F.col("along") - F.col("across"))) / 2
+    return moments.withColumns({"major_sd": spread(middle + apart), "minor_sd": spread(middle - apart)}).select(
+        "person_id", "club", "shots", "mean_offline", "mean_carry", "major_sd", "minor_sd",
+        F.when(F.col("major_sd") - F.col("minor_sd") >= least, tilt).alias("tilt_deg"))

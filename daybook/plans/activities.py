@@ -93,6 +93,11 @@ def shot_club_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return shots.club_summary(shot_log(spark, data_dir))
 
 
+def shot_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far and in which direction each club's shots miss, as an ellipse."""
+    return shots.dispersion(shot_log(spark, data_dir))
+
+
 def club_gapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clubs by median carry per person, with gaps between them."""
     return shots.gapping(shot_log(spark, data_dir)).select(

@@ -110,6 +110,32 @@ def kpi_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi.kpi_history(merged(spark, data_dir), "rating")
 
 
+def card_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What late and corrected entries changed in the weekly rating card: the card
+    after each export against the same card from today's log."""
+    lines = dailylog.attach_person(dailylog.data_lines(read_table(spark, data_dir, "log_rows")),
+                                   read_table(spark, data_dir, "log_exports"))
+    return kpi.restatements(lines.select("export_id", "line_no", "person_id", "exported_at",
+                                         dailylog.parse_log_date("date").alias("day"),
+                                         dailylog.parse_number("rating").alias("rating")))
+
+
+LOGGER_RANGES = (7, 28, 365)
+
+
+def loggers_by_range(spark: SparkSession, data_dir: str, out_root: str | None = None,
+                     ranges: tuple[int, ...] = LOGGER_RANGES) -> DataFrame:
+    """About how many different people logged in the last 7, 28 and 365 days, for each date.
+
+    Writes one sketch per date as the table ``daily_loggers``. All counts come from
+    these, so other ranges can be answered later without reading the log.
+    """
+    sketches = totals.daily_sketches(merged(spark, data_dir))
+    stored = spark.read.parquet(publish(sketches, out_root or f"{work_dir(spark)}/tables",
+                                        "daily_loggers", new_run_id()))
+    return totals.people_in_ranges(stored, ranges)
+
+
 def metric_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """(date, rating) points of each person's rating line chart."""
     return merged(spark, data_dir).select("person_id", "date", "rating")

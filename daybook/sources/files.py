@@ -26,11 +26,18 @@ def _cell_text(cell: F.Column) -> F.Column:
 
 
 def read_log_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily log CSV files as numbered lines, in the shape of log_rows.
+    """Daily log CSV files of a folder as numbered lines (see ``csv_lines``).
 
     Each file lies in a folder of its own, ``export_id=<number>``, as file
-    names are not unique. Every line counts: headers, conflict markers and
-    empty ones. Cells keep their spaces, and those after the sixth are dropped.
+    names are not unique.
+    """
+    return csv_lines(spark.read.schema("value string, export_id long").text(folder, wholetext=True))
+
+
+def csv_lines(files: DataFrame) -> DataFrame:
+    """Lines of CSV texts (export_id, value), in the shape of log_rows.
+
+    Every line counts: headers, conflict markers and empty ones. Cells keep their spaces, and those after the sixth are dropped.
     A byte-order mark that starts a file and an end-of-file mark (Ctrl-Z) that
     ends it are dropped. A file is one person's export and is read whole.
     """
@@ -40,7 +47,7 @@ def read_log_csv(spark: SparkSession, folder: str) -> DataFrame:
     # Each cell is taken with the comma before it, so that empty ones count too.
     bare = F.concat(F.lit(","), F.regexp_replace("_line", r"\r?\n\z", ""))
     cells = F.regexp_extract_all(bare, F.lit(f",({_CELL})"), F.lit(1))
-    return (spark.read.schema("value string, export_id long").text(folder, wholetext=True)
+    return (files
             .select("export_id", F.posexplode(lines).alias("_at", "_line"))
             .select("export_id", (F.col("_at") + 1).cast("long").alias("line_no"), cells.alias("_cells"))
             .select("export_id", "line_no", *(

@@ -67,6 +67,10 @@ SHOT_ROWS = _struct(("export_id", L), ("line_no", L), *[(c, S) for c in SHOT_CEL
 LOG_EDITS = _struct(("entity", L), ("seq", L), ("op", S), ("date", D),
                     ("column_name", S), ("new_value", DB))
 
+# Raw files of the landing folder, each with its whole text.
+EXPORT_FILES = _struct(("export_id", L), ("person_id", L), ("kind", S), ("file_name", S),
+                       ("exported_at", TS), ("content", S))
+
 SCHEMAS: dict[str, T.StructType] = {
     "people": PEOPLE,
     "log_exports": LOG_EXPORTS,
@@ -76,6 +80,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "habit_rows": HABIT_ROWS,
     "shot_rows": SHOT_ROWS,
     "log_edits": LOG_EDITS,
+    "export_files": EXPORT_FILES,
 }
 
 
