@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions import normalise_title
-from daybook.operators import dailylog, history, identity, quality
+from daybook.operators import dailylog, history, identity, levels, quality
 from daybook.plans.activities import habit_log, shot_log
 from daybook.plans.daily import merged
 from daybook.plans.logsql import (
@@ -22,6 +22,12 @@ from daybook.session import work_dir
 from daybook.sources import read_table
 
 
+def rating_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each person's mood moved up or down for longer."""
+    return levels.rating_levels(merged(spark, data_dir))
+
+
+
 def _typed_lines(spark, data_dir) -> DataFrame:
     """Typed data lines with the export time kept."""
     rows = read_table(spark, data_dir, "log_rows")
