@@ -37,7 +37,7 @@ def level_starts(ratings: np.ndarray) -> tuple[int, ...]:
         total = sums[end] - sums[first]
         costs = cost[first] + squares[end] - squares[first] - total * total / (end - first) + price
         tied = np.flatnonzero(costs < costs.min() + TIED)
-        best = min(tied, key=lambda i: (len(starts[i]), (*starts[i], i)))
+        best = tied[0] if len(tied) == 1 else min(tied, key=lambda i: (len(starts[i]), (*starts[i], i)))
         cost[end], starts[end] = costs[best], (*starts[best], int(best))
     return starts[n]
 
@@ -56,5 +56,7 @@ def rating_levels(log: DataFrame) -> DataFrame:
             "n_ratings": np.diff([*starts, len(rows)]), "mean_rating": means,
             "shift": [None, *np.diff(means)]})
     rated = log.where("person_id is not null and date is not null and rating is not null")
-    return rated.select("person_id", "date", "rating").groupBy("person_id").applyInPandas(
+    # Few bytes take long here, so the number of tasks follows the cores and not the bytes.
+    tasks = 4 * log.sparkSession.sparkContext.defaultParallelism
+    return rated.select("person_id", "date", "rating").repartition(tasks, "person_id").groupBy("person_id").applyInPandas(
         levels, "person_id long, level int, start_date date, end_date date, n_ratings long, mean_rating double, shift double")
