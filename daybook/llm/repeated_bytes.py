@@ -3,18 +3,20 @@
 A byte goes if a string of LENGTH bytes around it also starts in a document
 with a smaller id. The first document with a string keeps it.
 
-1. Strings are grouped into runs that share an anchor (see rolling). Runs of
-   anchors that occur once can't repeat anything and are left behind.
-2. Of equal runs the first document keeps its own; in all later ones the whole
-   run goes. So a passage that thousands share is one run from here on.
+1. Strings are grouped into runs that share an anchor (see rolling). Stretches that
+   are common in a sample of the texts anchor only strings made of nothing else, so a
+   phrase that many documents have amid different text is no anchor.
+2. Runs are shuffled once, packed into one row per block of text and range of anchors.
+   Of equal runs, those with the same anchor and digest (128 bits), the first document
+   keeps its own; in all later ones the whole run goes. That is done within each block
+   first, so few copies of a passage that thousands share are shuffled.
 3. What remains are the distinct runs of an anchor, which may still share some
    strings. They are dealt to shards by anchor. Each shard sorts the suffixes of
    its bytes by refining ranks: 7, 14, 28, then 50 bytes. Suffixes of equal rank
    share LENGTH bytes. Where an anchor's runs go on in the next shard, its sorted
    strings are carried over and searched by halving.
-4. An anchor with more than MOST_RUNS distinct runs, such as a phrase that many
-   documents have amid different text, would be too much for one task. Its strings
-   are grouped by their whole bytes instead, over all tasks.
+
+The sample decides only how work is spread, never what is removed.
 
 Null and empty texts have no bytes. Rows without an id keep their text and don't
 count for others. Repeated rows are the same document.
@@ -29,26 +31,110 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm.common import map_blocks, map_rows, read_documents, written
-from daybook.llm.rolling import anchored_runs, covered, scrambled, spread
+from daybook.llm.common import map_blocks, map_rows, read_documents, share, written
+from daybook.llm.rolling import anchored_runs, covered, scrambled, spread, stretches
 
 LENGTH = 50
 K = 16
 SHARD_BYTES = 8_000_000
-MOST_RUNS = 5_000  # of up to LENGTH - K + 1 strings each
+RANGE_BYTES = 16_000_000  # bytes of text per range of anchors
+BLOCK_BYTES = 16_000_000  # bytes of text whose runs are packed together
+SAMPLE_BYTES = 8_000_000
+COMMON = 32  # occurrences in the sample that make a stretch common
 BYTE_HASHES = scrambled(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 SPANS = "doc_id long, start int, length int"
+RUN = np.dtype([("anchor", "u8"), ("digest", "u8"), ("doc_id", "i8"), ("start", "i4"), ("length", "i4")])
+
+
+def packed(runs: np.ndarray) -> bytes:
+    """Runs as bytes: first bytes first, as the many equal ones then compress well."""
+    return runs.view(np.uint8).reshape(-1, RUN.itemsize).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(RUN.itemsize, -1).T).view(RUN).ravel()
+
+
+def joined(doc_id: np.ndarray, start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Spans in order, with those that follow on each other made one."""
+    if not len(doc_id):
+        return doc_id, start, length
+    first = np.flatnonzero(np.r_[True, (doc_id[1:] != doc_id[:-1]) | (start[1:] != start[:-1] + length[:-1])])
+    return doc_id[first], start[first], np.add.reduceat(length, first, dtype=length.dtype)
 
 
-def byte_runs(docs: DataFrame) -> DataFrame:
-    """doc_id, start, length, anchor and digest of every run of strings."""
+def common_stretches(docs: DataFrame, total: int) -> np.ndarray:
+    """Sorted hashes of stretches of K bytes that a sample of about SAMPLE_BYTES has
+    COMMON times: SAMPLE_BYTES / COMMON hashes at most, or a little more."""
+    sample = docs.filter((share("doc_id") < SAMPLE_BYTES / max(total, 1)) & (F.octet_length("text") < SAMPLE_BYTES // 8))
+
+    def count(batches):
+        grams = [stretches(BYTE_HASHES[np.frombuffer(t.encode(), np.uint8)], K)
+                 for b in batches for t in b.column(0).to_pylist()]
+        found, times = np.unique(np.concatenate(grams or [np.zeros(0, np.uint64)]), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array([found[times >= COMMON].tobytes()])], ["hashes"])
+    rows = sample.select("text").repartition(1).mapInArrow(count, "hashes binary").collect()
+    return np.frombuffer(b"".join(r.hashes for r in rows), np.uint64)
+
+
+def first_of_equal(runs: np.ndarray) -> np.ndarray:
+    """Marks the runs that no run of a smaller doc_id equals."""
+    kinds, of = np.unique(runs["anchor"] * np.uint64(3) ^ runs["digest"], return_inverse=True)
+    first = np.full(len(kinds), np.iinfo(np.int64).max)
+    np.minimum.at(first, of, runs["doc_id"])
+    return first[of] == runs["doc_id"]
+
+
+def byte_runs(docs: DataFrame, common: np.ndarray, ranges: int) -> DataFrame:
+    """Packed runs of strings per block of text and range of anchors (part), and spans
+    to remove, as the block has them earlier, packed alike in one row (gone)."""
     def block(ids, texts):
+        found, at, size = [], 0, 0
         raw = [(t or "").encode() for t in texts]
-        flat = BYTE_HASHES[np.frombuffer(b"".join(raw), np.uint8)]
-        runs = anchored_runs(flat, np.array(list(map(len, raw))), LENGTH, K)
-        return [np.array(ids)[runs.text], *runs[1:]]
-    return map_blocks(docs.filter("doc_id is not null"), ["doc_id", "text"],
-                      SPANS + ", anchor long, digest long", lambda: block, block_bytes=500_000)
+        for i, r in enumerate(raw, 1):
+            size += len(r)
+            if size >= 500_000 or i == len(raw):
+                flat = BYTE_HASHES[np.frombuffer(b"".join(raw[at:i]), np.uint8)]
+                runs = anchored_runs(flat, np.array(list(map(len, raw[at:i]))), LENGTH, K, common)
+                part = np.zeros(len(runs.text), RUN)
+                part["doc_id"] = np.array(ids[at:i])[runs.text]
+                part["start"], part["length"] = runs.start, runs.length
+                part["anchor"], part["digest"] = runs.anchor.view(np.uint64), runs.digest.view(np.uint64)
+                found.append(part)
+                at, size = i, 0
+        runs = np.concatenate(found)
+        first = first_of_equal(runs)
+        later, runs = runs[~first], runs[first]
+        spans = np.zeros(len((merged := joined(later["doc_id"], later["start"], later["length"]))[0]), RUN)
+        spans["doc_id"], spans["start"], spans["length"] = merged
+        part = (runs["anchor"] >> np.uint64(32)).astype(np.int64) * ranges >> 32
+        order = np.argsort(part, kind="stable")
+        parts, begins = np.unique(part[order], return_index=True)
+        rows = [packed(r) for r in np.split(runs[order], begins[1:])] if len(parts) else []
+        return [[*parts.tolist(), ids[0] % ranges], [*rows, packed(spans)], [*(False for _ in rows), True]]
+    return map_blocks(docs.filter("doc_id is not null"), ["doc_id", "text"], "part long, runs binary, gone boolean",
+                      lambda: block, block_bytes=BLOCK_BYTES)
+
+
+def judge_runs(part: pa.Table) -> pa.Table:
+    """Of a range of anchors, the spans to remove (without an anchor), and the first of
+    equal runs where an anchor has different ones."""
+    rows = list(zip(part["runs"].to_pylist(), part["gone"].to_pylist()))
+    none = np.zeros(0, RUN)
+    gone = np.concatenate([none, *(unpacked(r) for r, g in rows if g)])
+    runs = np.concatenate([none, *(unpacked(r) for r, g in rows if not g)])
+    del rows
+    anchors, of, times = np.unique(runs["anchor"], return_inverse=True, return_counts=True)
+    runs, of = runs[times[of] > 1], of[times[of] > 1]
+    low, high = np.full(len(anchors), ~np.uint64(0)), np.zeros(len(anchors), np.uint64)
+    np.minimum.at(low, of, runs["digest"])
+    np.maximum.at(high, of, runs["digest"])
+    first = first_of_equal(runs)
+    gone, unclear = np.concatenate([gone, runs[~first]]), runs[first & (low != high)[of]]
+    both = np.concatenate([gone, unclear])
+    return pa.table({
+        **{c: pa.array(both[c]) for c in ("doc_id", "start", "length")},
+        "anchor": pa.array(both["anchor"].view(np.int64), mask=np.arange(len(both)) < len(gone))})
 
 
 def pieces(docs: DataFrame, runs: DataFrame) -> DataFrame:
@@ -82,7 +168,7 @@ def suffix_ranks(data: np.ndarray) -> np.ndarray:
 
 def earlier_strings(batches):
     """Strings of pieces, ordered by anchor and doc_id, that an earlier document
-    has: rows of doc_id, start and length 1."""
+    has, as spans."""
     carried_anchor, carried = None, (np.zeros(0, f"V{LENGTH}"), np.zeros(0, np.int64))
 
     def judge(shard: pa.Table):
@@ -110,9 +196,8 @@ def earlier_strings(batches):
         found, index = np.unique(found, return_index=True)  # the first holder has the smallest id
         carried_anchor, carried = anchors[-1], (found, holders[index])
         where = np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(len(doc))
-        return pa.RecordBatch.from_arrays(
-            [pa.array(doc[gone]), pa.array(where[gone].astype(np.int32)),
-             pa.array(np.ones(int(gone.sum()), np.int32))], ["doc_id", "start", "length"])
+        spans = joined(doc[gone], where[gone].astype(np.int32), np.ones(int(gone.sum()), np.int32))
+        return pa.RecordBatch.from_arrays(list(map(pa.array, spans)), ["doc_id", "start", "length"])
 
     held, size = [], 0
     for b in batches:
@@ -126,36 +211,15 @@ def earlier_strings(batches):
         yield judge(pa.Table.from_batches(held))
 
 
-def earlier_common_strings(pieces: DataFrame) -> DataFrame:
-    """The same strings as ``earlier_strings``, from pieces in any order."""
-    strings = pieces.select("doc_id", "start", "piece", F.explode(F.expr("sequence(0, length - 1)")).alias("i")).select(
-        "doc_id", (F.col("start") + F.col("i")).alias("start"), F.expr(f"substring(piece, i + 1, {LENGTH})").alias("string"))
-    repeated = (strings.groupBy("string").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-                .filter("first < last").select("string", "first"))
-    # Written, so that the join can split the rows of a frequent string.
-    return (strings.join(written(repeated, "repeated_strings"), "string").filter("first < doc_id")
-            .select("doc_id", "start", F.lit(1).alias("length")))
-
-
 def earlier_spans(docs: DataFrame) -> DataFrame:
     """doc_id with starts and lengths of its runs of strings to remove."""
-    runs = byte_runs(docs)
-    repeated = written(runs.groupBy("anchor").count().filter("count > 1").select("anchor"), "byte_anchors")
-    again = written(runs.join(repeated, "anchor"), "byte_runs")
-    firsts = written(again.groupBy("anchor", "digest").agg(F.min("doc_id").alias("first")), "first_runs")
-    kinds = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"))
-    branching = written(kinds.filter("kinds > 1"), "branching")
-    judged = again.join(firsts, ["anchor", "digest"])
-    later = judged.filter("first < doc_id").select("doc_id", "start", "length")
-    open_runs = (judged.filter("first = doc_id")
-                 .join(branching, "anchor").select("doc_id", "start", "length", "anchor", "kinds"))
-    texts, common = docs.select("doc_id", "text"), F.col("kinds") > MOST_RUNS
-    shards = (pieces(texts, open_runs.filter(~common)).repartition("anchor")
-              .sortWithinPartitions("anchor", "doc_id"))
-    gone = later.union(shards.mapInArrow(earlier_strings, SPANS))
-    if not branching.filter(common).isEmpty():
-        gone = gone.union(earlier_common_strings(written(pieces(texts, open_runs.filter(common)), "common_pieces")))
-    return (gone.groupBy("doc_id")
+    total = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    runs = byte_runs(docs, common_stretches(docs, total), 1 + total // RANGE_BYTES)
+    judged = written(runs.groupBy("part").applyInArrow(judge_runs, SPANS + ", anchor long"), "byte_runs")
+    shards = (pieces(docs.select("doc_id", "text"), judged.filter("anchor is not null"))
+              .repartition("anchor").sortWithinPartitions("anchor", "doc_id"))
+    found = written(shards.mapInArrow(earlier_strings, SPANS), "earlier_strings")
+    return (judged.filter("anchor is null").drop("anchor").union(found).groupBy("doc_id")
             .agg(F.collect_list("start").alias("starts"), F.collect_list("length").alias("lengths")))
 
 

@@ -73,9 +73,22 @@ class Runs(NamedTuple):
     digest: np.ndarray  # hash of all windows of the run
 
 
-def anchored_runs(h: np.ndarray, sizes: np.ndarray, window: int, k: int) -> Runs:
+def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Marks the hashes that are in the sorted array ``known``."""
+    table = np.zeros(1 << 20, bool)
+    table[known >> np.uint64(44)] = True
+    found = table[values >> np.uint64(44)]
+    at = np.flatnonzero(found)
+    if len(at):
+        place = np.minimum(np.searchsorted(known, values[at]), len(known) - 1)
+        found[at] = known[place] == values[at]
+    return found
+
+
+def anchored_runs(h: np.ndarray, sizes: np.ndarray, window: int, k: int, common: np.ndarray | None = None) -> Runs:
     """Groups windows by anchor: the stretch of ``k`` elements in a window with
-    the smallest hash, the rightmost of equal ones.
+    the smallest hash, the rightmost of equal ones. Stretches whose hashes are in
+    the sorted array ``common`` are anchors only of windows that have no others.
 
     Equal windows have the same anchor at the same place within them, so each
     window needs comparing only with windows of the same anchor.
@@ -87,7 +100,10 @@ def anchored_runs(h: np.ndarray, sizes: np.ndarray, window: int, k: int) -> Runs
         return Runs(none, none, none, none, none)
     bits = np.uint64(max(PLACE_BITS, len(h).bit_length()))
     place = np.uint64(1 << int(bits)) - np.uint64(1) - np.arange(len(grams), dtype=np.uint64)
-    best = smallest(grams >> bits << bits | place, inside)
+    ranks = grams
+    if common is not None:
+        ranks = grams >> np.uint64(1) | among(grams, common).astype(np.uint64) << np.uint64(63)
+    best = smallest(ranks >> bits << bits | place, inside)
     at = ((1 << int(bits)) - 1 - (best & np.uint64((1 << int(bits)) - 1)).astype(np.int64))
     ends = np.cumsum(sizes)
     text = np.repeat(np.arange(len(sizes)), sizes)[:len(windows)]

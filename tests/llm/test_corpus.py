@@ -77,11 +77,8 @@ def test_repeated_passages(docs, texts):
     assert all(len((cut[i] or "").encode().split()) == got[i].n_words - got[i].n_removed for i in got)
 
 
-@pytest.mark.parametrize("shard_bytes, most_runs", [(500, 5_000), (8_000_000, 5_000), (8_000_000, 3)])
-def test_repeated_bytes(docs, texts, shard_bytes, most_runs, monkeypatch):
-    # Small shards make strings of one anchor meet across shards.
-    monkeypatch.setattr(repeated_bytes, "SHARD_BYTES", shard_bytes)
-    monkeypatch.setattr(repeated_bytes, "MOST_RUNS", most_runs, raising=False)
+def bound_runs(monkeypatch, most_runs):
+    """Fails if one anchor has more than ``most_runs`` distinct runs left to compare."""
     judge = repeated_bytes.earlier_strings
 
     def bounded(batches):
@@ -93,6 +90,16 @@ def test_repeated_bytes(docs, texts, shard_bytes, most_runs, monkeypatch):
         assert max(map(len, runs.values()), default=0) <= most_runs
         return judge(batches)
     monkeypatch.setattr(repeated_bytes, "earlier_strings", bounded)
+
+
+@pytest.mark.parametrize("shard_bytes, block_bytes, range_bytes, common", [
+    (500, 16_000_000, 16_000_000, 32), (8_000_000, 1_000, 2_000, 32), (8_000_000, 1_000, 2_000, 2)])
+def test_repeated_bytes(docs, texts, shard_bytes, block_bytes, range_bytes, common, monkeypatch):
+    # Small shards make strings of one anchor meet across shards.
+    monkeypatch.setattr(repeated_bytes, "SHARD_BYTES", shard_bytes)
+    monkeypatch.setattr(repeated_bytes, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(repeated_bytes, "RANGE_BYTES", range_bytes)
+    monkeypatch.setattr(repeated_bytes, "COMMON", common)
     first = {}
     got = {r.doc_id: r for r in repeated_bytes.byte_report(docs).collect()}
     for i, raw in enumerate(t.encode() for t in texts):
@@ -105,6 +112,16 @@ def test_repeated_bytes(docs, texts, shard_bytes, most_runs, monkeypatch):
         assert tuple(got[i]) == (i, len(raw), sum(gone), spans, hashlib.sha256(kept).hexdigest())
 
 
+def test_common_phrase_amid_different_text(spark, monkeypatch):
+    # Made up: 400 texts of random letters around one phrase, with nothing to remove.
+    rng, phrase = random.Random(5), "as everyone in this town knows by now"
+    letters = lambda n: "".join(rng.choices("abcdefghijklmnop", k=n))
+    rows = [(i, letters(100) + phrase + letters(100)) for i in range(400)]
+    bound_runs(monkeypatch, 20)
+    got = repeated_bytes.byte_report(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == 400 and not any(r.n_removed for r in got)
+
+
 @pytest.mark.parametrize("frequent, shingle, percent", [(10, 4, 85), (3, 4, 85), (1, 4, 85), (10, 5, 80), (1, 5, 80)])
 def test_near_duplicates(docs, texts, frequent, shingle, percent, monkeypatch):
     # Low settings send most documents through combinations.
