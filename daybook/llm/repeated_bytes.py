@@ -37,8 +37,8 @@ from daybook.llm.rolling import anchored_runs, covered, scrambled, spread, stret
 LENGTH = 50
 K = 16
 SHARD_BYTES = 8_000_000
-RANGE_BYTES = 16_000_000  # bytes of text per range of anchors
-BLOCK_BYTES = 16_000_000  # bytes of text whose runs are packed together
+RANGE_BYTES = 4_000_000  # bytes of text per range of anchors
+BLOCK_BYTES = 8_000_000  # bytes of text whose runs are packed together
 SAMPLE_BYTES = 8_000_000
 COMMON = 32  # occurrences in the sample that make a stretch common
 BYTE_HASHES = scrambled(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
