@@ -36,7 +36,7 @@ from daybook.llm.rolling import anchored_runs, covered, scrambled, spread, stret
 
 LENGTH = 50
 K = 16
-SHARD_BYTES = 8_000_000
+SHARD_BYTES = 2_000_000
 RANGE_BYTES = 4_000_000  # bytes of text per range of anchors
 BLOCK_BYTES = 8_000_000  # bytes of text whose runs are packed together
 SAMPLE_BYTES = 8_000_000
@@ -107,7 +107,8 @@ def byte_runs(docs: DataFrame, common: np.ndarray, ranges: int) -> DataFrame:
         later, runs = runs[~first], runs[first]
         spans = np.zeros(len((merged := joined(later["doc_id"], later["start"], later["length"]))[0]), RUN)
         spans["doc_id"], spans["start"], spans["length"] = merged
-        part = (runs["anchor"] >> np.uint64(32)).astype(np.int64) * ranges >> 32
+        # Anchors are the smallest of many hashes, so only their lower bits are evenly spread.
+        part = (runs["anchor"] & np.uint64(2**32 - 1)).astype(np.int64) * ranges >> 32
         order = np.argsort(part, kind="stable")
         parts, begins = np.unique(part[order], return_index=True)
         rows = [packed(r) for r in np.split(runs[order], begins[1:])] if len(parts) else []
