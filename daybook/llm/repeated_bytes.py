@@ -79,10 +79,15 @@ def common_stretches(docs: DataFrame, total: int) -> np.ndarray:
 
 def first_of_equal(runs: np.ndarray) -> np.ndarray:
     """Marks the runs that no run of a smaller doc_id equals."""
-    kinds, of = np.unique(runs["anchor"] * np.uint64(3) ^ runs["digest"], return_inverse=True)
-    first = np.full(len(kinds), np.iinfo(np.int64).max)
-    np.minimum.at(first, of, runs["doc_id"])
-    return first[of] == runs["doc_id"]
+    if not len(runs):
+        return np.zeros(0, bool)
+    order = np.lexsort((runs["digest"], runs["anchor"]))
+    anchor, digest, doc_id = (runs[c][order] for c in ("anchor", "digest", "doc_id"))
+    new = np.r_[True, (anchor[1:] != anchor[:-1]) | (digest[1:] != digest[:-1])]
+    first = np.minimum.reduceat(doc_id, np.flatnonzero(new))
+    marks = np.zeros(len(runs), bool)
+    marks[order] = first[np.cumsum(new) - 1] == doc_id
+    return marks
 
 
 def byte_runs(docs: DataFrame, common: np.ndarray, ranges: int) -> DataFrame:

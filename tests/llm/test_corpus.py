@@ -112,6 +112,12 @@ def test_repeated_bytes(docs, texts, shard_bytes, block_bytes, range_bytes, comm
         assert tuple(got[i]) == (i, len(raw), sum(gone), spans, hashlib.sha256(kept).hexdigest())
 
 
+def test_runs_are_equal_only_by_both_hashes():
+    runs = np.zeros(4, repeated_bytes.RUN)
+    runs["anchor"], runs["digest"], runs["doc_id"] = [5, 5, 4, 5], [7, 7, 7 ^ 15 ^ 12, 8], [2, 1, 0, 3]
+    assert repeated_bytes.first_of_equal(runs).tolist() == [False, True, True, True]
+
+
 def test_common_phrase_amid_different_text(spark, monkeypatch):
     # Made up: 400 texts of random letters around one phrase, with nothing to remove.
     rng, phrase = random.Random(5), "as everyone in this town knows by now"
