@@ -1,18 +1,20 @@
 """Quality rules whose cutoffs are certified on labelled documents.
 
 Each text gets plain counts (words, symbols, repeated lines and word runs).
-Two fixed rules reject very short and very repetitive texts. Further rules
-compare a rate with a cutoff per stratum. A cutoff is used only if the exact
-binomial bound on a labelled holdout shows that it rejects at most a set
-share of good documents:
-
-- For each stratum and rule the cutoffs are tested in a fixed order, from
-  the one that rejects least. Testing stops at the first that fails, so the
-  order itself needs no correction.
-- The allowed error is split over all strata and rules (Bonferroni), and so
-  is the allowed share of false rejections over the rules of a stratum.
+Two fixed rules reject very short and very repetitive texts. One more rule per
+stratum looks at several rates at once: it rejects a text if any rate is more
+than so many times its usual height. How many times is certified on labelled
+documents, so that at most a set share of good ones is rejected:
+
+- A fifth of the labelled documents, of all strata together, tells the usual
+  height of each rate. The others are the holdout.
+- For each stratum the joint cutoffs are tested in a fixed order, from the one
+  that rejects least, by the exact binomial bound. Testing stops at the first
+  that fails, so the order itself needs no correction.
+- The allowed error is split over the strata (Bonferroni).
 - Of the certified cutoffs the one with the best balance of bad against good
-  documents rejected is taken. A rule without one rejects nothing.
+  documents rejected is taken. A stratum without one has only the fixed rules.
+  With four strata about 220 good documents in the holdout are enough.
 
 Null and empty texts have no words, so they fail the word minimum. A null
 stratum is a stratum of its own. Rows are judged one by one, so repeated rows
@@ -26,16 +28,16 @@ from collections import defaultdict
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm.common import map_rows, read_documents, read_labels, written
+from daybook.llm.common import map_rows, read_documents, read_labels, share, written
 
 SPACES = " \t\n\v\f\r"
 SYMBOLS = b"#*$%&|<>"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
           "n_lines", "n_capitals", "n_marks"]
-# Rates that the certified rules look at: high values are bad.
+# Rates that the certified rule looks at: high values are bad.
 RATES = {
     "symbols": "n_symbols / greatest(word_chars, 1)",
     "dup_lines": "n_dup_lines / greatest(n_lines, 1)",
@@ -43,7 +45,9 @@ RATES = {
     "capitals": "n_capitals / greatest(word_chars, 1)",
     "marks": "n_marks / greatest(word_chars, 1)",
 }
-BINS = 200  # cutoffs tested per rule: multiples of 1 / BINS
+LEVELS = 200  # joint cutoffs tested per stratum
+LOWEST, STEP = 0.1, 1.05  # level b stands for LOWEST * STEP ** b times the usual height
+LEAST_USUAL = 0.01  # rates below this are never unusual by themselves
 
 
 def repeated_words(words: list[bytes], width: int = 3) -> int:
@@ -96,15 +100,15 @@ def binomial_tail(k: int, n: int, p: float) -> float:
     return float(min(1.0, np.exp(terms).sum()))
 
 
-def certified_cutoff(good: np.ndarray, bad: np.ndarray, max_rate: float,
-                     error: float) -> float | None:
-    """The cutoff to use from counts of good and bad documents per bin.
+def certified_level(good: np.ndarray, bad: np.ndarray, max_rate: float,
+                    error: float) -> int | None:
+    """The highest level to keep, from counts of good and bad documents per level.
 
-    Rejecting bins above ``b`` is certified if, were the true share of false
+    Rejecting levels above ``b`` is certified if, were the true share of false
     rejections ``max_rate``, so few would be seen with probability ``error``
     at most. That is the exact (Clopper-Pearson) upper bound as a test.
     """
-    total, best, cut = int(good.sum()), 0.0, None
+    total, best, kept = int(good.sum()), 0, None
     wrong = hits = 0
     for b in range(len(good) - 1, 0, -1):
         wrong += int(good[b])
@@ -113,37 +117,40 @@ def certified_cutoff(good: np.ndarray, bad: np.ndarray, max_rate: float,
             break
         # One good document lost counts as much as ten bad ones kept.
         if (gain := hits - 10 * wrong) > best:
-            best, cut = gain, (b - 0.5) / BINS
-    return cut
-
-
-def certified_cutoffs(counts: DataFrame, labels: DataFrame, stratum: str,
-                      max_false_rejection: float, error: float) -> DataFrame:
-    """One row per stratum with a map from rule to certified cutoff."""
-    rates = F.expr("stack({}, {}) as (rule, rate)".format(
-        len(RATES), ", ".join(f"'{k}', double({v})" for k, v in RATES.items())))
-    good = labels.filter("quality is not null").groupBy("doc_id").agg(
-        F.min("quality").alias("quality"))
-    binned = (counts.filter("not base_failed").join(good, "doc_id")
-              .select(stratum, "quality", rates)
-              .groupBy(stratum, "rule",
-                       F.round(F.least("rate", F.lit(1.0)) * BINS).cast("int").alias("bin"))
-              .agg(F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("bad")))
-    tests = counts.select(stratum).distinct().agg(
-        (F.count(F.lit(1)) * len(RATES)).alias("tests"))
+            best, kept = gain, b - 1
+    return kept
+
+
+def usual_heights(labelled: DataFrame) -> dict[str, float]:
+    """The height that one in a hundred good documents exceeds, for each rate."""
+    row = labelled.filter("quality = 1").agg(*(
+        F.percentile_approx(F.expr(rate), 0.99).alias(rule) for rule, rate in RATES.items())).first()
+    return {rule: max(row[rule] or 0.0, LEAST_USUAL) for rule in RATES}
+
+
+def levels(usual: dict[str, float]) -> dict[str, Column]:
+    """For each rule, how far the rate is above its usual height: 0 to LEVELS."""
+    def level(rule: str) -> Column:
+        times = F.expr(RATES[rule]) / usual[rule] / LOWEST
+        steps = F.ceil(F.log(F.greatest(times, F.lit(1.0))) / math.log(STEP))
+        return F.least(steps, F.lit(LEVELS)).cast("int")
+    return {rule: level(rule) for rule in RATES}
+
+
+def certified_levels(holdout: DataFrame, strata: int, max_false_rejection: float,
+                     error: float) -> DataFrame:
+    """One row per stratum that has a certified level, from (stratum, level, quality)."""
+    binned = holdout.groupBy("stratum", "level").agg(
+        F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("bad"))
 
     def pick(rows: pd.DataFrame) -> pd.DataFrame:
-        good, bad = (rows.groupby("bin")[c].sum().reindex(range(BINS + 1), fill_value=0).to_numpy()
+        good, bad = (rows.groupby("level")[c].sum().reindex(range(LEVELS + 1), fill_value=0).to_numpy()
                      for c in ("good", "bad"))
-        cut = certified_cutoff(good, bad, max_false_rejection / len(RATES),
-                               error / rows["tests"].iloc[0])
-        return rows[[stratum, "rule"]].iloc[:1].assign(cutoff=cut)
+        kept = certified_level(good, bad, max_false_rejection, error / strata)
+        return rows[["stratum"]].iloc[:1].assign(highest=kept)
 
-    cuts = (binned.crossJoin(F.broadcast(tests))  # tests is a single row
-            .groupBy(stratum, "rule")
-            .applyInPandas(pick, f"{stratum} string, rule string, cutoff double"))
-    return (cuts.filter("cutoff is not null").groupBy(stratum)
-            .agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")))
+    return (binned.groupBy("stratum").applyInPandas(pick, "stratum string, highest int")
+            .filter("highest is not null"))
 
 
 def quality_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang",
@@ -151,9 +158,9 @@ def quality_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang",
     """Counts and verdict per document.
 
     ``labels`` (doc_id, quality) marks good documents with 1. With
-    probability 1 - ``error``, the certified rules together reject at most
+    probability 1 - ``error``, the certified rule rejects at most
     ``max_false_rejection`` of the good documents of every stratum.
-    Returns doc_id, the counts, base_failed, kept and the rules that failed.
+    Returns doc_id, the counts, base_failed, kept and the rates that failed.
     """
     counts = map_rows(docs.select("doc_id", "text", F.col(stratum).cast("string").alias("stratum")),
                       ["doc_id", "stratum", "text"],
@@ -162,11 +169,19 @@ def quality_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang",
     counts = written(counts.withColumn(
         "base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")),
         "quality_rules")
-    cuts = certified_cutoffs(counts, labels, "stratum", max_false_rejection, error)
+    quality = labels.filter("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    # A document whose row is repeated is one trial, not several.
+    labelled = written(counts.filter("not base_failed").join(quality, "doc_id").dropDuplicates(["doc_id"]),
+                       "labelled_counts")
+    above = levels(usual_heights(labelled.filter(share("doc_id") < 0.2)))
+    strata = labelled.select("stratum").distinct().count()
+    highest = certified_levels(
+        labelled.filter(share("doc_id") >= 0.2).select("stratum", "quality", F.greatest(*above.values()).alias("level")),
+        max(strata, 1), max_false_rejection, error)
     failed = F.array_compact(F.array(*(
-        F.when(F.expr(rate) > F.col("cutoffs")[rule], F.lit(rule)) for rule, rate in RATES.items())))
-    return (counts.join(cuts.withColumnRenamed("stratum", "cut_stratum"),
-                        F.col("stratum").eqNullSafe(F.col("cut_stratum")), "left")
+        F.when(level > F.col("highest"), F.lit(rule)) for rule, level in above.items())))
+    return (counts.join(highest.withColumnRenamed("stratum", "of_stratum"),
+                        F.col("stratum").eqNullSafe(F.col("of_stratum")), "left")
             .withColumn("failed_rules", failed)
             .select("doc_id", *COUNTS[:5], "base_failed",
                     (~F.col("base_failed") & (F.size("failed_rules") == 0)).alias("kept"),

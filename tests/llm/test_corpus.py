@@ -260,12 +260,38 @@ def test_cutoffs_keep_their_guarantee():
     # 1000 good documents, 5 of them in the top bin with all the bad ones.
     good, bad = np.zeros(201, int), np.zeros(201, int)
     good[0], good[200], bad[200] = 995, 5, 300
-    assert quality_rules.certified_cutoff(good, bad, 0.02, 0.01) is not None
+    assert quality_rules.certified_level(good, bad, 0.02, 0.01) is not None
     good[200] = 30  # too many to rule out that 2 % are lost
-    assert quality_rules.certified_cutoff(good, bad, 0.02, 0.01) is None
+    assert quality_rules.certified_level(good, bad, 0.02, 0.01) is None
     assert quality_rules.binomial_tail(1, 3, 0.5) == pytest.approx(0.5)
 
 
+def test_certified_levels_keep_their_guarantee_over_many_holdouts():
+    # Made-up stratum: 40 % of good documents at level 0, the others evenly up to 200.
+    rng, levels = np.random.default_rng(3), np.r_[0.4, np.full(200, 0.003)]
+    broken = 0
+    for _ in range(1000):
+        good = rng.multinomial(1000, levels)
+        kept = quality_rules.certified_level(good, good * 20, 0.02, 0.05)
+        broken += kept is not None and levels[kept + 1:].sum() > 0.02
+    assert broken <= 65  # 50 expected at most, and two standard deviations
+
+
+def test_quality_is_certified_in_every_language(spark):
+    # Made-up documents: bad ones have a symbol after every other word.
+    rows, marks = [], []
+    for i in range(1400):
+        text = words(i, 80, 10 ** 6)
+        bad = i % 7 == 0
+        rows.append((i, " # ".join(text) if bad else " ".join(text), ["en", None][i % 2], 1))
+        marks.append((i, int(not bad)))
+    marks = [m for m in marks if m[0] < 1200]  # the others have no label
+    got = quality_rules.quality_rules(spark.createDataFrame(rows, DOCS), spark.createDataFrame(
+        marks, "doc_id long, quality int")).collect()
+    assert {r.doc_id for r in got if not r.kept} == set(range(0, 1400, 7))
+    assert {tuple(r.failed_rules) for r in got if not r.kept} == {("symbols",)}
+
+
 def test_quality_without_labels_uses_the_fixed_rules(spark, docs):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     rows = quality_rules.quality_rules(docs, labels).collect()
