@@ -33,23 +33,29 @@ def byte_pairs(raw: bytes) -> np.ndarray:
     return np.sqrt(counts / max(len(b) - 1, 1))
 
 
-def fit_domains(labelled: DataFrame, max_rows: int = 4_000) -> tuple[list[str], np.ndarray, np.ndarray]:
+def fit_domains(labelled: DataFrame, max_rows: int = 4_000,
+                min_rows: int = 50) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Domain names, weights and offsets of a softmax classifier, fitted on up
-    to about ``max_rows`` rows of (doc_id, text, domain)."""
-    rows = labelled.filter("domain is not null and text is not null")
-    sizes = {r.domain: r["count"] for r in rows.groupBy("domain").count().collect()}  # a row per domain
+    to about ``max_rows`` rows of (doc_id, text, domain), and on ``min_rows`` more
+    of each domain that is too rare to have as many among them."""
+    rows = labelled.filter("domain is not null and text is not null and doc_id is not null")
+    sizes = {r.domain: r.n for r in rows.groupBy("domain").agg(
+        F.count_distinct("doc_id").alias("n")).collect()}  # a row per domain
     names = sorted(sizes)
     if len(names) < 2:
         return names, np.zeros((len(names), PAIR_SLOTS)), np.zeros(len(names))
-    sample = rows.filter(share("doc_id") < max_rows / sum(sizes.values()))
+    parts = [min(1.0, max(max_rows / sum(sizes.values()), min_rows / sizes[n])) for n in names]
     number = F.array_position(F.array(*map(F.lit, names)), F.col("domain")) - 1
-    pairs = map_rows(sample.select(number.cast("double").alias("label"), "text"), ["label", "text"],
+    sample = (rows.withColumn("label", number.cast("int"))
+              .filter(share("doc_id") < F.get(F.array(*map(F.lit, parts)), F.col("label")))
+              .dropDuplicates(["doc_id", "label"]))
+    pairs = map_rows(sample.select(F.col("label").cast("double"), "text"), ["label", "text"],
                      "label double, pairs array<double>",
                      lambda: lambda label, text: (label, byte_pairs(text.encode())))
     table = written(pairs, "domain_sample").select("label", array_to_vector("pairs").alias("features"))
     model = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=40).fit(table)
-    weights, offsets = model.coefficientMatrix.toArray(), model.interceptVector.toArray()
-    return names[:len(offsets)], weights, offsets
+    # Rare domains are more frequent in the sample than in the corpus; offsets undo that.
+    return names, model.coefficientMatrix.toArray(), model.interceptVector.toArray() - np.log(parts)
 
 
 def domain_shares(docs: DataFrame, classifier: tuple) -> DataFrame:
