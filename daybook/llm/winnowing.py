@@ -6,7 +6,7 @@ texts that share K + WINDOW - 1 words in a row therefore always share a
 fingerprint hash, and its positions say where.
 
 Texts with fewer than K words have one hash for all their words. Null and
-empty texts count as one empty word. Everything here is a built-in function
+empty texts count as one empty word. Repeated rows are texts of their own. Everything here is a built-in function
 of whole rows, so it runs inside the JVM.
 """
 
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daybook.llm.common import read_documents
+from daybook.llm.common import read_documents, written
 
 K = 5
 WINDOW = 8
@@ -72,17 +72,18 @@ def group_borders(ids: DataFrame) -> DataFrame:
     """For the smallest id of each group, the next smaller id of all (``next_id``);
     for the very smallest, the largest. One row per group of ids.
 
-    Groups are ordered inside groups of groups, so that no task sorts more than
-    a small share of them.
+    Groups are ordered inside ranges of ids, one per task, and then the ranges
+    by their ends. So no task sorts all groups, however far apart the ids are.
     """
     ends = (F.max("head").alias("head"), F.min("tail").alias("tail"))
-    groups = (ids.select(F.shiftright("doc_id", GROUP_BITS).alias("g"),
-                         F.col("doc_id").alias("head"), F.col("doc_id").alias("tail"))
-              .groupBy("g").agg(*ends).withColumn("gg", F.shiftright("g", 12)))
+    groups = written(ids.select(F.shiftright("doc_id", GROUP_BITS).alias("g"),
+                                F.col("doc_id").alias("head"), F.col("doc_id").alias("tail"))
+                     .groupBy("g").agg(*ends).repartitionByRange("g")
+                     .withColumn("part", F.spark_partition_id()), "id_groups")
     inner = groups.withColumn("next_id", F.lead("head").over(
-        Window.partitionBy("gg").orderBy(F.desc("g")))).filter("next_id is not null")
-    every = Window.orderBy(F.desc("gg"))  # one row for millions of ids
-    outer = groups.groupBy("gg").agg(*ends).withColumn("next_id", F.coalesce(
+        Window.partitionBy("part").orderBy(F.desc("g")))).filter("next_id is not null")
+    every = Window.orderBy(F.desc("part"))  # one row per task
+    outer = groups.groupBy("part").agg(*ends).withColumn("next_id", F.coalesce(
         F.lead("head").over(every), F.first("head").over(every)))
     return inner.select("tail", "next_id").union(outer.select("tail", "next_id"))
 
