@@ -322,6 +322,54 @@ def test_mixing_meets_the_target_of_a_rare_domain(spark):
     assert mixing.expected_tokens(table, steps, 3) == pytest.approx(targets, rel=0.002)
 
 
+def test_mixing_learns_domains_of_a_few_rows(spark):
+    # Made-up texts: one document in 3000 is of the last domain.
+    rng = random.Random(2)
+    rows = [(i, "".join(rng.choices("xyz " if d == "c" else "abcdef " if d == "a" else "klmnop ", k=200)), d)
+            for i in range(3000) for d in ["c" if i == 1234 else "ab"[i % 2]]]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    classifier = mixing.fit_domains(labelled, max_rows=300)
+    assert classifier[0] == ["a", "b", "c"] and len(classifier[2]) == 3
+    got = {r.doc_id: int(np.argmax(r.shares)) for r in mixing.domain_shares(labelled, classifier).collect()}
+    assert got == {i: "abc".index(d) for i, _, d in rows}
+
+
+def test_next_documents_of_far_apart_ids(spark):
+    # Made-up ids like hashes, some of them neighbours.
+    rng = random.Random(4)
+    ids = sorted({rng.randrange(-2 ** 63, 2 ** 63) for _ in range(300)} | set(range(100)), reverse=True)
+    docs = spark.createDataFrame([(i, str(i)) for i in ids], "doc_id long, text string").repartition(5)
+    got = {r.doc_id: r.next_text for r in winnowing.with_next(docs).select("doc_id", "next_text").collect()}
+    assert got == {i: str(after) for i, after in zip(ids, ids[1:] + ids[:1])}
+
+
+def matches(url: str | None, pattern: str) -> bool:
+    """Whether a URL without port and query is covered by a pattern."""
+    host, *steps = (url or "").split("://")[-1].split("/")
+    of, *start = pattern.split("/")
+    return ("." + host).endswith("." + of) and steps[:len(start)] == start
+
+
+def test_url_filters_equal_brute_force(spark):
+    rng = random.Random(6)  # made-up hosts, paths and lists
+    host = lambda: ".".join(rng.choices("abc", k=rng.randrange(1, 4)) + ["example"])
+    path = lambda n: "".join("/" + rng.choice("xy") for _ in range(rng.randrange(n)))
+    entries = [(rng.choice(["one", "two"]), host() + path(3), rng.choice(["add", "remove"]), rng.randrange(40))
+               for _ in range(60)]
+    urls = [(i // 2, f"http://{host()}{path(5)}", rng.randrange(50)) for i in range(200)]
+    urls += [(None, urls[0][1], urls[0][2]), urls[0], (900, "http://" + "a." * 2000 + "example" + "/x" * 2000, 45)]
+    state = lambda name, pattern, t: max(((at, act == "add") for n, p, act, at in entries
+                                          if (n, p) == (name, pattern) and at <= t), default=(0, False))[1]
+    known = {(n, p) for n, p, *_ in entries}
+    want = sorted((str(i), u, t, sorted({p for n, p in known if matches(u, p) and state(n, p, t)})) for i, u, t in urls)
+    lists = spark.createDataFrame(entries, "list_name string, pattern string, action string, listed_at long")
+    captures = spark.createDataFrame(urls, "capture_id long, url string, fetched_at long")
+    got = url_filters.filter_captures(captures, lists).collect()
+    assert sorted((str(r.capture_id), r.url, r.fetched_at, r.patterns) for r in got) == want
+    assert all(r.blocked == bool(r.patterns) == bool(r.lists) for r in got)
+    assert url_filters.filter_captures(captures.limit(0), lists.limit(0)).count() == 0
+
+
 def test_url_filters_as_of_fetch_time(spark):
     entries = spark.createDataFrame(
         [("ads", "Bad.example", "add", 10), ("ads", "bad.example", "remove", 20), ("ads", "ok.example/x", "add", 5),
