@@ -111,13 +111,7 @@ def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
              .select("person_id", "date", F.lit(2).alias("src")))
     page = (page_log(spark, data_dir).where(F.col("date").isNotNull())
             .select("person_id", "date", F.lit(4).alias("src")))
-    days = (csv.unionByName(sheet).unionByName(page)
-            .groupBy("person_id", "date").agg(F.bit_or("src").alias("mask")))
-    has = lambda bit: F.count_if((F.col("mask").bitwiseAND(bit)) != 0)
-    return days.groupBy("person_id").agg(
-        has(1).alias("csv_days"), has(2).alias("sheet_days"), has(4).alias("page_days"),
-        F.count(F.lit(1)).alias("all_days"),
-        F.count_if(F.bit_count("mask") >= 2).alias("shared_days"))
+    return totals.source_days(csv.unionByName(sheet).unionByName(page))
 
 
 def unified_log(spark: SparkSession, data_dir: str) -> DataFrame:

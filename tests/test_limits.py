@@ -2,6 +2,7 @@
 and small numbers, long chains, long histories."""
 
 import datetime
+import re
 
 import pytest
 
@@ -43,3 +44,14 @@ def test_smoothed_rating_is_the_recurrence(spark, alpha):
         want.append(ema)
     got = history.smoothed_rating(made_up_log(spark, ratings), alpha).orderBy("date").collect()
     assert [r.ema for r in got] == [w if w is None else pytest.approx(w) for w in want]
+
+
+def test_source_days_are_held_by_month(spark):
+    day = lambda d, m=1: datetime.date(2030, m, d)
+    rows = [(1, day(31), 1), (1, day(31), 1), (1, day(31), 2), (1, day(1), 4), (1, day(1, 2), 1),
+            (1, day(1, 2), 2), (1, day(1, 2), 4), (2, day(31, 12), 4), (None, day(5), 2)]
+    got = totals.source_days(spark.createDataFrame(rows, "person_id long, date date, src int"))
+    assert set(map(tuple, got.collect())) == {(1, 2, 2, 2, 3, 2), (2, 0, 0, 1, 1, 0), (None, 0, 1, 0, 1, 0)}
+    # A group per day would fill a task's memory with every day of many people.
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate(keys=[person_id#" in plan and not re.search(r"keys=\[person_id#\w+, date#", plan)
