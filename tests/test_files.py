@@ -59,6 +59,23 @@ def test_csv_lines_of_equal_file_names_stay_apart(spark, scratch):
     ]
 
 
+def test_many_folders_are_listed_in_few_tasks(spark, scratch):
+    for export_id in range(200):
+        os.makedirs(os.path.join(scratch, f"export_id={export_id}"))
+        with open(os.path.join(scratch, f"export_id={export_id}", "log.csv"), "w") as f:
+            f.write(f"Title {export_id}")
+    sc = spark.sparkContext
+    sc.setJobGroup("listing", "lists the folders")
+    try:
+        got = read_log_csv(spark, scratch)
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    status = sc.statusTracker()
+    stages = [s for j in status.getJobIdsForGroup("listing") for s in status.getJobInfo(j).stageIds]
+    assert stages and sum(status.getStageInfo(s).numTasks for s in stages) <= 4 * sc.defaultParallelism
+    assert {(r.export_id, r.Title) for r in got.collect()} == {(i, f"Title {i}") for i in range(200)}
+
+
 def test_json_round_trips(spark, sf_small, scratch):
     grids = read_table(spark, sf_small, "sheet_grids")
     pages = read_table(spark, sf_small, "page_responses")
