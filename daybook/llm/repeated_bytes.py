@@ -11,8 +11,9 @@ with a smaller id. The first document with a string keeps it.
    keeps its own; in all later ones the whole run goes. That is done within each block
    first, so few copies of a passage that thousands share are shuffled.
 3. What remains are the distinct runs of an anchor, which may still share some
-   strings. They are dealt to shards by anchor. Each shard sorts the suffixes of
-   its bytes by refining ranks: 7, 14, 28, then 50 bytes. Suffixes of equal rank
+   strings. They are dealt to shards by anchor. Runs without a string whose hash
+   occurs again in the shard share none. Each shard sorts the suffixes of the other
+   runs' bytes by refining ranks: 5, 10, 20, 40, then 50 bytes. Suffixes of equal rank
    share LENGTH bytes. Where an anchor's runs go on in the next shard, its sorted
    strings are carried over and searched by halving.
 
@@ -32,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm.common import map_blocks, map_rows, read_documents, share, written
-from daybook.llm.rolling import anchored_runs, covered, scrambled, spread, stretches
+from daybook.llm.rolling import among, anchored_runs, covered, scrambled, spread, stretches
 
 LENGTH = 50
 K = 16
@@ -155,21 +156,45 @@ def pieces(docs: DataFrame, runs: DataFrame) -> DataFrame:
                       SPANS + ", anchor long, piece binary", lambda: block)
 
 
+def ranked(keys: np.ndarray) -> np.ndarray:
+    """Rank of each key among the distinct ones.
+
+    Keys are sorted together with their places in one number each, if they fit, which
+    is several times faster than sorting places by key.
+    """
+    bits = len(keys).bit_length()
+    if int(keys.max()).bit_length() + bits > 64:
+        return np.unique(keys, return_inverse=True)[1].astype(np.uint64)
+    both = np.sort(keys << np.uint64(bits) | np.arange(len(keys), dtype=np.uint64))
+    found, ranks = both >> np.uint64(bits), np.zeros(len(keys), np.uint64)
+    ranks[both & np.uint64((1 << bits) - 1)] = np.cumsum(np.r_[False, found[1:] != found[:-1]])
+    return ranks
+
+
 def suffix_ranks(data: np.ndarray) -> np.ndarray:
     """Rank of each suffix by its first LENGTH bytes; equal if those are equal.
 
     The end of ``data`` counts as zero bytes.
     """
     padded = np.concatenate([data, np.zeros(LENGTH, np.uint8)]).astype(np.uint64)
-    keys, depth = np.zeros(len(data) + LENGTH - 7, np.uint64), 7
-    for i in range(7):
+    keys, depth = np.zeros(len(data) + LENGTH - 5, np.uint64), 5
+    for i in range(5):
         keys = keys << np.uint64(8) | padded[i:i + len(keys)]
-    ranks = np.unique(keys, return_inverse=True)[1]
+    ranks = ranked(keys)
     while depth < LENGTH:
         step = min(depth, LENGTH - depth)
-        ranks = np.unique(ranks[:-step] * (len(keys) + 1) + ranks[step:], return_inverse=True)[1]
+        ranks = ranked(ranks[:-step] * np.uint64(len(keys) + 1) + ranks[step:])
         depth += step
-    return ranks[:len(data)]
+    return ranks[:len(data)].astype(np.int64)
+
+
+def with_repeats(data: np.ndarray, at: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Marks the runs, of ``lengths`` strings that start ``at`` places of ``data``, with a
+    string that may occur again. Equal strings have equal hashes, so none is missed."""
+    hashes = stretches(BYTE_HASHES[data], LENGTH)[at]
+    ordered = np.sort(hashes)
+    again = among(hashes, np.unique(ordered[1:][ordered[1:] == ordered[:-1]]))
+    return np.logical_or.reduceat(again, np.cumsum(lengths) - lengths)
 
 
 def earlier_strings(batches):
@@ -181,12 +206,16 @@ def earlier_strings(batches):
         nonlocal carried_anchor, carried
         ids, starts, lengths, anchors = (shard[c].to_numpy() for c in ("doc_id", "start", "length", "anchor"))
         data = np.frombuffer(b"".join(shard["piece"].to_pylist()), np.uint8)
-        sizes = lengths.astype(np.int64) + LENGTH - 1
-        at, doc = spread(np.cumsum(sizes) - sizes, lengths.astype(np.int64)), np.repeat(ids, lengths)
-        rank = suffix_ranks(data)[at]
-        first = np.full(int(rank.max()) + 1, np.iinfo(np.int64).max)
-        np.minimum.at(first, rank, doc)
-        gone = first[rank] < doc
+        lengths = lengths.astype(np.int64)
+        sizes = lengths + LENGTH - 1
+        at, doc = spread(np.cumsum(sizes) - sizes, lengths), np.repeat(ids, lengths)
+        gone, some = np.zeros(len(doc), bool), with_repeats(data, at, lengths)
+        if some.any():
+            among_some, n = np.repeat(some, lengths), sizes[some]
+            rank = suffix_ranks(data[np.repeat(some, sizes)])[spread(np.cumsum(n) - n, lengths[some])]
+            first = np.full(int(rank.max()) + 1, np.iinfo(np.int64).max)
+            np.minimum.at(first, rank, doc[among_some])
+            gone[among_some] = first[rank] < doc[among_some]
         strings = np.lib.stride_tricks.sliding_window_view(data, LENGTH)
         same = np.repeat(anchors == carried_anchor, lengths)
         if same.any() and len(carried[0]):

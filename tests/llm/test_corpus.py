@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -118,6 +119,34 @@ def test_runs_are_equal_only_by_both_hashes():
     assert repeated_bytes.first_of_equal(runs).tolist() == [False, True, True, True]
 
 
+def test_suffix_ranks_equal_sorting_the_strings():
+    data = np.array(random.Random(6).choices(b"ab", k=3000) + [255] * 200, np.uint8)
+    data[2000:2200] = data[100:300]
+    padded = data.tobytes() + bytes(50)
+    strings = [padded[i:i + 50] for i in range(len(data))]
+    place = {x: i for i, x in enumerate(sorted(set(strings)))}
+    ranks = repeated_bytes.suffix_ranks(data)
+    assert len(set(zip(ranks.tolist(), map(place.get, strings)))) == len(place) == len(set(ranks.tolist()))
+    # Keys too large to be sorted together with their places.
+    keys = np.array([2**63, 5, 2**64 - 1, 5], np.uint64)
+    assert repeated_bytes.ranked(keys).tolist() == [1, 0, 2, 0]
+
+
+def test_only_runs_with_repeated_strings_are_sorted(monkeypatch):
+    # Made up: random letters around one phrase, too short to be removed.
+    rng, ranks, phrase = random.Random(7), repeated_bytes.suffix_ranks, b"known by everyone in town"
+    texts = [bytes(rng.choices(b"abcdefghijklmnop", k=40)) + phrase + bytes(rng.choices(b"abcdefghijklmnop", k=40))
+             for _ in range(100)]
+    texts.append(texts[50][:-1] + b"x")
+    batch = pa.record_batch({"doc_id": list(range(101)), "start": [0] * 101, "anchor": [1] * 101,
+                             "length": [len(t) - 49 for t in texts], "piece": texts})
+    sizes = []
+    monkeypatch.setattr(repeated_bytes, "suffix_ranks", lambda data: sizes.append(len(data)) or ranks(data))
+    found = pa.Table.from_batches(repeated_bytes.earlier_strings([batch])).to_pylist()
+    assert found == [{"doc_id": 100, "start": 0, "length": len(texts[50]) - 50}]
+    assert sizes == [2 * len(texts[50])]
+
+
 def test_common_phrase_amid_different_text(spark, monkeypatch):
     # Made up: 400 texts of random letters around one phrase, with nothing to remove.
     rng, phrase = random.Random(5), "as everyone in this town knows by now"
