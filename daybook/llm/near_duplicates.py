@@ -25,7 +25,10 @@ many of these can't be like one of its own size, and isn't compared with it.
 Documents of a bucket are compared with its most central one first. Where a bucket
 then still holds several groups, all documents outside its largest group are
 compared with those of other groups. So no link between groups is lost, and
-families of copies don't give all their pairs.
+families of copies don't give all their pairs. In large buckets, only documents meet
+whose marks differ in few places: a set marks each of MARKS places that an odd number
+of its hashes falls on, so that two sets' marks never differ in more places than the sets
+do in hashes. Texts that stand apart from a large family thus give few pairs with it.
 
 Texts with fewer words than an n-gram have one hash for all their words. Null and
 empty texts have none and are linked with nothing. Documents need unique ids;
@@ -49,6 +52,7 @@ from daybook.session import work_dir
 
 COMBINED = 3
 FREQUENT = 10  # more documents than this make a hash frequent
+MARKS = 512  # places for the marks of a set; much longer sets are told apart less well
 BITS = 25  # last bits of a hash or id, its place in a bitmap; bounds what each task is sent
 
 
@@ -75,6 +79,11 @@ class Likeness(NamedTuple):
         """SQL: whether ``common`` equal hashes make sets of ``n`` and ``m`` alike."""
         return f"{100 + self.percent} * ({common}) >= {self.percent} * ({n} + {m})"
 
+    def near(self, marks_a: str, marks_b: str, n: str, m: str) -> str:
+        """SQL: whether sets of ``n`` and ``m`` with these marks can be alike."""
+        differ = " + ".join(f"bit_count({marks_a}[{i}] ^ {marks_b}[{i}])" for i in range(MARKS // 64))
+        return f"{100 + self.percent} * ({differ}) <= {100 - self.percent} * ({n} + {m})"
+
 
 def ordered_sets(docs: DataFrame, like: Likeness, output: str, row) -> DataFrame:
     """``output`` columns from ``row(doc_id, set)`` of each document, where the
@@ -96,11 +105,17 @@ def ordered_sets(docs: DataFrame, like: Likeness, output: str, row) -> DataFrame
     return map_blocks(docs, ["doc_id", "text"], output, make)
 
 
+def marks(s: np.ndarray) -> np.ndarray:
+    """Bits of the places that an odd number of the hashes falls on."""
+    times = np.bincount((s % np.uint64(MARKS)).astype(np.int64), minlength=MARKS)
+    return np.packbits((times & 1).astype(np.uint8)).view(np.int64)
+
+
 def summary(doc_id: int, s: np.ndarray, like: Likeness) -> tuple:
-    """Size, digest and first hashes of a set, twice as many as mostly needed."""
+    """Size, digest, marks and first hashes of a set, twice as many as mostly needed."""
     digest = [int(x.sum().view(np.int64)) if len(s) else 0
               for x in (scrambled(s), scrambled(s + np.uint64(1)))]
-    return doc_id, len(s), *digest, s[:2 * like.misses(len(s)) + 2].view(np.int64)
+    return doc_id, len(s), *digest, marks(s), s[:2 * like.misses(len(s)) + 2].view(np.int64)
 
 
 def combinations(frequent: np.ndarray, n: int, like: Likeness) -> np.ndarray:
@@ -247,7 +262,7 @@ def leader_pairs(buckets: DataFrame, like: Likeness) -> DataFrame:
             .select(F.col("doc_id").alias("a"), "b").distinct())
 
 
-def other_pairs(buckets: DataFrame, groups: DataFrame, like: Likeness) -> DataFrame:
+def other_pairs(buckets: DataFrame, groups: DataFrame, first: DataFrame, like: Likeness) -> DataFrame:
     """All pairs that may be alike and lie in one bucket, but in different groups.
 
     One of both is always outside the bucket's largest group. Larger documents
@@ -257,25 +272,31 @@ def other_pairs(buckets: DataFrame, groups: DataFrame, like: Likeness) -> DataFr
                      .withColumn("component", F.coalesce("component", "doc_id")), "placed")
     largest = (placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("docs"))
                .groupBy("key").agg(F.max_by("component", F.struct("docs", "component")).alias("largest"),
-                                   F.count(F.lit(1)).alias("groups"))
-               .filter("groups > 1").select("key", "largest"))
+                                   F.count(F.lit(1)).alias("groups"), F.sum("docs").alias("docs"))
+               .filter("groups > 1").selectExpr("key", "largest", f"docs > {FREQUENT} large"))
     still = written(placed.join(written(largest, "largest_groups"), "key")
                     .withColumn("outside", F.expr("component != largest")).drop("largest"), "open_buckets")
     smaller = still.filter(like.enough("n - rare", "n", "n")).select(
         "key", F.col("n").alias("m"), F.col("doc_id").alias("b"), F.col("rare").alias("b_rare"),
-        F.col("component").alias("b_component"), F.col("outside").alias("b_outside"))
+        F.col("component").alias("b_component"), F.col("outside").alias("b_outside"), "large")
     sizes = written(smaller.select("key", "m").distinct(), "bucket_doc_sizes")
     larger = written(still.join(sizes, "key").filter("m <= n and " + like.enough("least(n - rare, m)", "n", "m")), "larger")
+    # Small buckets do without marks, which would take more room than they spare.
+    marked = first.select("doc_id", "marks")
+    larger = larger.join(marked, "doc_id").withColumn("marks", F.expr("if(large, marks, null)")).drop("large")
+    smaller = (smaller.join(marked.toDF("b", "b_marks"), "b")
+               .withColumn("b_marks", F.expr("if(large, b_marks, null)")).drop("large"))
     met = [larger.filter("outside").join(smaller, ["key", "m"]),
            larger.filter("not outside").join(smaller.filter("b_outside"), ["key", "m"])]
     return (met[0].union(met[1]).filter("component != b_component and " + like.enough("m - b_rare", "n", "m"))
+            .filter("marks is null or " + like.near("marks", "b_marks", "n", "m"))
             .select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct())
 
 
 def links(buckets: DataFrame, first: DataFrame, docs: DataFrame, like: Likeness) -> DataFrame:
     """(id, component) of documents linked through any bucket (key, doc_id, n, rare)."""
     groups = connected(written(alike(leader_pairs(buckets, like), first, docs, like), "links"))
-    new = written(alike(other_pairs(buckets, groups, like), first, docs, like), "links")
+    new = written(alike(other_pairs(buckets, groups, first, like), first, docs, like), "links")
     return groups if new.isEmpty() else connected(groups.toDF("a", "b").union(new))
 
 
@@ -288,7 +309,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, percent: int = 85) -> Dat
     like = Likeness(shingle, percent)
     work_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text")
-    base = written(ordered_sets(docs, like, "doc_id long, n long, low long, high long, first array<long>",
+    base = written(ordered_sets(docs, like, "doc_id long, n long, low long, high long, marks array<long>, first array<long>",
                                 lambda i, s: summary(i, s, like)), "shingle_sets")
     filled = base.filter("n > 0 and doc_id is not null")
     # Written, so that the last join can split the copies of one text.
@@ -297,7 +318,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, percent: int = 85) -> Dat
                        .dropDuplicates(["doc_id"]), "distinct_sets")
     keys = prefix_keys(docs, one_each, frequent_hashes(docs, one_each, like), like)
     buckets = written(shared(keys).select("key", "doc_id", "n", "rare"), "buckets")
-    groups = links(buckets, one_each.select("doc_id", "n", "first"), docs, like)
+    groups = links(buckets, one_each.select("doc_id", "n", "marks", "first"), docs, like)
     return (base.select("doc_id", "n", "low", "high").join(same, ["n", "low", "high"], "left")
             .join(groups.withColumnRenamed("id", "same_as"), "same_as", "left")
             .select("doc_id", F.col("n").alias("n_shingles"),

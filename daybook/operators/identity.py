@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+LINKS_PER_FILE = 100_000
+
 
 def connected(links: DataFrame) -> DataFrame:
     """Links (a, b) between ids -> (id, component) of every id but the smallest
@@ -28,7 +30,10 @@ def connected(links: DataFrame) -> DataFrame:
         low = larger.groupBy("id").agg(F.min("component").alias("low"))
         smaller = (larger.join(low, "id").where("component != low")
                    .select(F.col("component").alias("id"), "low"))
-        edges = smaller.union(low).distinct().toDF("id", "component").checkpoint()
+        edges = smaller.union(low).distinct().toDF("id", "component")
+        if last:  # few links in few files, however many partitions a shuffle has
+            edges = edges.coalesce(1 + last[0] // LINKS_PER_FILE)
+        edges = edges.checkpoint()
         state = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("id", "component"))).first()
         if state == last:
             return edges

@@ -176,6 +176,25 @@ def test_near_duplicates(docs, texts, frequent, shingle, percent, monkeypatch):
     assert got == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
 
 
+def test_a_family_of_texts_too_far_apart_gives_few_pairs(spark, monkeypatch):
+    # Made up: one text with four words changed, in other places each time. No two are alike.
+    rng, base, rows = random.Random(8), words(12, 240, 10 ** 6), []
+    for i in range(160):
+        text = base.copy()
+        for at in rng.sample(range(240), 4):
+            text[at] = f"x{i}.{at}"
+        rows.append((i, " ".join(text), "en", 1))
+    met, other = [], near_duplicates.other_pairs
+
+    def counted(*args):
+        pairs = other(*args)
+        met.append(pairs.count())
+        return pairs
+    monkeypatch.setattr(near_duplicates, "other_pairs", counted)
+    near_duplicates.near_duplicates(spark.createDataFrame(rows, DOCS)).collect()
+    assert met[0] < 160 * near_duplicates.FREQUENT
+
+
 def test_pipeline_drops_near_copies_of_four_fifths(spark):
     text = words(11, 200, 10 ** 6)
     near = text.copy()
