@@ -42,6 +42,7 @@ from typing import NamedTuple
 
 import numpy as np
 import xxhash
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -309,16 +310,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, percent: int = 85) -> Dat
     like = Likeness(shingle, percent)
     work_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text")
-    base = written(ordered_sets(docs, like, "doc_id long, n long, low long, high long, marks array<long>, first array<long>",
-                                lambda i, s: summary(i, s, like)), "shingle_sets")
+    # The first hashes take nearly as much room as the texts, so only one table keeps them.
+    sets = ordered_sets(docs, like, "doc_id long, n long, low long, high long, marks array<long>, first array<long>",
+                        lambda i, s: summary(i, s, like)).persist(StorageLevel.DISK_ONLY)
+    base = written(sets.select("doc_id", "n", "low", "high"), "shingle_sets")
     filled = base.filter("n > 0 and doc_id is not null")
     # Written, so that the last join can split the copies of one text.
     same = written(filled.groupBy("n", "low", "high").agg(F.min("doc_id").alias("same_as")), "equal_sets")
-    one_each = written(filled.join(same.select(F.col("same_as").alias("doc_id")), "doc_id", "left_semi")
-                       .dropDuplicates(["doc_id"]), "distinct_sets")
+    one_each = written(sets.filter("n > 0").join(same.select(F.col("same_as").alias("doc_id")), "doc_id", "left_semi")
+                       .dropDuplicates(["doc_id"]).select("doc_id", "n", "marks", "first"), "distinct_sets")
+    sets.unpersist(blocking=True)
     keys = prefix_keys(docs, one_each, frequent_hashes(docs, one_each, like), like)
     buckets = written(shared(keys).select("key", "doc_id", "n", "rare"), "buckets")
-    groups = links(buckets, one_each.select("doc_id", "n", "marks", "first"), docs, like)
+    groups = links(buckets, one_each, docs, like)
     return (base.select("doc_id", "n", "low", "high").join(same, ["n", "low", "high"], "left")
             .join(groups.withColumnRenamed("id", "same_as"), "same_as", "left")
             .select("doc_id", F.col("n").alias("n_shingles"),

@@ -110,7 +110,8 @@ def with_repeats(docs: DataFrame) -> DataFrame:
 
 def cut_documents(docs: DataFrame) -> DataFrame:
     """The documents with all their columns, without repeated passages."""
-    cut = F.udf(cut_text, "string", useArrow=True)
+    # Otherwise a filter on the new text would cut each text a second time, in more Python processes.
+    cut = F.udf(cut_text, "string", useArrow=True).asNondeterministic()
     return with_repeats(docs).withColumn("text", cut("text", "starts", "lengths")).select(docs.columns)
 
 

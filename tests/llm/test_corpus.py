@@ -195,6 +195,19 @@ def test_a_family_of_texts_too_far_apart_gives_few_pairs(spark, monkeypatch):
     assert met[0] < 160 * near_duplicates.FREQUENT
 
 
+def test_first_hashes_are_written_once(docs, monkeypatch):
+    columns = []
+    monkeypatch.setattr(near_duplicates, "written", lambda df, job: columns.append(df.columns) or written(df, job))
+    near_duplicates.near_duplicates(docs)
+    assert sum("first" in c for c in columns) == 1
+
+
+def test_pipeline_cuts_each_text_once(spark, docs):
+    found = corpus_pipeline.cut_passages(spark, docs.withColumn("n_chars", F.lit(0)), "")
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert all(r.text and r.n_chars == len(r.text) for r in found.collect())
+
+
 def test_pipeline_drops_near_copies_of_four_fifths(spark):
     text = words(11, 200, 10 ** 6)
     near = text.copy()
