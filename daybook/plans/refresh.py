@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,10 +115,16 @@ def dashboard_report_publish(spark: SparkSession, data_dir: str,
     run_id = new_run_id()
     rows = read_table(spark, data_dir, "log_rows")
     exports = read_table(spark, data_dir, "log_exports")
-    log = spark.read.parquet(publish(dailylog.merged_log(rows, exports), out_root,
-                                     "daily_log", run_id))
-    typed = spark.read.parquet(publish(dailylog.typed_log(rows, exports), out_root,
-                                       "typed_log", run_id))
+    # Both logs start from the data lines with their person. While these are kept, Spark
+    # takes them into both plans, so the lines are shuffled to their exports once.
+    lines = dailylog.attach_person(dailylog.data_lines(rows), exports).persist(StorageLevel.DISK_ONLY)
+    try:
+        log = spark.read.parquet(publish(dailylog.merged_log(rows, exports), out_root,
+                                         "daily_log", run_id))
+        typed = spark.read.parquet(publish(dailylog.typed_log(rows, exports), out_root,
+                                           "typed_log", run_id))
+    finally:
+        lines.unpersist()
     cards = spark.read.parquet(publish(kpi.kpi_cards(log), out_root, "kpi_cards", run_id))
     publish(log.select("person_id", "date", "rating"), out_root, "rating_series", run_id)
     publish(totals.daily_totals(typed, "hrs_outside"), out_root, "hours_bars", run_id)
