rating_levels: merge only the ratings of the daily log

Symptom: The job shuffled 360 MB to find levels in ratings that take 26 MB.
Evidence: The merge packs all cells of a line into one value, and Spark can't drop single cells of it. So titles, weather and hours went through the join with the exports and through the merge, 163 and 171 MB.
Fix: The merge can be told which values are used, and this job names the rating. Other jobs keep their plans.
Effect: at 1 GB of input CPU 1874 -> 1846 s, shuffle 1.90 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 38 -> 39 s, peak JVM execution memory of a task 774 -> 439 MB; at 6 GB of input CPU 10512 -> 9692 s, shuffle 25.65 -> 11.96 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 190 -> 175 s, peak JVM execution memory of a task 537 -> 639 MB; with hot keys, at 1 GB of input CPU 1387 -> 1557 s, shuffle 1.69 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 26 -> 34 s, peak JVM execution memory of a task 774 -> 439 MB.

@@ -10,6 +10,8 @@ holds a day is the current truth for that day.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -143,25 +145,33 @@ def newest_wins(typed: DataFrame, keys: list[str], payload: list[str],
             .select(*keys, *[F.col("_best")[c].alias(c) for c in payload]))
 
 
-def merge_raw_lines(lines: DataFrame, keep_stamp: bool = False) -> DataFrame:
+def merge_raw_lines(lines: DataFrame, keep_stamp: bool = False,
+                    values: Sequence[str] | None = None) -> DataFrame:
     """Merge data lines (raw cells, person_id and exported_at attached) into
     one typed row per person and day (with exported_at if ``keep_stamp``).
 
     Only the date is parsed before the shuffle, since it is part of the key;
     the other cells travel raw and are typed after the merge, on the winning
-    rows only and spread over all reduce tasks.
+    rows only and spread over all reduce tasks. Spark can't drop single cells of
+    a merged row, so name the ``values`` that are used: rows then hold the person,
+    the date and these, and no other cell is shuffled.
     """
-    raw_payload = ["export_id", "line_no", *[c for c in LOG_CELLS if c != "date"]]
+    typing = {name: c for name, c in value_columns().items() if values is None or name in values}
+    raw_payload = [c for c in LOG_CELLS if c.lower() in typing]
+    out = ["person_id", "date", *typing]
+    if values is None:
+        raw_payload = ["export_id", "line_no", *raw_payload]
+        out = list(MERGED_COLUMNS)
     if keep_stamp:
         raw_payload.append("exported_at")
+        out.append("exported_at")
     order = [F.col("exported_at"), F.col("export_id"), -F.col("line_no")]
     # Undated lines form their own group per person, dropped after the
     # aggregation, so the date is parsed once instead of again for a filter.
     keyed = lines.withColumn("_day", parse_log_date("date"))
     winners = (newest_wins(keyed, ["person_id", "_day"], raw_payload, order)
                .where(F.col("_day").isNotNull()))
-    out = list(MERGED_COLUMNS) + (["exported_at"] if keep_stamp else [])
-    return (winners.withColumns(value_columns())
+    return (winners.withColumns(typing)
             .withColumnRenamed("_day", "date").select(*out))
 
 
@@ -174,9 +184,11 @@ def remerge(merged: DataFrame) -> DataFrame:
     return newest_wins(merged, ["person_id", "date"], payload, order).select(*merged.columns)
 
 
-def merged_log(rows: DataFrame, exports: DataFrame, keep_stamp: bool = False) -> DataFrame:
-    """The current daily log: repaired, typed, normalised and merged."""
-    return merge_raw_lines(attach_person(data_lines(rows), exports), keep_stamp)
+def merged_log(rows: DataFrame, exports: DataFrame, keep_stamp: bool = False,
+               values: Sequence[str] | None = None) -> DataFrame:
+    """The current daily log: repaired, typed, normalised and merged, optionally
+    with only some of its ``values``."""
+    return merge_raw_lines(attach_person(data_lines(rows), exports), keep_stamp, values)
 
 
 def day_versions(rows: DataFrame, exports: DataFrame) -> DataFrame:

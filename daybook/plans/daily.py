@@ -7,6 +7,8 @@ once per job.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +20,12 @@ from daybook.sources import publish, read_table
 LOG_COLUMNS = ("person_id", "date", "rating", "workout_bool", "hrs_outside", "weather")
 
 
-def merged(spark: SparkSession, data_dir: str, keep_stamp: bool = False) -> DataFrame:
-    """The merged daily log (one row per person and day)."""
+def merged(spark: SparkSession, data_dir: str, keep_stamp: bool = False,
+           values: Sequence[str] | None = None) -> DataFrame:
+    """The merged daily log (one row per person and day), optionally with only
+    some of its ``values``."""
     return dailylog.merged_log(read_table(spark, data_dir, "log_rows"),
-                               read_table(spark, data_dir, "log_exports"), keep_stamp)
+                               read_table(spark, data_dir, "log_exports"), keep_stamp, values)
 
 
 def typed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from daybook.sources import read_table
 
 def rating_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each person's mood moved up or down for longer."""
-    return levels.rating_levels(merged(spark, data_dir))
+    return levels.rating_levels(merged(spark, data_dir, values=["rating"]))
 
 
 

@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from daybook.operators import levels, upsert
+from daybook.operators import dailylog, levels, upsert
+from daybook.plans import daily, history
 from daybook.sources import read_table
 from daybook.streaming import lapses
 
@@ -55,6 +56,34 @@ def test_rating_levels(spark):
         (2, 1, day(3), day(3), 1, 6.0, None)]
 
 
+def test_rating_levels_merge_ratings_alone(spark, sf_small):
+    """No cell but the rating is shuffled, and the levels are those of the whole log."""
+    job = history.rating_levels(spark, sf_small)
+    plan = job._jdf.queryExecution().optimizedPlan().toString()
+    merge = next(line for line in plan.splitlines() if "max_by" in line)
+    assert "rating" in merge and not any(c in merge for c in ("Title", "workout_bool", "hrs_outside", "weather"))
+    whole = levels.rating_levels(daily.merged(spark, sf_small))
+    assert sorted(map(repr, job.collect())) == sorted(map(repr, whole.collect()))
+
+
+def test_merge_of_some_values(spark):
+    """The same days and winners as in the whole log, on odd lines too."""
+    at = lambda day: datetime.datetime(2030, 1, day)
+    # Made-up lines: two exports of a day, null and blank cells, a repeated line, unknown people.
+    rows = [(1, 1, at(1), 1, "Pad", "1-Jan-30", "7", "1", "2", "Sunny"), (2, 1, at(2), 1, "Pad", "1-Jan-30", None, "0", "", "rainy"),
+            (2, 2, at(2), 1, None, "2-Jan-30", "x", None, None, None), (2, 2, at(2), 1, None, "2-Jan-30", "x", None, None, None),
+            (3, 1, at(3), 2, "Pad", "someday", "5", "1", "1", None), (4, 1, None, None, "Pad", "3-Jan-30", "5", "1", "1", None),
+            (4, 2, None, None, "Pad", "3-Jan-30", "6", "1", "1", None), (5, 1, at(3), 2, "Pad", None, "5", "1", "1", None)]
+    lines = spark.createDataFrame(rows, "export_id long, line_no long, exported_at timestamp, person_id long, Title string, "
+                                        "date string, rating string, workout_bool string, hrs_outside string, weather string")
+    whole = dailylog.merge_raw_lines(lines, keep_stamp=True)
+    for values in (["rating"], ["title", "workout_bool"], []):
+        some = dailylog.merge_raw_lines(lines, keep_stamp=True, values=values)
+        assert some.columns == ["person_id", "date", *values, "exported_at"]
+        assert sorted(map(repr, some.collect())) == sorted(map(repr, whole.select(some.columns).collect()))
+    assert whole.count() == 3
+
+
 def expected_lapses(spark, data_dir):
     lines = read_table(spark, data_dir, "log_rows").join(read_table(spark, data_dir, "log_exports"), "export_id")
     typed = lines.select("person_id", "exported_at", lapses.parse_log_date("date").alias("date")).toPandas()
