@@ -120,6 +120,20 @@ def test_compaction_keeps_results_and_later_runs(spark, sf_small, scratch):
     assert first not in visible and len(visible) == 2
 
 
+def test_reading_appended_rows_does_not_gather_runs(spark, scratch):
+    """Rows are picked by run where they lie, null cells and repeated rows included."""
+    rows = spark.createDataFrame([(1, None), (1, None), (None, "a")], "id long, note string")
+    read = lambda pending=None: upsert.read_appended(spark, scratch, rows.schema, "notes", pending_run=pending)
+    assert read().count() == 0
+    upsert.commit_run(spark, scratch, spark.createDataFrame([(1,)], "id long"), [("notes", lambda r, i: rows, ())])
+    for run in ("stopped", "pending"):
+        append_run(rows, scratch, "notes", run)
+    found = read("pending")
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(repr, found.collect())) == sorted([*map(repr, rows.collect())] * 2)
+    assert sorted(map(repr, read().collect())) == sorted(map(repr, rows.collect()))
+
+
 def test_page_compaction(spark, sf_small, scratch):
     responses = read_table(spark, sf_small, "page_responses")
     cut = responses.selectExpr("percentile_approx(response_id, 0.5)").first()[0]
